@@ -152,19 +152,29 @@ def _archive_issue_candidates(lines: DataFrame) -> DataFrame:
     )
 
 
-def archive_issue_rows(lines: DataFrame) -> DataFrame:
+def archive_issue_rows(lines: DataFrame, keep_source: bool = False) -> DataFrame:
     """Flat issue rows from archive lines, one per event id: the same event in
     several lines or files gives one row, the greatest (file, line_no) winning.
     Lines without an integer repository id, event id or event time are left
-    out (see :func:`archive_issue_rejects`)."""
+    out (see :func:`archive_issue_rejects`). With ``keep_source`` the winning
+    line's ``file`` and ``line_no`` are kept, so that rows from separate
+    batches can be reduced the same way later."""
     rows = _archive_issue_candidates(lines).where(
         F.col("repoid").isNotNull() & F.col("seq").isNotNull() & F.col("eventtime").isNotNull()
     )
+    return latest_by_source(rows, keep_source)
+
+
+def latest_by_source(rows: DataFrame, keep_source: bool = False) -> DataFrame:
+    """One row per ``seq``: the one from the greatest (file, line_no)."""
     carried = [c for c in ISSUE_COLUMNS if c != "seq"]
     latest = rows.groupBy("seq").agg(
-        F.max_by(F.struct(*carried), F.struct("file", "line_no")).alias("_r")
+        F.max_by(F.struct(*carried, "file", "line_no"), F.struct("file", "line_no")).alias("_r")
+    )
+    source = [F.col("_r.file").alias("file"), F.col("_r.line_no").alias("line_no")]
+    return latest.select(
+        *[F.col(f"_r.{c}").alias(c) for c in carried], "seq", *(source if keep_source else [])
     )
-    return latest.select(*[F.col(f"_r.{c}").alias(c) for c in carried], "seq")
 
 
 def archive_issue_rejects(lines: DataFrame) -> DataFrame:

@@ -35,11 +35,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_table_stream(
     spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Streaming read of one stored table: each new Parquet file is new input."""
+    """Streaming read of one stored table: each new Parquet file is new input.
+
+    The path is given as a glob so that a table stored as one file and a
+    table stored as a directory of part files are both a valid stream source
+    (a file stream needs a directory unless its path is a pattern)."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(folder, name))
+    return reader.parquet(table_path(folder, name) + "*")
 
 
 def archive_lines(spark: SparkSession, folder: str) -> DataFrame:
