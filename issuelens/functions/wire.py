@@ -44,13 +44,21 @@ def decode_wire(df: DataFrame, value: str = "value") -> DataFrame:
     stored).
 
     The line is wrapped in brackets and parsed once as JSON; it is well formed
-    when that gives an array of exactly twelve strings or nulls. The parse, the
-    array and the verdict are separate projections so each is computed once."""
-    parsed = df.withColumn(
-        "_wire_json", F.try_parse_json(F.concat(F.lit("["), F.col(value), F.lit("]")))
-    )
-    typed = parsed.withColumn("_wire_kind", F.schema_of_variant("_wire_json")).withColumn(
-        "_wire_arr", F.col("_wire_json").cast("array<string>")
+    when that gives an array of exactly twelve strings or nulls."""
+    # Each step is a generator output, so a filter on the verdict or a field is
+    # not pushed below it and does not re-run the parse or the array walk.
+    wrapped = F.concat(F.lit("["), F.col(value), F.lit("]"))
+    parsed = df.select("*", F.inline(F.array(F.struct(F.try_parse_json(wrapped).alias("_wire_json")))))
+    typed = parsed.select(
+        "*",
+        F.inline(
+            F.array(
+                F.struct(
+                    F.schema_of_variant("_wire_json").alias("_wire_kind"),
+                    F.col("_wire_json").cast("array<string>").alias("_wire_arr"),
+                )
+            )
+        ),
     )
     checked = typed.withColumn(
         "_wire_ok",

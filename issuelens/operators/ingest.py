@@ -51,7 +51,10 @@ _FLAT_PATHS = {
 def parse_events(df: DataFrame, text: str) -> DataFrame:
     """Add ``_e`` (the parsed event), ``_object`` (the text is a JSON object)
     and ``type`` (the event type when it is a JSON string, else NULL)."""
-    parsed = df.withColumn("_e", parse_event(F.col(text)))
+    # The parse is produced by a generator: filters on parsed fields cannot be
+    # pushed below it, so the optimizer does not inline the parser once per
+    # referenced field and each line is parsed exactly once.
+    parsed = df.select("*", F.inline(F.array(F.struct(parse_event(F.col(text)).alias("_e")))))
     return parsed.withColumn("_object", is_json_object(F.col("_e"), F.col(text))).withColumn(
         "type", F.when(F.col("_object"), json_string(F.col("_e.type")))
     )
