@@ -53,6 +53,18 @@ def current_issues(log: DataFrame, columns: Sequence[str] | None = None) -> Data
     return latest_per_key(log, TABLE_KEY, columns)
 
 
+def rows_of_repo(log: DataFrame, repo: str) -> DataFrame:
+    """All log rows of the repository ids that were ever stored under the name
+    ``repo``, so that a one-repository question reads only those ids.
+
+    The name filter runs on the scan (pushed down to Parquet), the few ids it
+    finds drive a semi join, and the keyed read then sees every row of those
+    ids, including rows stored under another name of the same id. Filtering
+    by name after the keyed read stays the caller's job."""
+    ids = log.where(F.col("reponame") == repo).select("repoid").distinct()
+    return log.join(ids, "repoid", "left_semi")
+
+
 def restore_null_text(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Turn the legacy text ``null`` into SQL NULL in every text column; any
     other value, including ``NULL`` and ``Null`` written as text, stays."""

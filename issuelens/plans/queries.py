@@ -21,8 +21,18 @@ ISSUE_VIEW_COLUMNS = [
 ]
 
 
-def _current(spark: SparkSession, folder: str, columns: Sequence[str] | None = None) -> DataFrame:
-    return table.current_issues(tables.issue_log(spark, folder), columns)
+def _current(
+    spark: SparkSession,
+    folder: str,
+    columns: Sequence[str] | None = None,
+    repo: str | None = None,
+) -> DataFrame:
+    """The keyed table; with ``repo``, only the ids ever stored under that
+    name (the caller still filters the result by name)."""
+    log = tables.issue_log(spark, folder)
+    if repo is not None:
+        log = table.rows_of_repo(log, repo)
+    return table.current_issues(log, columns)
 
 
 def _restored(spark: SparkSession, folder: str, columns: Sequence[str] | None = None) -> DataFrame:
@@ -69,9 +79,10 @@ def merge_issue_messages(spark: SparkSession, folder: str) -> DataFrame:
 # --- closing events and closers --------------------------------------------
 
 
-def closed_issue_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored IssuesEvent rows in state closed, every repository."""
-    return closers.closed_issue_events(_current(spark, folder))
+def closed_issue_events(spark: SparkSession, folder: str, repo: str | None = None) -> DataFrame:
+    """Stored IssuesEvent rows in state closed; every repository, or the one
+    named ``repo`` exactly."""
+    return closers.closed_issue_events(_current(spark, folder, repo=repo), repo)
 
 
 def count_closed_events_per_repo(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,9 +129,11 @@ def top_closer_answer_per_repo(spark: SparkSession, folder: str) -> DataFrame:
 # --- open issues -------------------------------------------------------------
 
 
-def open_issues_per_repo(spark: SparkSession, folder: str) -> DataFrame:
-    """Issues whose latest snapshot is open, every repository."""
-    return issues.open_issues(_current(spark, folder, ISSUE_VIEW_COLUMNS))
+def open_issues_per_repo(spark: SparkSession, folder: str, repo: str | None = None) -> DataFrame:
+    """Issues whose latest snapshot is open; every repository, or those whose
+    latest snapshot carries the name ``repo``."""
+    found = issues.open_issues(_current(spark, folder, ISSUE_VIEW_COLUMNS, repo))
+    return found if repo is None else found.where(F.col("reponame") == repo)
 
 
 def count_open_issues_per_repo(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,12 +146,16 @@ def open_issue_answer_per_repo(spark: SparkSession, folder: str) -> DataFrame:
     return answers.open_issue_answers(count_open_issues_per_repo(spark, folder))
 
 
-def open_issue_records(spark: SparkSession, folder: str) -> DataFrame:
-    """API records of the latest snapshot of every open issue. The snapshot
-    rows are carried through the per-issue aggregate, so no join is needed."""
+def open_issue_records(spark: SparkSession, folder: str, repo: str | None = None) -> DataFrame:
+    """API records of the latest snapshot of every open issue (or of those
+    whose snapshot carries the name ``repo``). The snapshot rows are carried
+    through the per-issue aggregate, so no join is needed."""
     carried = [c for c in ISSUE_COLUMNS if c not in issues.ISSUE_KEY]
-    latest = issues.latest_snapshots(_current(spark, folder), carried)
-    return activity.api_records(latest.where(F.col("issuestate") == issues.OPEN))
+    latest = issues.latest_snapshots(_current(spark, folder, repo=repo), carried)
+    found = latest.where(F.col("issuestate") == issues.OPEN)
+    if repo is not None:
+        found = found.where(F.col("reponame") == repo)
+    return activity.api_records(found)
 
 
 def stale_open_issues(spark: SparkSession, folder: str) -> DataFrame:
@@ -224,9 +241,13 @@ def repo_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
 # --- API records and reports -------------------------------------------------
 
 
-def repo_issue_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Every stored event as an API record, comments included."""
-    return activity.api_records(_current(spark, folder))
+def repo_issue_events(spark: SparkSession, folder: str, repo: str | None = None) -> DataFrame:
+    """Every stored event as an API record, comments included; every
+    repository, or the one named ``repo`` exactly."""
+    current = _current(spark, folder, repo=repo)
+    if repo is not None:
+        current = current.where(F.col("reponame") == repo)
+    return activity.api_records(current)
 
 
 def api_records_json(spark: SparkSession, folder: str) -> DataFrame:
