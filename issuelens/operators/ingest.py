@@ -20,7 +20,6 @@ from issuelens.functions.events import (
 from issuelens.functions.times import file_hour_start, parse_utc
 from issuelens.functions.wire import DECODED_FIELDS, decode_wire, encode_wire
 from issuelens.schemas import ISSUE_COLUMNS, TEXT_COLUMNS
-from issuelens.sources.archive import distinct_lines
 from issuelens.sources.topics import decode_messages
 
 BAD_JSON = "bad_json"
@@ -83,49 +82,70 @@ def is_issue_type(type_col: F.Column) -> F.Column:
 # Archive lines
 
 
+def _parsed_lines(lines: DataFrame) -> DataFrame:
+    """Every stored line parsed, copies included. Copies of a line are whole-row
+    copies, so callers project what they need first and then drop copies with
+    ``distinct()``: the shuffle then carries the projected columns, not the
+    raw lines."""
+    return parse_events(lines.select("file", "line_no", "line"), "line")
+
+
 def archive_events(lines: DataFrame) -> DataFrame:
     """One typed row per archive line that parses as a JSON object, all event
     types, with the raw line kept for republishing."""
-    parsed = parse_events(distinct_lines(lines), "line")
-    return parsed.where("_object").select(
-        "file",
-        "line_no",
-        F.col("_e.id").alias("event_id"),
-        "type",
-        F.col("_e.created_at").alias("created_at"),
-        variant_text(F.col("_e.repo.id")).alias("repo_id"),
-        F.col("_e.repo.name").alias("repo_name"),
-        F.col("_e.actor.login").alias("actor_login"),
-        F.col("_e.payload.action").alias("action"),
-        "line",
+    return (
+        _parsed_lines(lines)
+        .where("_object")
+        .select(
+            "file",
+            "line_no",
+            F.col("_e.id").alias("event_id"),
+            "type",
+            F.col("_e.created_at").alias("created_at"),
+            variant_text(F.col("_e.repo.id")).alias("repo_id"),
+            F.col("_e.repo.name").alias("repo_name"),
+            F.col("_e.actor.login").alias("actor_login"),
+            F.col("_e.payload.action").alias("action"),
+            "line",
+        )
+        .distinct()
     )
 
 
+def _reject_reason() -> F.Column:
+    return F.when(~F.col("_object"), F.lit(BAD_JSON)).when(F.col("type").isNull(), F.lit(NO_TYPE))
+
+
 def archive_rejects(lines: DataFrame) -> DataFrame:
     """Lines that cannot become events: ``bad_json`` (including empty lines)
-    or ``no_type`` (type missing, null or not a string); raw text unchanged."""
-    parsed = parse_events(distinct_lines(lines), "line")
-    reason = F.when(~F.col("_object"), F.lit(BAD_JSON)).when(
-        F.col("type").isNull(), F.lit(NO_TYPE)
-    )
+    or ``no_type`` (type missing, null or not a string); raw text unchanged.
+    Rejects are filtered before copies are dropped, so only they shuffle."""
     return (
-        parsed.withColumn("reason", reason)
+        _parsed_lines(lines)
+        .withColumn("reason", _reject_reason())
         .where(F.col("reason").isNotNull())
         .select("file", "line_no", "reason", "line")
+        .distinct()
     )
 
 
 def archive_event_type_counts(lines: DataFrame) -> DataFrame:
     """Events per exact type among lines that parse as JSON objects (type NULL
     when missing or not text), and whether the producer filter keeps them."""
-    parsed = parse_events(distinct_lines(lines), "line").where("_object")
-    typed = parsed.select(
-        F.when(F.col("_e.type").isNotNull(), variant_text(F.col("_e.type"))).alias("type"),
-        F.col("type").alias("_string_type"),
+    typed = (
+        _parsed_lines(lines)
+        .where("_object")
+        .select(
+            "file",
+            "line_no",
+            F.when(F.col("_e.type").isNotNull(), variant_text(F.col("_e.type"))).alias("type"),
+            is_issue_type(F.col("type")).alias("_kept"),
+        )
+        .distinct()
     )
     return typed.groupBy("type").agg(
         F.count(F.lit(1)).alias("events"),
-        F.max(is_issue_type(F.col("_string_type"))).alias("kept"),
+        F.max("_kept").alias("kept"),
     )
 
 
@@ -133,13 +153,17 @@ def publish_events(lines: DataFrame) -> DataFrame:
     """Messages of the producer: one per valid archive line of an issue type,
     keyed by the repository id's text, the event as JSON value. The line
     itself is valid JSON for the event, so it is published as it is."""
-    parsed = parse_events(distinct_lines(lines), "line")
-    return parsed.where(F.col("_object") & is_issue_type(F.col("type"))).select(
-        "file",
-        "line_no",
-        F.col("_e.id").alias("event_id"),
-        variant_text(F.col("_e.repo.id")).alias("key"),
-        F.col("line").alias("value"),
+    return (
+        _parsed_lines(lines)
+        .where(F.col("_object") & is_issue_type(F.col("type")))
+        .select(
+            "file",
+            "line_no",
+            F.col("_e.id").alias("event_id"),
+            variant_text(F.col("_e.repo.id")).alias("key"),
+            F.col("line").alias("value"),
+        )
+        .distinct()
     )
 
 
@@ -184,27 +208,37 @@ def archive_issue_rejects(lines: DataFrame) -> DataFrame:
     """Archive lines that the batch ingest cannot store, with the reason: the
     parse rejects of :func:`archive_rejects`, then issue events without an
     integer repository id, event id or event time."""
-    candidates = _archive_issue_candidates(distinct_lines(lines))
+    parsed = _parsed_lines(lines)
+    issue = F.col("_object") & is_issue_type(F.col("type"))
     reason = (
-        F.when(F.col("repoid").isNull(), F.lit(BAD_REPO_ID))
-        .when(F.col("seq").isNull(), F.lit(BAD_ID))
-        .when(F.col("eventtime").isNull(), F.lit(NO_EVENTTIME))
+        _reject_reason()
+        .when(~issue, F.lit(None))
+        .when(json_integer_id(F.col("_e.repo.id")).isNull(), F.lit(BAD_REPO_ID))
+        .when(digits_to_long(F.col("_e.id")).isNull(), F.lit(BAD_ID))
+        .when(F.col("_e.created_at").isNull(), F.lit(NO_EVENTTIME))
     )
-    bad_rows = candidates.withColumn("reason", reason).where(F.col("reason").isNotNull())
-    return archive_rejects(lines).select("file", "line_no", "reason").unionByName(
-        bad_rows.select("file", "line_no", "reason")
+    return (
+        parsed.select("file", "line_no", reason.alias("reason"))
+        .where(F.col("reason").isNotNull())
+        .distinct()
     )
 
 
 def late_archive_events(lines: DataFrame) -> DataFrame:
     """Per archive file: lines with a parseable event time, how many of them
     happened before the file's hour began, and the largest lag in seconds."""
-    parsed = parse_events(distinct_lines(lines), "line").where("_object")
-    timed = parsed.select(
-        "file",
-        F.unix_seconds(file_hour_start(F.col("file"))).alias("_start"),
-        F.unix_seconds(parse_utc(F.col("_e.created_at"))).alias("_t"),
-    ).where(F.col("_start").isNotNull() & F.col("_t").isNotNull())
+    timed = (
+        _parsed_lines(lines)
+        .where("_object")
+        .select(
+            "file",
+            "line_no",
+            F.unix_seconds(file_hour_start(F.col("file"))).alias("_start"),
+            F.unix_seconds(parse_utc(F.col("_e.created_at"))).alias("_t"),
+        )
+        .where(F.col("_start").isNotNull() & F.col("_t").isNotNull())
+        .distinct()
+    )
     lag = F.col("_start") - F.col("_t")
     return timed.groupBy("file").agg(
         F.count(F.lit(1)).alias("lines"),
@@ -218,12 +252,18 @@ def repeated_archive_events(lines: DataFrame) -> DataFrame:
     lines, of files, and whether all copies are the same text. Copies are
     compared by a SHA-256 digest of the line, so the aggregate keys stay small
     however long the lines are."""
-    parsed = parse_events(distinct_lines(lines), "line").where("_object")
-    ids = parsed.select(
-        F.col("_e.id").alias("event_id"),
-        "file",
-        F.sha2(F.col("line"), 256).alias("_digest"),
-    ).where(F.col("event_id").isNotNull())
+    ids = (
+        _parsed_lines(lines)
+        .where("_object")
+        .select(
+            F.col("_e.id").alias("event_id"),
+            "file",
+            "line_no",
+            F.sha2(F.col("line"), 256).alias("_digest"),
+        )
+        .where(F.col("event_id").isNotNull())
+        .distinct()
+    )
     agg = ids.groupBy("event_id").agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct("file").alias("files"),
@@ -249,13 +289,6 @@ def flatten_event_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def encode_flat_messages(flat: DataFrame) -> DataFrame:
-    """Flat event rows to wire lines, in wire order (the text id first)."""
-    return flat.select(
-        encode_wire([F.col(c) for c in DECODED_FIELDS]).alias("value"),
-    )
-
-
 def topic_key_counts(messages: DataFrame) -> DataFrame:
     """Messages per key and each key's share of the whole topic. The total is
     a scalar subquery, computed once."""

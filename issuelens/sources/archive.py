@@ -26,9 +26,3 @@ def read_archive_files(spark: SparkSession, path: str) -> DataFrame:
     order = Window.partitionBy("file").orderBy("_pos")
     return raw.select("file", F.row_number().over(order).cast("long").alias("line_no"), "line")
 
-
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per ``(file, line_no)``: stored copies of a line are whole-row
-    copies, so a hash aggregate on the three columns removes them with a
-    map-side combine before the shuffle."""
-    return lines.select("file", "line_no", "line").distinct()
