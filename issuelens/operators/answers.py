@@ -24,22 +24,43 @@ def normalize_request_repos(requests: DataFrame) -> DataFrame:
     return requests.withColumn("repository", strip_spaces(F.col("repository")))
 
 
-def _with_context(requests: DataFrame) -> DataFrame:
+def _with_context(requests: DataFrame, block_turns: int = 1024) -> DataFrame:
+    """Questions with ``repository`` carried: the last non-empty name at or
+    before each turn of its session.
+
+    A running "last value" over a whole session would put a session with
+    a huge number of questions in one task, so the scan is split: turns are cut
+    into blocks of ``block_turns`` turn numbers, the last name is carried
+    within each block, and each block takes over the last name of the nearest
+    earlier block that has one. The second window sees one row per block,
+    not per question."""
     unique = normalize_request_repos(
         requests.select("session_id", "turn", "intent", "repository", "fallback_text").distinct()
     )
-    so_far = (
-        Window.partitionBy("session_id")
-        .orderBy("turn")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
     named = F.nullif(F.col("repository"), F.lit(""))
-    return unique.select(
+    blocked = unique.withColumn("_block", F.floor(F.col("turn") / F.lit(block_turns))).withColumn(
+        "_named", named
+    )
+    in_block = Window.partitionBy("session_id", "_block").orderBy("turn").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    carried = blocked.withColumn("_in_block", F.last("_named", ignorenulls=True).over(in_block))
+    last_in_block = blocked.groupBy("session_id", "_block").agg(
+        F.max(F.when(F.col("_named").isNotNull(), F.struct("turn", "_named")))["_named"].alias("_last")
+    )
+    earlier = Window.partitionBy("session_id").orderBy("_block").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    previous = last_in_block.select(
+        "session_id", "_block", F.last("_last", ignorenulls=True).over(earlier).alias("_carry")
+    )
+    joined = carried.join(previous, ["session_id", "_block"], "left")
+    return joined.select(
         "session_id",
         "turn",
         "intent",
         F.col("repository").alias("repository_given"),
-        F.last(named, ignorenulls=True).over(so_far).alias("repository"),
+        F.coalesce("_in_block", "_carry").alias("repository"),
         "fallback_text",
     )
 

@@ -142,26 +142,58 @@ def close_durations(current: DataFrame) -> DataFrame:
     )
 
 
-def time_to_close(durations: DataFrame) -> DataFrame:
-    """Per repository: closed issues, mean hours, lower median and maximum.
-
-    Durations are first counted per (repository, duration) with a map-side
-    combine; the exact lower median is then found by a running count over the
-    distinct durations of each repository, never over its raw rows."""
-    counts = durations.groupBy("reponame", "duration").agg(F.count(F.lit(1)).alias("_n"))
+def time_to_close(durations: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+    """Per repository: closed issues, mean hours, exact lower median (the
+    ceil(n/2)-th smallest duration) and maximum.
+
+    The median is found in two bounded steps, so a repository holding a third
+    of all issues is never ranked in one task: durations are first counted per
+    (repository, bucket of ``bucket_seconds``), a running count over the
+    buckets of each repository finds the bucket holding the median and its
+    rank there, and only the durations of that one bucket are then counted
+    and ranked. Each step's window sees at most the buckets of a repository
+    or the distinct durations of one bucket."""
+    binned = durations.withColumn("_bucket", F.floor(F.col("duration") / F.lit(bucket_seconds)))
+    per_bucket = binned.groupBy("reponame", "_bucket").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("duration").alias("_sum"),
+        F.max("duration").alias("_max"),
+    )
     whole = Window.partitionBy("reponame")
-    running = whole.orderBy("duration").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counts.select(
+    upto = whole.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = per_bucket.select(
         "reponame",
-        "duration",
+        "_bucket",
         "_n",
-        F.sum("_n").over(running).alias("_cum"),
+        F.sum("_n").over(upto).alias("_cum"),
         F.sum("_n").over(whole).alias("closed_issues"),
-        F.sum(F.col("duration") * F.col("_n")).over(whole).alias("_total"),
-        F.max("duration").over(whole).alias("max_seconds"),
+        F.sum("_sum").over(whole).alias("_total"),
+        F.max("_max").over(whole).alias("max_seconds"),
     )
     half = F.ceil(F.col("closed_issues") / F.lit(2))
-    return ranked.where((F.col("_cum") >= half) & (F.col("_cum") - F.col("_n") < half)).select(
+    target = ranked.where((F.col("_cum") >= half) & (F.col("_cum") - F.col("_n") < half)).select(
+        "reponame",
+        "_bucket",
+        (half - (F.col("_cum") - F.col("_n"))).alias("_rank"),
+        "closed_issues",
+        "_total",
+        "max_seconds",
+    )
+    in_bucket = (
+        binned.join(target.select("reponame", "_bucket"), ["reponame", "_bucket"], "left_semi")
+        .groupBy("reponame", "duration")
+        .agg(F.count(F.lit(1)).alias("_k"))
+    )
+    running = Window.partitionBy("reponame").orderBy("duration").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    located = in_bucket.select(
+        "reponame", "duration", "_k", F.sum("_k").over(running).alias("_upto")
+    )
+    median = located.join(target, "reponame").where(
+        (F.col("_upto") >= F.col("_rank")) & (F.col("_upto") - F.col("_k") < F.col("_rank"))
+    )
+    return median.select(
         "reponame",
         F.col("closed_issues").cast("long").alias("closed_issues"),
         (F.col("_total") / F.col("closed_issues") / F.lit(3600.0)).alias("mean_hours"),
