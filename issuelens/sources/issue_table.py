@@ -18,16 +18,23 @@ def batch_folder(root: str, writer: str, batch_id: int | str) -> str:
     return f"{root.rstrip('/')}/{writer}-{batch_id}"
 
 
-def write_batch(rows: DataFrame, root: str, writer: str, batch_id: int | str) -> None:
-    """Write one batch of rows as its own folder of the log (idempotent)."""
-    rows.write.mode("overwrite").parquet(batch_folder(root, writer, batch_id))
+def write_batch(
+    rows: DataFrame, root: str, writer: str, batch_id: int | str, fmt: str = "parquet"
+) -> None:
+    """Write one batch of rows as its own folder of the log (idempotent). Any
+    file format Spark writes will do; Parquet is the default."""
+    rows.write.mode("overwrite").format(fmt).save(batch_folder(root, writer, batch_id))
 
 
 def read_log(
-    spark: SparkSession, root: str, schema=ISSUE_ROW_SCHEMA, columns: list[str] | None = None
+    spark: SparkSession,
+    root: str,
+    schema=ISSUE_ROW_SCHEMA,
+    columns: list[str] | None = None,
+    fmt: str = "parquet",
 ) -> DataFrame:
     """All rows of a log, every batch folder, with the declared schema."""
-    df = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(root)
+    df = spark.read.schema(schema).option("recursiveFileLookup", "true").format(fmt).load(root)
     return df.select(*(columns or [f.name for f in schema.fields]))
 
 

@@ -67,6 +67,20 @@ def wire_messages(messages: DataFrame) -> DataFrame:
 # --- issue topic -> issue log ----------------------------------------------
 
 
+def preview_stream(
+    stream: DataFrame, checkpoint: str | None = None, trigger: dict | None = None
+) -> StreamingQuery:
+    """Print the schema, then every micro-batch untruncated on the console, for
+    checking a stream by eye. The console keeps no output, so the checkpoint
+    is optional here."""
+    stream.printSchema()
+    writer = stream.writeStream.format("console").option("truncate", "false")
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+
 def load_batch(
     messages: DataFrame,
     batch_id: int,
