@@ -108,3 +108,22 @@ def approx_top_closer(closed: DataFrame) -> DataFrame:
     counts = user_close_counts(closed.where(F.col("user").isNotNull()))
     top = top_closer(counts)
     return top.select("reponame", "user", F.col("closed_count").cast("double").alias("closed_estimate"))
+
+
+# Logins of app accounts end with this suffix.
+BOT_SUFFIX = "[bot]"
+
+
+def bot_close_share(closed: DataFrame) -> DataFrame:
+    """Per repository: closing events, those performed by bot accounts (login
+    ending in ``[bot]``), and the bots' share. One hash aggregate."""
+    is_bot = F.coalesce(F.col("user").endswith(BOT_SUFFIX), F.lit(False))
+    agg = (
+        closed.where(F.col("reponame").isNotNull())
+        .groupBy("reponame")
+        .agg(
+            F.count(F.lit(1)).alias("closes"),
+            F.count(F.when(is_bot, F.lit(1))).alias("bot_closes"),
+        )
+    )
+    return agg.withColumn("bot_share", F.col("bot_closes") / F.col("closes"))

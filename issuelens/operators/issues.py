@@ -142,6 +142,22 @@ def close_durations(current: DataFrame) -> DataFrame:
     )
 
 
+def first_comment_durations(current: DataFrame) -> DataFrame:
+    """``(reponame, duration)``: seconds from an issue's creation to its first
+    comment, for issues with a comment and parseable times, under the name of
+    the issue's latest snapshot. One aggregate per issue."""
+    issues = current.where(F.col("repoid").isNotNull() & F.col("created_at").isNotNull())
+    comment_time = F.when(F.col("eventtype") == COMMENT_EVENT, utc_seconds(F.col("eventtime")))
+    per_issue = issues.groupBy(*ISSUE_KEY).agg(
+        F.max_by(F.struct("reponame"), _snapshot_order()).alias("_latest"),
+        F.min(comment_time).alias("_first"),
+    )
+    duration = F.col("_first") - utc_seconds(F.col("created_at"))
+    return per_issue.select(F.col("_latest.reponame").alias("reponame"), duration.alias("duration")).where(
+        F.col("reponame").isNotNull() & F.col("duration").isNotNull()
+    )
+
+
 def time_to_close(durations: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     """Per repository: closed issues, mean hours, exact lower median (the
     ceil(n/2)-th smallest duration) and maximum.

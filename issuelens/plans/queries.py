@@ -121,6 +121,13 @@ def approx_top_closer_per_repo(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def bot_close_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per repository: closing events and the share done by bot accounts."""
+    return closers.bot_close_share(
+        closers.closed_issue_events(_current(spark, folder, CLOSER_COLUMNS))
+    )
+
+
 def top_closer_answer_per_repo(spark: SparkSession, folder: str) -> DataFrame:
     """The top-closer sentence for every repository that has one."""
     return answers.top_closer_answers(_top_closers(spark, folder))
@@ -202,6 +209,21 @@ def approx_time_to_close_quantiles(spark: SparkSession, folder: str) -> DataFram
     return issues.approx_close_quantiles(_durations(spark, folder))
 
 
+def first_comment_latency_per_repo(spark: SparkSession, folder: str) -> DataFrame:
+    """Per repository: issues with a comment, and the mean, lower median and
+    maximum time from creation to the first comment."""
+    cols = ISSUE_VIEW_COLUMNS + ["eventtype"]
+    durations = issues.first_comment_durations(_restored(spark, folder, cols))
+    summary = issues.time_to_close(durations)
+    return summary.select(
+        "reponame",
+        F.col("closed_issues").alias("commented_issues"),
+        "mean_hours",
+        "median_seconds",
+        "max_seconds",
+    )
+
+
 # --- activity ----------------------------------------------------------------
 
 _ACTIVITY_COLUMNS = ["repoid", "eventtime", "reponame", "user", "eventtype", "action", "seq"]
