@@ -19,6 +19,7 @@ from issuelens.functions.events import (
 )
 from issuelens.functions.times import file_hour_start, parse_utc
 from issuelens.functions.wire import DECODED_FIELDS, decode_wire, encode_wire
+from issuelens.operators.table import latest_per_key
 from issuelens.schemas import ISSUE_COLUMNS, TEXT_COLUMNS
 from issuelens.sources.topics import decode_messages
 
@@ -194,14 +195,9 @@ def archive_issue_rows(lines: DataFrame, keep_source: bool = False) -> DataFrame
 
 def latest_by_source(rows: DataFrame, keep_source: bool = False) -> DataFrame:
     """One row per ``seq``: the one from the greatest (file, line_no)."""
-    carried = [c for c in ISSUE_COLUMNS if c != "seq"]
-    latest = rows.groupBy("seq").agg(
-        F.max_by(F.struct(*carried, "file", "line_no"), F.struct("file", "line_no")).alias("_r")
-    )
-    source = [F.col("_r.file").alias("file"), F.col("_r.line_no").alias("line_no")]
-    return latest.select(
-        *[F.col(f"_r.{c}").alias(c) for c in carried], "seq", *(source if keep_source else [])
-    )
+    source = ["file", "line_no"]
+    latest = latest_per_key(rows, ("seq",), [*ISSUE_COLUMNS, *source], tuple(source))
+    return latest.select(*ISSUE_COLUMNS, *(source if keep_source else []))
 
 
 def archive_issue_rejects(lines: DataFrame) -> DataFrame:

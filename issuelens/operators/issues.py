@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, functions as F
 
 from issuelens.functions.times import utc_seconds
+from issuelens.operators.table import latest_per_key
 
 ISSUE_KEY = ("repoid", "created_at")
 OPEN = "open"
@@ -34,10 +35,8 @@ def _count_if(cond) -> F.Column:
 def latest_snapshots(current: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per issue with ``columns`` of its latest snapshot."""
     issues = current.where(F.col("repoid").isNotNull() & F.col("created_at").isNotNull())
-    latest = issues.groupBy(*ISSUE_KEY).agg(
-        F.max_by(F.struct(*columns), _snapshot_order()).alias("_latest")
-    )
-    return latest.select(*ISSUE_KEY, *[F.col(f"_latest.{c}").alias(c) for c in columns])
+    latest = latest_per_key(issues, ISSUE_KEY, [*ISSUE_KEY, *columns], ("eventtime", "seq"))
+    return latest.select(*ISSUE_KEY, *columns)
 
 
 def open_issues(current: DataFrame) -> DataFrame:

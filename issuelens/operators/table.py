@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from issuelens.functions.text import restore_null
 from issuelens.schemas import ISSUE_COLUMNS, TEXT_COLUMNS
@@ -21,22 +21,28 @@ def latest_per_key(
     rows: DataFrame,
     key: Sequence[str] = TABLE_KEY,
     columns: Sequence[str] | None = None,
-    order: str = "seq",
+    order: Sequence[str] = ("seq",),
 ) -> DataFrame:
-    """One row per ``key``: the row with the greatest ``order``.
+    """One row per ``key``: the row that is greatest in ``order``.
 
     Rows with a NULL key column cannot be keyed and are left out. Only
     ``columns`` are carried (default: all issue columns), so a caller that needs
-    four columns reads and shuffles four columns. The aggregate combines rows
-    map-side before the shuffle, so a replayed batch costs little."""
+    four columns reads and shuffles four columns. The pick is ``row_number() =
+    1``, which Spark plans with a partial group limit before the shuffle: each
+    task keeps only its latest row per key, so replayed batches are dropped
+    before they are sent anywhere."""
     wanted = list(columns or ISSUE_COLUMNS)
-    if order not in wanted:
-        wanted.append(order)
-    carried = [c for c in wanted if c not in key]
-    keyed = rows.where(_all_not_null(key))
-    latest = keyed.groupBy(*key).agg(F.max_by(F.struct(*carried), F.col(order)).alias("_row"))
-    out = [F.col(c) if c in key else F.col(f"_row.{c}").alias(c) for c in wanted]
-    return latest.select(*out)
+    for c in list(key) + list(order):
+        if c not in wanted:
+            wanted.append(c)
+    ranking = Window.partitionBy(*key).orderBy(*[F.col(c).desc() for c in order])
+    return (
+        rows.where(_all_not_null(key))
+        .select(*wanted)
+        .withColumn("_rank", F.row_number().over(ranking))
+        .where(F.col("_rank") == 1)
+        .drop("_rank")
+    )
 
 
 def _all_not_null(cols: Sequence[str]):
