@@ -243,6 +243,24 @@ def late_archive_events(lines: DataFrame) -> DataFrame:
     )
 
 
+def hourly_archive_volume(lines: DataFrame) -> DataFrame:
+    """Archive events per hour of their own event time and per type, to size
+    ingest and spot late hours. The hour is the event time's text cut to the
+    hour (``yyyy-MM-ddTHH:00:00Z``), for times of the strict UTC form."""
+    hourly = (
+        _parsed_lines(lines)
+        .where(F.col("_object") & parse_utc(F.col("_e.created_at")).isNotNull())
+        .select(
+            "file",
+            "line_no",
+            F.concat(F.substring(F.col("_e.created_at"), 1, 13), F.lit(":00:00Z")).alias("hour"),
+            "type",
+        )
+        .distinct()
+    )
+    return hourly.groupBy("hour", "type").agg(F.count(F.lit(1)).alias("events"))
+
+
 def repeated_archive_events(lines: DataFrame) -> DataFrame:
     """Event ids found on two or more distinct archive lines: the number of
     lines, of files, and whether all copies are the same text. Copies are

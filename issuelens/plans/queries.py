@@ -244,6 +244,11 @@ def daily_issue_activity(spark: SparkSession, folder: str) -> DataFrame:
     return activity.daily_issue_activity(_current(spark, folder, _ACTIVITY_COLUMNS))
 
 
+def repo_busiest_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Events, closes and comments per repository and hour of day."""
+    return activity.repo_busiest_hours(_current(spark, folder, _ACTIVITY_COLUMNS))
+
+
 def actor_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Per user: events, repositories, opens, closes and comments."""
     return activity.actor_activity(_restored(spark, folder, _ACTIVITY_COLUMNS))
@@ -320,6 +325,11 @@ def late_archive_events(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.late_archive_events(tables.archive_lines(spark, folder))
 
 
+def hourly_archive_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive events per hour of event time and type."""
+    return ingest.hourly_archive_volume(tables.archive_lines(spark, folder))
+
+
 def repeated_archive_events(spark: SparkSession, folder: str) -> DataFrame:
     """Events found on more than one archive line."""
     return ingest.repeated_archive_events(tables.archive_lines(spark, folder))
