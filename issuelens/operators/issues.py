@@ -94,6 +94,59 @@ def issue_lifecycle(current: DataFrame) -> DataFrame:
     )
 
 
+def week_start(seconds: F.Column) -> F.Column:
+    """The Monday (UTC) starting the week of an epoch-seconds time, as a DATE.
+    Computed from day numbers, so the session time zone does not matter."""
+    days = F.floor(seconds / F.lit(86400)).cast("int")
+    return F.date_add(F.lit("1970-01-01").cast("date"), days - F.pmod(days + F.lit(3), F.lit(7)))
+
+
+def weekly_open_issues(current: DataFrame) -> DataFrame:
+    """Per repository name and week: the issues open at the end of that week
+    by their latest snapshot as of then, counted under that snapshot's name.
+
+    Each issue's last snapshot per week is found by an aggregate; a window
+    over the weeks of each issue turns the week-end states into +1/-1 changes
+    per name; a running sum over the weeks of each name gives the counts.
+    Both windows see weeks, never raw events, so no issue or repository is
+    gathered whole. One row per (name, week) in which some issue's week-end
+    snapshot carried or left the name."""
+    timed = current.withColumn("_t", utc_seconds(F.col("eventtime"))).where(
+        F.col("repoid").isNotNull() & F.col("created_at").isNotNull() & F.col("_t").isNotNull()
+    )
+    weekly = (
+        timed.withColumn("week", week_start(F.col("_t")))
+        .groupBy(*ISSUE_KEY, "week")
+        .agg(F.max_by(F.struct("reponame", "issuestate"), _snapshot_order()).alias("_s"))
+    )
+    by_week = Window.partitionBy(*ISSUE_KEY).orderBy("week")
+    states = weekly.select(
+        *ISSUE_KEY,
+        "week",
+        F.col("_s.reponame").alias("name"),
+        (F.col("_s.issuestate") == OPEN).alias("is_open"),
+        F.lag(F.col("_s.reponame")).over(by_week).alias("prev_name"),
+        F.lag(F.col("_s.issuestate") == OPEN).over(by_week).alias("prev_open"),
+        F.lag("week").over(by_week).alias("prev_week"),
+    )
+    arrive = states.select(
+        F.col("name").alias("reponame"), "week", F.when(F.col("is_open"), 1).otherwise(0).alias("_d")
+    )
+    leave = states.where(F.col("prev_week").isNotNull()).select(
+        F.col("prev_name").alias("reponame"), "week", F.when(F.col("prev_open"), -1).otherwise(0).alias("_d")
+    )
+    changes = (
+        arrive.unionByName(leave)
+        .where(F.col("reponame").isNotNull())
+        .groupBy("reponame", "week")
+        .agg(F.sum("_d").alias("_d"))
+    )
+    running = Window.partitionBy("reponame").orderBy("week").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    return changes.select("reponame", "week", F.sum("_d").over(running).cast("long").alias("open_issues"))
+
+
 def reopened_issues(lifecycle: DataFrame) -> DataFrame:
     """Issues reopened at least once, with closes and current state."""
     return lifecycle.where(F.col("reopens") >= 1).select(

@@ -165,6 +165,11 @@ def open_issue_records(spark: SparkSession, folder: str, repo: str | None = None
     return activity.api_records(found)
 
 
+def weekly_open_issues(spark: SparkSession, folder: str) -> DataFrame:
+    """Open issues at the end of each week, per repository name."""
+    return issues.weekly_open_issues(_current(spark, folder, ISSUE_VIEW_COLUMNS))
+
+
 def stale_open_issues(spark: SparkSession, folder: str) -> DataFrame:
     """Open issues idle for more than three days before the newest event."""
     return issues.stale_open_issues(_current(spark, folder, ISSUE_VIEW_COLUMNS))
