@@ -45,8 +45,10 @@ def _with_context(requests: DataFrame, block_turns: int = 1024) -> DataFrame:
         Window.unboundedPreceding, Window.currentRow
     )
     carried = blocked.withColumn("_in_block", F.last("_named", ignorenulls=True).over(in_block))
-    last_in_block = blocked.groupBy("session_id", "_block").agg(
-        F.max(F.when(F.col("_named").isNotNull(), F.struct("turn", "_named")))["_named"].alias("_last")
+    # Taken from the in-block result, which is already partitioned by block:
+    # the value at a block's last turn is the block's last name.
+    last_in_block = carried.groupBy("session_id", "_block").agg(
+        F.max_by("_in_block", "turn").alias("_last")
     )
     earlier = Window.partitionBy("session_id").orderBy("_block").rowsBetween(
         Window.unboundedPreceding, -1
