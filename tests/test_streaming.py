@@ -125,3 +125,23 @@ def test_archive_stream_equals_batch(spark, tmp_path, odd):
     streamed = jobs.read_archive_ingest(spark, log)
     batch = ingest.archive_issue_rows(tables.archive_lines(spark, str(odd)))
     assert _rows(streamed) == _rows(batch)
+
+
+def test_feed_subscriber_resumes_after_last_delivered(spark, tmp_path, odd):
+    topic = tmp_path / "in" / "issue_messages.parquet"
+    files = _split(odd / "issue_messages.parquet", topic, 2, "offset")
+    sink, ck = str(tmp_path / "frames"), str(tmp_path / "ck")
+    for chunk in (files[:1], files[1:]):
+        _arrive(chunk, topic)
+        stream = tables.read_table_stream(spark, str(tmp_path / "in"), "issue_messages")
+        jobs.start_feed(stream, sink, ck).awaitTermination()
+    delivered = [r["offset"] for r in spark.read.parquet(sink).collect()]
+    valid = ingest.decode_wire_lines(tables.issue_messages(spark, str(odd))).where("reason is null")
+    assert sorted(delivered) == sorted(r["offset"] for r in valid.collect())
+
+
+def test_preview_prints_and_finishes(spark, odd):
+    stream = tables.read_table_stream(spark, str(odd), "chat_requests")
+    query = jobs.preview_stream(stream)
+    query.awaitTermination()
+    assert query.exception() is None
