@@ -147,6 +147,32 @@ def weekly_open_issues(current: DataFrame) -> DataFrame:
     return changes.select("reponame", "week", F.sum("_d").over(running).cast("long").alias("open_issues"))
 
 
+def weekly_issue_flow(current: DataFrame) -> DataFrame:
+    """Per repository name and week: issues opened and closed that week (by
+    their events' time) and the issues open at the week's end.
+
+    Both sides hold at most one row per (name, week), so the full outer join
+    between them moves aggregated rows, never events."""
+    timed = current.withColumn("_t", utc_seconds(F.col("eventtime"))).where(
+        F.col("_t").isNotNull() & F.col("reponame").isNotNull()
+    )
+    flow = (
+        timed.withColumn("week", week_start(F.col("_t")))
+        .groupBy("reponame", "week")
+        .agg(
+            _count_if(_is_action("opened")).alias("opened"),
+            _count_if(_is_action("closed")).alias("closed"),
+        )
+    )
+    return flow.join(weekly_open_issues(current), ["reponame", "week"], "full_outer").select(
+        "reponame",
+        "week",
+        F.coalesce("opened", F.lit(0)).cast("long").alias("opened"),
+        F.coalesce("closed", F.lit(0)).cast("long").alias("closed"),
+        "open_issues",
+    )
+
+
 def reopened_issues(lifecycle: DataFrame) -> DataFrame:
     """Issues reopened at least once, with closes and current state."""
     return lifecycle.where(F.col("reopens") >= 1).select(

@@ -170,6 +170,12 @@ def weekly_open_issues(spark: SparkSession, folder: str) -> DataFrame:
     return issues.weekly_open_issues(_current(spark, folder, ISSUE_VIEW_COLUMNS))
 
 
+def weekly_issue_flow(spark: SparkSession, folder: str) -> DataFrame:
+    """Issues opened, closed and open at the week's end, per repository and week."""
+    cols = ISSUE_VIEW_COLUMNS + ["eventtype", "action"]
+    return issues.weekly_issue_flow(_current(spark, folder, cols))
+
+
 def stale_open_issues(spark: SparkSession, folder: str) -> DataFrame:
     """Open issues idle for more than three days before the newest event."""
     return issues.stale_open_issues(_current(spark, folder, ISSUE_VIEW_COLUMNS))
