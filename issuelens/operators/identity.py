@@ -18,13 +18,16 @@ def repo_identity_groups(current: DataFrame, max_steps: int = 100) -> DataFrame:
 
     Each step gives every name the smallest label of its ids and every id the
     smallest label of its names. Labels only decrease, so the loop stops when
-    a step changes none; each step costs one count action, never a collect."""
+    a step changes none; each step costs one count action, never a collect.
+    The number of steps grows with the longest chain of renames; a graph that
+    needs more than ``max_steps`` raises rather than return partial groups."""
     edges = cut_lineage(
         current.where(F.col("repoid").isNotNull() & F.col("reponame").isNotNull())
         .select("repoid", "reponame")
         .distinct()
     )
     labels = edges.select("repoid").distinct().withColumn("label", F.col("repoid"))
+    converged = False
     for _ in range(max_steps):
         name_label = (
             edges.join(labels, "repoid")
@@ -46,7 +49,10 @@ def repo_identity_groups(current: DataFrame, max_steps: int = 100) -> DataFrame:
         )
         labels = new_labels
         if changed == 0:
+            converged = True
             break
+    if not converged:
+        raise RuntimeError(f"identity groups did not converge in {max_steps} steps")
     ids = labels.groupBy("label").agg(F.count(F.lit(1)).alias("ids"))
     names = (
         edges.join(labels, "repoid")

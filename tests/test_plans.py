@@ -35,6 +35,22 @@ def test_no_python_or_cross_products(spark, tables_root, name):
         assert node not in plan
 
 
+# Queries allowed a single-partition step, and why it stays small: a global
+# maximum or total (one partial row per task), or the merge of a top ten.
+SINGLE_PARTITION_OK = {
+    "stale_open_issues": "newest event time over the whole table",
+    "topic_key_counts": "total number of messages",
+    "top_closers_global": "ranking the ten users already taken",
+}
+
+
+@pytest.mark.parametrize("name", BATCH)
+def test_single_partition_steps_only_where_bounded(spark, tables_root, name):
+    plan = _plan(getattr(queries, name)(spark, str(tables_root / "sf0.001")))
+    if "SinglePartition" in plan:
+        assert name in SINGLE_PARTITION_OK
+
+
 @pytest.mark.parametrize(
     "name", ["top_closer_per_repo", "count_open_issues_per_repo", "repo_activity_summary", "key_collisions"]
 )
