@@ -273,18 +273,19 @@ def time_to_close(durations: DataFrame, bucket_seconds: int = 3600) -> DataFrame
         "_total",
         "max_seconds",
     )
+    # The per-repository figures ride along as grouping keys (one value per
+    # repository), so no join is needed after the ranking.
+    carried = ["reponame", "_rank", "closed_issues", "_total", "max_seconds"]
     in_bucket = (
-        binned.join(target.select("reponame", "_bucket"), ["reponame", "_bucket"], "left_semi")
-        .groupBy("reponame", "duration")
+        binned.join(target, ["reponame", "_bucket"])
+        .groupBy(*carried, "duration")
         .agg(F.count(F.lit(1)).alias("_k"))
     )
     running = Window.partitionBy("reponame").orderBy("duration").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    located = in_bucket.select(
-        "reponame", "duration", "_k", F.sum("_k").over(running).alias("_upto")
-    )
-    median = located.join(target, "reponame").where(
+    located = in_bucket.withColumn("_upto", F.sum("_k").over(running))
+    median = located.where(
         (F.col("_upto") >= F.col("_rank")) & (F.col("_upto") - F.col("_k") < F.col("_rank"))
     )
     return median.select(
