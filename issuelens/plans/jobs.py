@@ -59,7 +59,10 @@ def publish_archive(
 # --- the keyed table as versioned snapshots -----------------------------------
 
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
+def _versions(spark: SparkSession, root: str, complete_only: bool = True) -> list[int]:
+    """Snapshot numbers under ``root``. A snapshot counts as written only when
+    its write committed (the ``_SUCCESS`` marker), so a run that died half way
+    is never read."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(root)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -70,7 +73,8 @@ def _versions(spark: SparkSession, root: str) -> list[int]:
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(VERSION_PREFIX):
             suffix = name[len(VERSION_PREFIX):]
-            if suffix.isdigit():
+            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if suffix.isdigit() and (not complete_only or fs.exists(marker)):
                 found.append(int(suffix))
     return sorted(found)
 
@@ -102,7 +106,8 @@ def merge_messages(
     old = read_keyed_table(spark, root) if versions else base
     new_rows = ingest.valid_wire_rows(messages)
     merged = table.current_issues(old.unionByName(new_rows) if old is not None else new_rows)
-    target = _version_path(root, (versions[-1] + 1) if versions else 1)
+    taken = _versions(spark, root, complete_only=False)
+    target = _version_path(root, (taken[-1] + 1) if taken else 1)
     merged.write.mode("errorifexists").parquet(target)
     ingest.wire_line_rejects(messages).write.mode("overwrite").parquet(
         f"{rejects.rstrip('/')}/{target.rsplit('/', 1)[-1]}"

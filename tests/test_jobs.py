@@ -49,3 +49,18 @@ def test_merge_is_idempotent_and_equals_keyed_read(spark, tmp_path, tables_root)
     expected = table.current_issues(log.unionByName(ingest.valid_wire_rows(messages)))
     assert _rows(once) == _rows(expected)
     assert _rows(twice) == _rows(expected)
+
+
+def test_unfinished_snapshot_is_never_read(spark, tmp_path, tables_root):
+    folder = str(tables_root / "odd")
+    log = tables.issue_log(spark, folder)
+    messages = tables.issue_messages(spark, folder)
+    root = tmp_path / "table"
+    first = jobs.merge_messages(spark, str(root), messages, str(tmp_path / "rejects"), base=log)
+    # A later run that died before committing leaves a folder without a marker.
+    (root / "version=000002").mkdir()
+    (root / "version=000002" / "part-0.parquet").write_bytes(b"not parquet")
+    assert _rows(jobs.read_keyed_table(spark, str(root))) == _rows(spark.read.parquet(first))
+    third = jobs.merge_messages(spark, str(root), messages, str(tmp_path / "rejects"))
+    assert third.endswith("version=000003")
+    assert _rows(jobs.read_keyed_table(spark, str(root))) == _rows(spark.read.parquet(first))
