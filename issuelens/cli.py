@@ -1,8 +1,15 @@
-"""Command-line runner: run one named query over a folder of stored tables
-and write its result.
+"""Command-line runner for the queries and the writing jobs.
 
-    python -m issuelens.cli top_closer_per_repo --tables /data/issues --out /out/top --format parquet
-    python -m issuelens.cli --list
+    python -m issuelens.cli list
+    python -m issuelens.cli query top_closer_per_repo --tables /data/issues --out /out/top
+    python -m issuelens.cli ingest-archive --archive '/data/archive/*.json.gz' --log /data/issue_log --rejects /data/rejects
+    python -m issuelens.cli stream-load --topic /data/issue_topic --log /data/issue_log --rejects /data/rejects --checkpoint /ck/load
+    python -m issuelens.cli stream-flatten --topic /data/event_topic --out /data/issue_topic --checkpoint /ck/flatten
+    python -m issuelens.cli stream-feed --topic /data/issue_topic --out /data/feed --checkpoint /ck/feed-1
+    python -m issuelens.cli merge --table /data/issues_current --messages /data/issue_topic --rejects /data/rejects
+
+Streaming commands process what is available and stop, unless ``--every``
+gives a trigger interval (for example ``"30 seconds"``) to keep running.
 """
 
 from __future__ import annotations
@@ -11,12 +18,16 @@ import argparse
 import inspect
 import sys
 
+from issuelens.plans import jobs as batch_jobs
 from issuelens.plans import queries, streams
 from issuelens.session import build_session
+from issuelens.sources.archive import read_archive_files
+from issuelens.sources.topics import read_topic
+from issuelens.streaming import jobs as stream_jobs
 
 
 def available() -> dict:
-    """Every named query and streaming job, by name."""
+    """Every named query and streaming query, by name."""
     found = {}
     for module in (queries, streams):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
@@ -25,27 +36,91 @@ def available() -> dict:
     return found
 
 
-def main(argv: list[str] | None = None) -> int:
-    parser = argparse.ArgumentParser(prog="issuelens", description=__doc__.splitlines()[0])
-    parser.add_argument("query", nargs="?", help="name of the query to run")
-    parser.add_argument("--tables", help="folder holding the stored tables")
-    parser.add_argument("--out", help="where to write the result")
-    parser.add_argument("--format", default="parquet", help="output format (default parquet)")
-    parser.add_argument("--repo", help="answer for one repository, where the query takes one")
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="issuelens", description="Issue-activity analytics on Spark.")
     parser.add_argument("--master", help="Spark master, when not set by spark-submit")
-    parser.add_argument("--list", action="store_true", help="list the query names")
-    args = parser.parse_args(argv)
+    sub = parser.add_subparsers(dest="command", required=True)
+    sub.add_parser("list", help="list the query names")
+
+    q = sub.add_parser("query", help="run a named query and write its result")
+    q.add_argument("name")
+    q.add_argument("--tables", required=True, help="folder holding the stored tables")
+    q.add_argument("--out", required=True)
+    q.add_argument("--format", default="parquet")
+    q.add_argument("--repo", help="one repository, where the query takes one")
+
+    a = sub.add_parser("ingest-archive", help="archive .json.gz files to the issue log")
+    a.add_argument("--archive", required=True, help="files or a glob of .json.gz archive files")
+    a.add_argument("--log", required=True)
+    a.add_argument("--rejects", required=True)
+
+    for name, text in (
+        ("stream-load", "issue topic to the issue log"),
+        ("stream-flatten", "raw event topic to the issue topic"),
+        ("stream-feed", "issue topic to a feed of event-stream frames"),
+    ):
+        s = sub.add_parser(name, help=text)
+        s.add_argument("--topic", required=True, help="topic folder, or topic name with --kafka")
+        s.add_argument("--checkpoint", required=True)
+        s.add_argument("--kafka", help="bootstrap servers; reads a Kafka topic")
+        s.add_argument("--every", help="keep running with this trigger interval")
+        if name == "stream-load":
+            s.add_argument("--log", required=True)
+            s.add_argument("--rejects", required=True)
+            s.add_argument("--preview", action="store_true", help="print each batch")
+        else:
+            s.add_argument("--out", required=True)
+        if name == "stream-feed":
+            s.add_argument("--start", type=int, help="first offset to deliver")
+            s.add_argument("--event", help="event name of every frame")
+
+    m = sub.add_parser("merge", help="upsert issue-topic messages into the keyed table")
+    m.add_argument("--table", required=True)
+    m.add_argument("--messages", required=True, help="topic folder of issue messages")
+    m.add_argument("--rejects", required=True)
+    m.add_argument("--base", help="issue log folder to seed a new table with")
+    return parser
 
-    jobs = available()
-    if args.list or not args.query:
-        print("\n".join(sorted(jobs)))
+
+def _topic(spark, args, stream: bool):
+    if args.kafka:
+        return read_topic(spark, args.topic, "kafka", stream, {"kafka.bootstrap.servers": args.kafka})
+    return read_topic(spark, args.topic, "parquet", stream)
+
+
+def main(argv: list[str] | None = None) -> int:
+    args = _parser().parse_args(argv)
+    if args.command == "list":
+        print("\n".join(sorted(available())))
         return 0
-    if args.query not in jobs or not args.tables or not args.out:
-        parser.error("give a known query name, --tables and --out")
-    spark = build_session(args.master, app_name=f"issuelens-{args.query}")
-    job = jobs[args.query]
-    kwargs = {"repo": args.repo} if args.repo and "repo" in inspect.signature(job).parameters else {}
-    job(spark, args.tables, **kwargs).write.mode("overwrite").format(args.format).save(args.out)
+    spark = build_session(args.master, app_name=f"issuelens-{args.command}")
+    if args.command == "query":
+        found = available()
+        if args.name not in found:
+            raise SystemExit(f"unknown query {args.name}; see 'list'")
+        job = found[args.name]
+        kwargs = {"repo": args.repo} if args.repo and "repo" in inspect.signature(job).parameters else {}
+        job(spark, args.tables, **kwargs).write.mode("overwrite").format(args.format).save(args.out)
+    elif args.command == "ingest-archive":
+        batch_jobs.ingest_archive(read_archive_files(spark, args.archive), args.log, args.rejects)
+    elif args.command == "merge":
+        from issuelens.sources.issue_table import read_issue_log
+
+        base = read_issue_log(spark, args.base) if args.base else None
+        messages = read_topic(spark, args.messages)
+        print(batch_jobs.merge_messages(spark, args.table, messages, args.rejects, base=base))
+    else:
+        trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
+        source = _topic(spark, args, stream=True)
+        if args.command == "stream-load":
+            query = stream_jobs.start_load(source, args.log, args.rejects, args.checkpoint, args.preview, trigger)
+        elif args.command == "stream-flatten":
+            query = stream_jobs.start_flatten(source, args.out, args.checkpoint, trigger=trigger)
+        else:
+            query = stream_jobs.start_feed(
+                source, args.out, args.checkpoint, args.start, args.event, trigger=trigger
+            )
+        query.awaitTermination()
     return 0
 
 

@@ -1,21 +1,50 @@
-"""The command-line runner lists the queries and writes a result."""
+"""The command-line runner: listing, queries and the writing jobs."""
 
 from __future__ import annotations
 
+import gzip
+import shutil
+
 from issuelens import cli
+from issuelens.operators import ingest
+from issuelens.sources import issue_table, tables
+from tests.fixtures import golden_archive_lines
 
 
 def test_lists_every_query(capsys):
-    assert cli.main(["--list"]) == 0
+    assert cli.main(["list"]) == 0
     names = capsys.readouterr().out.split()
     assert "top_closer_per_repo" in names and "load_issue_stream" in names
 
 
-def test_writes_a_result(spark, tmp_path, tables_root):
+def test_query_writes_a_result(spark, tmp_path, tables_root):
     out = tmp_path / "top"
-    assert cli.main(["top_closer_per_repo", "--tables", str(tables_root / "sf0.001"), "--out", str(out)]) == 0
+    cli.main(["query", "top_closer_per_repo", "--tables", str(tables_root / "sf0.001"), "--out", str(out)])
     assert spark.read.parquet(str(out)).columns == ["reponame", "user", "closed_count"]
     one = tmp_path / "one"
-    cli.main(["repo_issue_events", "--tables", str(tables_root / "sf0.001"), "--out", str(one), "--repo", "lumenworks/quarry"])
+    cli.main(["query", "repo_issue_events", "--tables", str(tables_root / "sf0.001"), "--out", str(one),
+              "--repo", "lumenworks/quarry"])
     names = {r[0] for r in spark.read.parquet(str(one)).select("reponame").distinct().collect()}
     assert names <= {"lumenworks/quarry"}
+
+
+def test_ingest_archive_files(spark, tmp_path):
+    archive = tmp_path / "archive"
+    archive.mkdir()
+    with gzip.open(archive / "2024-01-01-10.json.gz", "wt", encoding="utf-8") as f:
+        for _, _, text in golden_archive_lines():
+            f.write(text + "\n")
+    log, rejects = tmp_path / "log", tmp_path / "rejects"
+    cli.main(["ingest-archive", "--archive", str(archive), "--log", str(log), "--rejects", str(rejects)])
+    assert issue_table.read_issue_log(spark, str(log)).count() == 11
+
+
+def test_stream_load_command(spark, tmp_path, tables_root):
+    topic = tmp_path / "topic"
+    topic.mkdir()
+    shutil.copy(tables_root / "odd" / "issue_messages.parquet", topic / "part-0.parquet")
+    log = tmp_path / "log"
+    cli.main(["stream-load", "--topic", str(topic), "--log", str(log), "--rejects", str(tmp_path / "rej"),
+              "--checkpoint", str(tmp_path / "ck")])
+    expected = ingest.valid_wire_rows(tables.issue_messages(spark, str(tables_root / "odd")))
+    assert issue_table.read_issue_log(spark, str(log)).count() == expected.count()
