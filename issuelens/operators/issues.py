@@ -32,18 +32,26 @@ def _count_if(cond) -> F.Column:
     return F.count(F.when(cond, F.lit(1)))
 
 
-def latest_snapshots(current: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per issue with ``columns`` of its latest snapshot."""
-    issues = current.where(F.col("repoid").isNotNull() & F.col("created_at").isNotNull())
-    latest = latest_per_key(issues, ISSUE_KEY, [*ISSUE_KEY, *columns], ("eventtime", "seq"))
-    return latest.select(*ISSUE_KEY, *columns)
-
-
-def open_issues(current: DataFrame) -> DataFrame:
+def latest_snapshots(
+    current: DataFrame, columns: Sequence[str], issue_key: Sequence[str] = ISSUE_KEY
+) -> DataFrame:
+    """One row per issue with ``columns`` of its latest snapshot. The columns
+    that identify an issue are a parameter: the flat rows carry no issue
+    number, and ``(repoid, created_at)`` merges issues created in one
+    repository in the same second."""
+    issues = current
+    for c in issue_key:
+        issues = issues.where(F.col(c).isNotNull())
+    carried = [*issue_key, *[c for c in columns if c not in issue_key]]
+    latest = latest_per_key(issues, tuple(issue_key), carried, ("eventtime", "seq"))
+    return latest.select(*carried)
+
+
+def open_issues(current: DataFrame, issue_key: Sequence[str] = ISSUE_KEY) -> DataFrame:
     """Issues whose latest snapshot is in state ``open``: what the open-issues
     question claims to answer. A closed issue that was reopened is open."""
     latest = latest_snapshots(
-        current, ["reponame", "title", "eventtime", "seq", "issuestate"]
+        current, ["reponame", "title", "eventtime", "seq", "issuestate"], issue_key
     )
     return latest.where(F.col("issuestate") == OPEN).drop("issuestate")
 

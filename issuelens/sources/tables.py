@@ -27,9 +27,22 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def check_columns(spark: SparkSession, path: str, name: str) -> None:
+    """Fail when a stored table lacks a declared column. With a declared
+    schema Spark would read a missing column as NULL, and a query would
+    quietly count nothing; the check reads only file footers."""
+    stored = set(spark.read.parquet(path).schema.fieldNames())
+    missing = [f.name for f in SCHEMAS[name].fields if f.name not in stored]
+    if missing:
+        raise ValueError(f"table {name} at {path} lacks columns {missing}")
+
+
+def read_table(spark: SparkSession, folder: str, name: str, check: bool = True) -> DataFrame:
     """Batch read of one stored table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    path = table_path(folder, name)
+    if check:
+        check_columns(spark, path, name)
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def read_table_stream(

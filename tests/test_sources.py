@@ -27,3 +27,18 @@ def test_gzip_archive_files_give_numbered_lines(spark, tmp_path):
     from_files = ingest.archive_issue_rows(read)
     from_table = ingest.archive_issue_rows(spark.createDataFrame(golden_archive_lines(), ARCHIVE_LINE_SCHEMA))
     assert sorted(map(tuple, from_files.collect())) == sorted(map(tuple, from_table.collect()))
+
+
+def test_missing_declared_column_fails(spark, tmp_path):
+    import pytest
+
+    from issuelens.sources import tables
+
+    folder = tmp_path / "t"
+    folder.mkdir()
+    # A made-up issue log written without its user column.
+    spark.createDataFrame([(1, "a/b", 5)], "repoid bigint, reponame string, seq bigint").write.parquet(
+        str(folder / "issue_log.parquet")
+    )
+    with pytest.raises(ValueError, match="user"):
+        tables.issue_log(spark, str(folder))
