@@ -1,9 +1,9 @@
 """Repository identity: ids and names linked by shared names or renames.
 
 The (id, name) pairs form a bipartite graph; its connected components are
-found by label propagation, every step a pair of aggregates and joins, with
-lineage cut after each step so the plan stays small however many steps the
-graph needs."""
+found by label propagation with pointer jumping. Every step is a few
+aggregates and joins over the linked part of the graph only, with lineage cut
+after each step so the plan stays small however many steps the graph needs."""
 
 from __future__ import annotations
 
@@ -12,34 +12,27 @@ from pyspark.sql import DataFrame, functions as F
 from issuelens.session import cut_lineage
 
 
-def repo_identity_groups(current: DataFrame, max_steps: int = 100) -> DataFrame:
-    """One row per repository id: ``group_id`` (the smallest id of its
-    component), and the number of ids and of names in that component.
+def _propagate(edges: DataFrame, max_steps: int) -> DataFrame:
+    """``(repoid, label)``: the smallest id of each id's component.
 
-    Each step gives every name the smallest label of its ids and every id the
-    smallest label of its names. Labels only decrease, so the loop stops when
-    a step changes none; each step costs one count action, never a collect.
-    The number of steps grows with the longest chain of renames; a graph that
-    needs more than ``max_steps`` raises rather than return partial groups."""
-    edges = cut_lineage(
-        current.where(F.col("repoid").isNotNull() & F.col("reponame").isNotNull())
-        .select("repoid", "reponame")
-        .distinct()
-    )
-    labels = edges.select("repoid").distinct().withColumn("label", F.col("repoid"))
-    converged = False
+    A step gives every name the smallest label of its ids and every id the
+    smallest label of its names, then lets every id jump to the label of its
+    label, so long chains of renames close in a logarithmic number of steps.
+    Labels only decrease; the loop stops when a step changes none (one count
+    action per step, never a collect)."""
+    labels = cut_lineage(edges.select("repoid").distinct().withColumn("label", F.col("repoid")))
     for _ in range(max_steps):
-        name_label = (
-            edges.join(labels, "repoid")
-            .groupBy("reponame")
-            .agg(F.min("label").alias("name_label"))
-        )
-        new_labels = (
-            edges.join(name_label, "reponame")
-            .groupBy("repoid")
-            .agg(F.min("name_label").alias("label"))
+        by_name = edges.join(labels, "repoid").groupBy("reponame").agg(F.min("label").alias("_l"))
+        by_id = edges.join(by_name, "reponame").groupBy("repoid").agg(F.min("_l").alias("label"))
+        jumped = (
+            by_id.alias("a")
+            .join(by_id.alias("b"), F.col("a.label") == F.col("b.repoid"), "left")
+            .select(
+                F.col("a.repoid").alias("repoid"),
+                F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"),
+            )
         )
-        new_labels = cut_lineage(new_labels)
+        new_labels = cut_lineage(jumped)
         changed = (
             new_labels.alias("n")
             .join(labels.alias("o"), "repoid")
@@ -49,21 +42,46 @@ def repo_identity_groups(current: DataFrame, max_steps: int = 100) -> DataFrame:
         )
         labels = new_labels
         if changed == 0:
-            converged = True
-            break
-    if not converged:
-        raise RuntimeError(f"identity groups did not converge in {max_steps} steps")
+            return labels
+    raise RuntimeError(f"identity groups did not converge in {max_steps} steps")
+
+
+def repo_identity_groups(current: DataFrame, max_steps: int = 64) -> DataFrame:
+    """One row per repository id: ``group_id`` (the smallest id of its
+    component), and the number of ids and of names in that component.
+
+    Almost every repository has one id and one name that no other id uses;
+    those form their own groups directly, and only the linked part of the
+    graph (ids with several names, names with several ids, and everything
+    connected to them) goes through propagation."""
+    pairs = cut_lineage(
+        current.where(F.col("repoid").isNotNull() & F.col("reponame").isNotNull())
+        .select("repoid", "reponame")
+        .distinct()
+    )
+    ids_per_name = pairs.groupBy("reponame").agg(F.count(F.lit(1)).alias("_ids"))
+    names_per_id = pairs.groupBy("repoid").agg(F.count(F.lit(1)).alias("_names"))
+    flagged = pairs.join(ids_per_name, "reponame").join(names_per_id, "repoid")
+    alone = flagged.where((F.col("_ids") == 1) & (F.col("_names") == 1)).select(
+        "repoid",
+        F.col("repoid").alias("group_id"),
+        F.lit(1).cast("long").alias("ids"),
+        F.lit(1).cast("long").alias("names"),
+    )
+    linked = flagged.where((F.col("_ids") > 1) | (F.col("_names") > 1)).select("repoid", "reponame")
+    labels = _propagate(linked, max_steps)
     ids = labels.groupBy("label").agg(F.count(F.lit(1)).alias("ids"))
     names = (
-        edges.join(labels, "repoid")
+        linked.join(labels, "repoid")
         .select("label", "reponame")
         .distinct()
         .groupBy("label")
         .agg(F.count(F.lit(1)).alias("names"))
     )
-    return labels.join(ids, "label").join(names, "label").select(
+    grouped = labels.join(ids, "label").join(names, "label").select(
         "repoid",
         F.col("label").alias("group_id"),
         F.col("ids").cast("long").alias("ids"),
         F.col("names").cast("long").alias("names"),
     )
+    return alone.unionByName(grouped)

@@ -55,3 +55,15 @@ def test_stored_table_matches_brute_force(spark, tables_root):
     }
     got = {r["repoid"]: (r["group_id"], r["ids"], r["names"]) for r in queries.repo_identity_groups(spark, folder).collect()}
     assert got == _brute_force(sorted(pairs))
+
+
+def test_long_chain_converges(spark):
+    # A made-up chain of 40 renames: id i shares a name with id i + 1.
+    pairs = [(i, f"n{i}") for i in range(40)] + [(i + 1, f"n{i}") for i in range(39)] + [(100, "solo")]
+    rows = [
+        (rid, name, "IssuesEvent", "opened", "u", "t", None, "open", None, "c", None, f"2024-01-01T00:{i // 60:02d}:{i % 60:02d}Z", i)
+        for i, (rid, name) in enumerate(pairs)
+    ]
+    df = spark.createDataFrame(rows, ISSUE_ROW_SCHEMA)
+    got = {r["repoid"]: (r["group_id"], r["ids"], r["names"]) for r in identity.repo_identity_groups(df, max_steps=8).collect()}
+    assert got == _brute_force(pairs)
