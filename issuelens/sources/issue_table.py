@@ -45,3 +45,25 @@ def read_issue_log(spark: SparkSession, root: str) -> DataFrame:
 def issue_rows(df: DataFrame) -> DataFrame:
     """The stored columns of an issue row, in stored order."""
     return df.select(*[F.col(c) for c in ISSUE_COLUMNS])
+
+
+def save_bucketed(rows: DataFrame, table_name: str, buckets: int, mode: str = "overwrite") -> None:
+    """Store issue rows as a catalog table bucketed and sorted by the table key
+    (repoid, eventtime).
+
+    Reading the keyed table from it needs no shuffle: each bucket already holds
+    every row of its keys, so the last-write-wins step runs where the data
+    lies. Bucketing by the whole key, not by repository alone, keeps a busy
+    repository spread over all buckets."""
+    (
+        rows.select(*ISSUE_COLUMNS)
+        .write.mode(mode)
+        .bucketBy(buckets, "repoid", "eventtime")
+        .sortBy("repoid", "eventtime")
+        .saveAsTable(table_name)
+    )
+
+
+def read_bucketed(spark: SparkSession, table_name: str) -> DataFrame:
+    """Issue rows of a bucketed catalog table, in stored column order."""
+    return issue_rows(spark.table(table_name))
