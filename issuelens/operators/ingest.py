@@ -355,6 +355,6 @@ def wire_line_rejects(messages: DataFrame) -> DataFrame:
 
 def encode_issue_rows(rows: DataFrame) -> DataFrame:
     """Stored issue rows as wire lines for republishing, one per ``seq``."""
-    unique = rows.select(*ISSUE_COLUMNS).distinct()
+    unique = latest_per_key(rows, ("seq",), ISSUE_COLUMNS, ("seq",))
     fields = [F.col("repoid").cast("string")] + [F.col(c) for c in TEXT_COLUMNS]
     return unique.select("seq", encode_wire(fields).alias("value"))

@@ -82,8 +82,10 @@ def restore_null_text(rows: DataFrame, columns: Sequence[str] | None = None) ->
 
 def events_by_seq(log: DataFrame) -> DataFrame:
     """Every stored event once: one row per ``(repoid, seq)``. Replayed rows are
-    whole-row copies, so two events in one second both stay."""
-    return log.where(F.col("repoid").isNotNull()).select(*ISSUE_COLUMNS).distinct()
+    whole-row copies, so any one of them will do, and two events in one second
+    both stay. Keyed on the two numbers rather than compared as whole rows, so
+    long bodies are never hashed or compared."""
+    return latest_per_key(log, ("repoid", "seq"), ISSUE_COLUMNS, ("seq",))
 
 
 def key_collisions(log: DataFrame) -> DataFrame:
