@@ -85,12 +85,19 @@ def is_issue_type(type_col: F.Column) -> F.Column:
 
 def _parsed_lines(lines: DataFrame) -> DataFrame:
     """Every stored line parsed, copies included. Copies of a line are whole-row
-    copies, so callers project what they need first and then drop copies with
-    ``distinct()``: the shuffle then carries the projected columns, not the
-    raw lines."""
+    copies, so callers project what they need first and then drop copies
+    (``distinct()`` on small projections, one row per (file, line_no) where
+    the line itself is kept): the shuffle carries only what is returned."""
     return parse_events(lines.select("file", "line_no", "line"), "line")
 
 
+def _one_per_line(rows: DataFrame) -> DataFrame:
+    """One row per (file, line_no) of rows that carry the raw line: copies are
+    identical, so any one will do, and keying on the two small columns avoids
+    hashing and comparing whole lines."""
+    return latest_per_key(rows, ("file", "line_no"), rows.columns, ("line_no",))
+
+
 def archive_events(lines: DataFrame) -> DataFrame:
     """One typed row per archive line that parses as a JSON object, all event
     types, with the raw line kept for republishing."""
@@ -109,7 +116,7 @@ def archive_events(lines: DataFrame) -> DataFrame:
             F.col("_e.payload.action").alias("action"),
             "line",
         )
-        .distinct()
+        .transform(_one_per_line)
     )
 
 
@@ -126,7 +133,7 @@ def archive_rejects(lines: DataFrame) -> DataFrame:
         .withColumn("reason", _reject_reason())
         .where(F.col("reason").isNotNull())
         .select("file", "line_no", "reason", "line")
-        .distinct()
+        .transform(_one_per_line)
     )
 
 
@@ -164,7 +171,7 @@ def publish_events(lines: DataFrame) -> DataFrame:
             variant_text(F.col("_e.repo.id")).alias("key"),
             F.col("line").alias("value"),
         )
-        .distinct()
+        .transform(_one_per_line)
     )
 
 
