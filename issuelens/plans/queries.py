@@ -401,8 +401,10 @@ def carry_repo_context(spark: SparkSession, folder: str) -> DataFrame:
     return answers.carry_repo_context(tables.chat_requests(spark, folder))
 
 
-def _answer_stats(spark: SparkSession, folder: str, count_closed: bool) -> DataFrame:
-    current = _current(spark, folder, sorted(set(CLOSER_COLUMNS + ISSUE_VIEW_COLUMNS)))
+_ANSWER_COLUMNS = sorted(set(CLOSER_COLUMNS + ISSUE_VIEW_COLUMNS))
+
+
+def _answer_stats(current: DataFrame, count_closed: bool) -> DataFrame:
     closed = closers.closed_issue_events(current)
     top = closers.top_closer(closers.user_close_counts(closed))
     if count_closed:
@@ -410,8 +412,11 @@ def _answer_stats(spark: SparkSession, folder: str, count_closed: bool) -> DataF
     return answers.answer_statistics(issues.count_open_issues(current), "open_issues", top)
 
 
-def _answers(spark: SparkSession, folder: str, count_closed: bool = False) -> DataFrame:
-    stats = _answer_stats(spark, folder, count_closed)
+def _answers(
+    spark: SparkSession, folder: str, count_closed: bool = False, current: DataFrame | None = None
+) -> DataFrame:
+    current = current if current is not None else _current(spark, folder, _ANSWER_COLUMNS)
+    stats = _answer_stats(current, count_closed)
     return answers.answers_with_results(tables.chat_requests(spark, folder), stats)
 
 
@@ -430,8 +435,10 @@ def answer_chat_requests_closed_events(spark: SparkSession, folder: str) -> Data
 
 def answer_result_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The rows accompanying each computed answer."""
-    current = _current(spark, folder, sorted(set(CLOSER_COLUMNS + ISSUE_VIEW_COLUMNS)))
-    return answers.answer_result_rows(_answers(spark, folder), issues.open_issues(current))
+    current = _current(spark, folder, _ANSWER_COLUMNS)
+    return answers.answer_result_rows(
+        _answers(spark, folder, current=current), issues.open_issues(current)
+    )
 
 
 def unmatched_request_repos(spark: SparkSession, folder: str) -> DataFrame:
