@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from issuelens.operators import closers, issues, table
+from issuelens.operators import table
 from issuelens.session import new_run_folder
 from issuelens.sources import issue_table, tables
-from issuelens.streaming import jobs
+from issuelens.streaming import jobs, summaries
 
 
 def _load_log(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
@@ -45,18 +45,24 @@ def stream_current_issue_table(spark: SparkSession, folder: str) -> DataFrame:
     return table.current_issues(issue_table.read_issue_log(spark, log))
 
 
+def _summaries(spark: SparkSession, folder: str, name: str) -> str:
+    """Run the summary job over the issue topic; return its folder."""
+    run = new_run_folder(spark, name)
+    messages = tables.read_table_stream(spark, folder, "issue_messages")
+    summaries.start_summaries(messages, f"{run}/state", f"{run}/checkpoint").awaitTermination()
+    return f"{run}/state"
+
+
 def streaming_open_issue_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Open issues per repository over the streamed issue table."""
-    log, _ = _load_log(spark, folder, "streaming_open_issue_counts")
-    current = table.current_issues(issue_table.read_issue_log(spark, log))
-    return issues.count_open_issues(current)
+    """Open issues per repository, refreshed after every micro-batch of the
+    issue topic for the repository buckets the batch touched."""
+    return summaries.read_open_counts(spark, _summaries(spark, folder, "streaming_open_issue_counts"))
 
 
 def streaming_top_closer(spark: SparkSession, folder: str) -> DataFrame:
-    """Top closer per repository over the streamed issue table."""
-    log, _ = _load_log(spark, folder, "streaming_top_closer")
-    current = table.current_issues(issue_table.read_issue_log(spark, log))
-    return closers.top_closer(closers.user_close_counts(closers.closed_issue_events(current)))
+    """Top closer per repository, refreshed after every micro-batch of the
+    issue topic for the repository buckets the batch touched."""
+    return summaries.read_top_closers(spark, _summaries(spark, folder, "streaming_top_closer"))
 
 
 def live_issue_feed(spark: SparkSession, folder: str) -> DataFrame:

@@ -145,3 +145,48 @@ def test_preview_prints_and_finishes(spark, odd):
     query = jobs.preview_stream(stream)
     query.awaitTermination()
     assert query.exception() is None
+
+
+def test_incremental_summaries_equal_batch(spark, tmp_path, odd):
+    from issuelens.operators import closers, issues
+    from issuelens.streaming import summaries
+
+    topic = tmp_path / "in" / "issue_messages.parquet"
+    files = _split(odd / "issue_messages.parquet", topic, 4, "offset")
+    root, ck = str(tmp_path / "state"), str(tmp_path / "ck")
+    for chunk in (files[:2], files[2:]):
+        _arrive(chunk, topic)
+        stream = tables.read_table_stream(spark, str(tmp_path / "in"), "issue_messages", 1)
+        summaries.start_summaries(stream, root, ck, buckets=8).awaitTermination()
+
+    current = table.current_issues(ingest.valid_wire_rows(tables.issue_messages(spark, str(odd))))
+    want_open = _rows(issues.count_open_issues(current))
+    want_top = _rows(closers.top_closer(closers.user_close_counts(closers.closed_issue_events(current))))
+    assert _rows(summaries.read_open_counts(spark, root)) == want_open
+    assert _rows(summaries.read_top_closers(spark, root)) == want_top
+    assert _rows(summaries.read_current(spark, root)) == _rows(current)
+
+    # Replaying every offset under a new checkpoint changes no answer.
+    stream = tables.read_table_stream(spark, str(tmp_path / "in"), "issue_messages", 2)
+    summaries.start_summaries(stream, root, str(tmp_path / "ck2"), buckets=8).awaitTermination()
+    assert _rows(summaries.read_open_counts(spark, root)) == want_open
+    assert _rows(summaries.read_top_closers(spark, root)) == want_top
+
+
+def test_summary_batch_reads_only_touched_buckets(spark, tmp_path, odd):
+    import contextlib
+    import io
+
+    from pyspark.sql import functions as F
+
+    from issuelens.streaming import summaries
+
+    root = str(tmp_path / "state")
+    messages = tables.issue_messages(spark, str(odd))
+    summaries.summary_batch(messages, 0, root, buckets=8)
+    touched = spark.createDataFrame([(3,)], "bucket int").where(F.col("bucket") >= 0)
+    pruned = summaries.read_log(spark, root).join(touched, "bucket", "left_semi")
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        pruned.explain()
+    assert "dynamicpruning" in out.getvalue()
