@@ -45,11 +45,15 @@ def stream_current_issue_table(spark: SparkSession, folder: str) -> DataFrame:
     return table.current_issues(issue_table.read_issue_log(spark, log))
 
 
-def _summaries(spark: SparkSession, folder: str, name: str) -> str:
-    """Run the summary job over the issue topic; return its folder."""
+def _summaries(spark: SparkSession, folder: str, name: str, buckets: int = 16) -> str:
+    """Run the summary job over the issue topic; return its folder. The
+    bucket count sets how finely a batch's re-read is cut; it changes no
+    answer."""
     run = new_run_folder(spark, name)
     messages = tables.read_table_stream(spark, folder, "issue_messages")
-    summaries.start_summaries(messages, f"{run}/state", f"{run}/checkpoint").awaitTermination()
+    summaries.start_summaries(
+        messages, f"{run}/state", f"{run}/checkpoint", buckets=buckets
+    ).awaitTermination()
     return f"{run}/state"
 
 

@@ -15,6 +15,7 @@ may sit under several repository ids but every issue sits in one bucket."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -54,9 +55,12 @@ def bucket_of(repoid: F.Column, buckets: int) -> F.Column:
 
 def _write_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Replace exactly the partitions present in ``rows`` (a retried batch
-    replaces its own partitions again)."""
+    replaces its own partitions again). Rows are first gathered by partition,
+    so each touched partition gets one file per batch instead of one per
+    task."""
     (
-        rows.write.mode("overwrite")
+        rows.repartition(*partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
@@ -103,6 +107,7 @@ def summary_batch(
     same batch again leaves the same state."""
     spark = messages.sparkSession
     decoded = decode_wire(decode_messages(messages), "value").persist()
+    current = None
     try:
         batch_name = f"{writer}-{batch_id:012d}"
         valid = decoded.where(F.col("reason").isNull()).select(
@@ -123,7 +128,9 @@ def summary_batch(
         # lets the optimizer turn it into a run-time partition filter.
         touched = valid.select(BUCKET).where(F.col(BUCKET) >= 0).distinct()
         stored = read_log(spark, root).join(touched, BUCKET, "left_semi")
-        current = table.current_issues(stored, [*stored.columns])
+        # The keyed rows of the touched buckets feed both summaries; keep them
+        # (spilling to disk if large) instead of computing them twice.
+        current = table.current_issues(stored, [*stored.columns]).persist(StorageLevel.MEMORY_AND_DISK)
         open_rows, closer_rows = _contributions(current)
         # Every touched bucket gets a row, so a bucket whose names all went
         # away is still replaced.
@@ -139,6 +146,8 @@ def summary_batch(
         )
         _write_partitions(closer_rows.unionByName(closer_marker), f"{root}/closers", BUCKET)
     finally:
+        if current is not None:
+            current.unpersist()
         decoded.unpersist()
 
 
