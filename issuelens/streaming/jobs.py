@@ -88,6 +88,7 @@ def load_batch(
     rejects: str,
     writer: str = "load",
     preview: bool = False,
+    fmt: str = "parquet",
 ) -> None:
     """Store one micro-batch of issue-topic messages: valid lines to the issue
     log with ``seq`` = offset, the others to the rejects with their reason.
@@ -99,7 +100,7 @@ def load_batch(
         )
         if preview:
             valid.show(20, truncate=False)
-        issue_table.write_batch(valid, table, writer, batch_id)
+        issue_table.write_batch(valid, table, writer, batch_id, fmt)
         bad = decoded.where(F.col("reason").isNotNull()).select("offset", "value", "reason")
         issue_table.write_batch(bad, rejects, writer, batch_id)
     finally:
@@ -114,12 +115,14 @@ def start_load(
     preview: bool = False,
     trigger: dict | None = None,
     query_name: str | None = None,
+    fmt: str = "parquet",
 ) -> StreamingQuery:
     """Run the load job: every micro-batch of the issue topic is appended to
-    the issue log, rejects kept apart, optionally previewed on the console."""
+    the issue log (in file format ``fmt``), rejects kept apart, optionally
+    previewed on the console."""
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        load_batch(batch, batch_id, table, rejects, preview=preview)
+        load_batch(batch, batch_id, table, rejects, preview=preview, fmt=fmt)
 
     writer = messages.writeStream.foreachBatch(each_batch)
     return _start(writer, checkpoint, trigger, query_name).start()

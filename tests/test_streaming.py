@@ -190,3 +190,13 @@ def test_summary_batch_reads_only_touched_buckets(spark, tmp_path, odd):
     with contextlib.redirect_stdout(out):
         pruned.explain()
     assert "dynamicpruning" in out.getvalue()
+
+
+def test_load_in_another_file_format(spark, tmp_path, odd):
+    from issuelens.schemas import ISSUE_ROW_SCHEMA
+
+    stream = tables.read_table_stream(spark, str(odd), "issue_messages")
+    log = str(tmp_path / "log")
+    jobs.start_load(stream, log, str(tmp_path / "rejects"), str(tmp_path / "ck"), fmt="orc").awaitTermination()
+    stored = issue_table.read_log(spark, log, ISSUE_ROW_SCHEMA, fmt="orc")
+    assert _rows(stored) == _rows(ingest.valid_wire_rows(tables.issue_messages(spark, str(odd))))
