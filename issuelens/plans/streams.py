@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from issuelens.operators import table
 from issuelens.session import new_run_folder
 from issuelens.sources import issue_table, tables
-from issuelens.streaming import jobs, summaries
+from issuelens.streaming import jobs, keyed_state, summaries
 
 
 def _load_log(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
@@ -57,15 +57,34 @@ def _summaries(spark: SparkSession, folder: str, name: str, buckets: int = 16) -
     return f"{run}/state"
 
 
-def streaming_open_issue_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Open issues per repository, refreshed after every micro-batch of the
-    issue topic for the repository buckets the batch touched."""
+def _keyed_state(spark: SparkSession, folder: str, name: str) -> str:
+    """Run the key-level pipeline over the issue topic; return its folder."""
+    run = new_run_folder(spark, name)
+    messages = tables.read_table_stream(spark, folder, "issue_messages")
+    keyed_state.run_pipeline(spark, messages, f"{run}/state", f"{run}/checkpoint")
+    return f"{run}/state"
+
+
+def streaming_open_issue_counts(
+    spark: SparkSession, folder: str, method: str = "buckets"
+) -> DataFrame:
+    """Open issues per repository kept current while the issue topic streams
+    in. ``method="buckets"`` refreshes the repository buckets each micro-batch
+    touched; ``method="keys"`` keeps per-key and per-issue streaming state,
+    whose work follows the input alone (the choice for very busy
+    repositories)."""
+    if method == "keys":
+        return keyed_state.read_open_counts(
+            spark, _keyed_state(spark, folder, "streaming_open_issue_counts")
+        )
     return summaries.read_open_counts(spark, _summaries(spark, folder, "streaming_open_issue_counts"))
 
 
-def streaming_top_closer(spark: SparkSession, folder: str) -> DataFrame:
-    """Top closer per repository, refreshed after every micro-batch of the
-    issue topic for the repository buckets the batch touched."""
+def streaming_top_closer(spark: SparkSession, folder: str, method: str = "buckets") -> DataFrame:
+    """Top closer per repository kept current while the issue topic streams
+    in; ``method`` as for the open-issue counts."""
+    if method == "keys":
+        return keyed_state.read_top_closers(spark, _keyed_state(spark, folder, "streaming_top_closer"))
     return summaries.read_top_closers(spark, _summaries(spark, folder, "streaming_top_closer"))
 
 

@@ -200,3 +200,41 @@ def test_load_in_another_file_format(spark, tmp_path, odd):
     jobs.start_load(stream, log, str(tmp_path / "rejects"), str(tmp_path / "ck"), fmt="orc").awaitTermination()
     stored = issue_table.read_log(spark, log, ISSUE_ROW_SCHEMA, fmt="orc")
     assert _rows(stored) == _rows(ingest.valid_wire_rows(tables.issue_messages(spark, str(odd))))
+
+
+def test_key_level_state_equals_batch_across_restarts_and_redelivery(spark, tmp_path, odd):
+    import shutil
+
+    from issuelens.operators import closers, issues
+    from issuelens.streaming import keyed_state
+
+    topic = tmp_path / "in" / "issue_messages.parquet"
+    files = _split(odd / "issue_messages.parquet", topic, 4, "offset")
+    root, ck = str(tmp_path / "state"), str(tmp_path / "ck")
+    for chunk in (files[:2], files[2:]):
+        _arrive(chunk, topic)
+        stream = tables.read_table_stream(spark, str(tmp_path / "in"), "issue_messages", 1)
+        keyed_state.run_pipeline(spark, stream, root, ck)
+
+    current = table.current_issues(ingest.valid_wire_rows(tables.issue_messages(spark, str(odd))))
+    want_open = _rows(issues.count_open_issues(current))
+    want_top = _rows(closers.top_closer(closers.user_close_counts(closers.closed_issue_events(current))))
+    assert _rows(keyed_state.read_open_counts(spark, root)) == want_open
+    assert _rows(keyed_state.read_top_closers(spark, root)) == want_top
+
+    # Messages delivered again (same offsets) change nothing.
+    first = sorted(topic.iterdir())[0]
+    shutil.copy(first, topic / "part-redelivered.parquet")
+    stream = tables.read_table_stream(spark, str(tmp_path / "in"), "issue_messages", 1)
+    keyed_state.run_pipeline(spark, stream, root, ck)
+    assert _rows(keyed_state.read_open_counts(spark, root)) == want_open
+    assert _rows(keyed_state.read_top_closers(spark, root)) == want_top
+
+
+def test_named_streaming_summaries_agree_for_both_methods(spark, odd):
+    from issuelens.plans import streams
+
+    folder = str(odd)
+    for name in ("streaming_open_issue_counts", "streaming_top_closer"):
+        job = getattr(streams, name)
+        assert _rows(job(spark, folder, method="keys")) == _rows(job(spark, folder))
