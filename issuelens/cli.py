@@ -7,6 +7,7 @@
     python -m issuelens.cli stream-flatten --topic /data/event_topic --out /data/issue_topic --checkpoint /ck/flatten
     python -m issuelens.cli stream-feed --topic /data/issue_topic --out /data/feed --checkpoint /ck/feed-1
     python -m issuelens.cli merge --table /data/issues_current --messages /data/issue_topic --rejects /data/rejects
+    python -m issuelens.cli stream-summaries --topic /data/issue_topic --out /data/summaries --checkpoint /ck/sum --method keys
 
 Streaming commands process what is available and stop, unless ``--every``
 gives a trigger interval (for example ``"30 seconds"``) to keep running.
@@ -24,6 +25,7 @@ from issuelens.session import build_session
 from issuelens.sources.archive import read_archive_files
 from issuelens.sources.topics import read_topic
 from issuelens.streaming import jobs as stream_jobs
+from issuelens.streaming import keyed_state, summaries
 
 
 def available() -> dict:
@@ -58,6 +60,7 @@ def _parser() -> argparse.ArgumentParser:
         ("stream-load", "issue topic to the issue log"),
         ("stream-flatten", "raw event topic to the issue topic"),
         ("stream-feed", "issue topic to a feed of event-stream frames"),
+        ("stream-summaries", "open issues and top closers kept current from the issue topic"),
     ):
         s = sub.add_parser(name, help=text)
         s.add_argument("--topic", required=True, help="topic folder, or topic name with --kafka")
@@ -73,6 +76,9 @@ def _parser() -> argparse.ArgumentParser:
         if name == "stream-feed":
             s.add_argument("--start", type=int, help="first offset to deliver")
             s.add_argument("--event", help="event name of every frame")
+        if name == "stream-summaries":
+            s.add_argument("--method", choices=["buckets", "keys"], default="buckets")
+            s.add_argument("--buckets", type=int, default=64)
 
     m = sub.add_parser("merge", help="upsert issue-topic messages into the keyed table")
     m.add_argument("--table", required=True)
@@ -116,6 +122,12 @@ def main(argv: list[str] | None = None) -> int:
             query = stream_jobs.start_load(source, args.log, args.rejects, args.checkpoint, args.preview, trigger)
         elif args.command == "stream-flatten":
             query = stream_jobs.start_flatten(source, args.out, args.checkpoint, trigger=trigger)
+        elif args.command == "stream-summaries":
+            if args.method == "keys":
+                for started in keyed_state.run_pipeline(spark, source, args.out, args.checkpoint, trigger):
+                    started.awaitTermination()
+                return 0
+            query = summaries.start_summaries(source, args.out, args.checkpoint, args.buckets, trigger)
         else:
             query = stream_jobs.start_feed(
                 source, args.out, args.checkpoint, args.start, args.event, trigger=trigger

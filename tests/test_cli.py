@@ -48,3 +48,19 @@ def test_stream_load_command(spark, tmp_path, tables_root):
               "--checkpoint", str(tmp_path / "ck")])
     expected = ingest.valid_wire_rows(tables.issue_messages(spark, str(tables_root / "odd")))
     assert issue_table.read_issue_log(spark, str(log)).count() == expected.count()
+
+
+def test_stream_summaries_command(spark, tmp_path, tables_root):
+    from issuelens.operators import issues, table
+    from issuelens.streaming import keyed_state, summaries
+
+    topic = tmp_path / "topic"
+    topic.mkdir()
+    shutil.copy(tables_root / "odd" / "issue_messages.parquet", topic / "part-0.parquet")
+    current = table.current_issues(ingest.valid_wire_rows(tables.issue_messages(spark, str(tables_root / "odd"))))
+    want = sorted(map(tuple, issues.count_open_issues(current).collect()))
+    for method, reader in (("buckets", summaries.read_open_counts), ("keys", keyed_state.read_open_counts)):
+        out = tmp_path / method
+        cli.main(["stream-summaries", "--topic", str(topic), "--out", str(out), "--checkpoint",
+                  str(tmp_path / f"ck-{method}"), "--method", method, "--buckets", "8"])
+        assert sorted(map(tuple, reader(spark, str(out)).collect())) == want
