@@ -14,7 +14,9 @@ def read_archive_files(spark: SparkSession, path: str) -> DataFrame:
 
     Gzip files cannot be split, so each file is read whole by one task and its
     lines arrive in file order; parallelism comes from the number of files.
-    ``line_no`` counts lines within their file, starting at 1."""
+    ``line_no`` counts lines within their file, starting at 1. The numbering
+    relies on that: uncompressed files can be split across tasks, so archives
+    are read as they are published, gzip-compressed."""
     raw = (
         spark.read.text(path)
         .select(
