@@ -90,10 +90,11 @@ def _issue_step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
             live[(t, int(s))] = (_clean(n), _clean(st))
         cur_open = bool(cur_open)
     changes = pd.concat(list(batches), ignore_index=True)
-    for _, row in changes[changes["sign"] > 0].iterrows():
-        live[(row["eventtime"], int(row["seq"]))] = (_clean(row["reponame"]), _clean(row["issuestate"]))
-    for _, row in changes[changes["sign"] < 0].iterrows():
-        live.pop((row["eventtime"], int(row["seq"])), None)
+    cols = ["eventtime", "seq", "reponame", "issuestate"]
+    for t, s, n, st in changes.loc[changes["sign"] > 0, cols].itertuples(index=False):
+        live[(t, int(s))] = (_clean(n), _clean(st))
+    for t, s, _, _ in changes.loc[changes["sign"] < 0, cols].itertuples(index=False):
+        live.pop((t, int(s)), None)
     if live:
         latest = max(live)
         new_name, new_state = live[latest]
