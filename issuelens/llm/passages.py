@@ -129,8 +129,8 @@ def blocks(bodies: DataFrame, w: Windows) -> DataFrame:
 
 def removed_windows(docs: DataFrame, w: Windows, resolve: Resolver, keep_first: bool) -> DataFrame:
     """(doc_id, body, windows): each document with the runs of its windows
-    that are repeated; ``windows`` is null or a list of (drop, start, size)
-    where runs with ``drop`` false are taken out of the others again.
+    that are repeated, to be read by ``covered``. ``windows`` is null or a list
+    of start * 2**16 + size, negated for runs to take out of the others again.
 
     With ``keep_first`` the first place of each window (least doc_id, then
     start) does not count as repeated; ``resolve`` must decide alike."""
@@ -165,10 +165,11 @@ def removed_windows(docs: DataFrame, w: Windows, resolve: Resolver, keep_first:
     if keep_first:
         kept = kept.unionByName(distinct.filter("not mixed").select("doc_id", "start", "size"))
 
-    marks = repeated.select("doc_id", F.lit(True).alias("drop"), "start", "size").unionByName(
-        kept.select("doc_id", F.lit(False).alias("drop"), "start", "size")
+    run = F.col("start").cast("long") * 65536 + F.col("size")
+    marks = repeated.select("doc_id", run.alias("run")).unionByName(
+        kept.select("doc_id", (-run).alias("run"))
     )
-    marks = marks.groupBy("doc_id").agg(F.collect_list(F.struct("drop", "start", "size")).alias("windows"))
+    marks = marks.groupBy("doc_id").agg(F.collect_list("run").alias("windows"))
     return bodies.join(marks, "doc_id", "left").select("doc_id", "body", "windows")
 
 
@@ -212,17 +213,21 @@ def _resolve(rows: Iterator[tuple], resolve: Resolver, batch_bytes: int = 1_500_
         yield out(held)
 
 
-def covered(n: int, windows: list | None, w: Windows) -> np.ndarray:
+def _spread(n: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Which of ``n`` positions lie in at least one range."""
+    depth = np.bincount(starts, minlength=n + 1) - np.bincount(ends, minlength=n + 1)
+    return np.cumsum(depth[:n]) > 0
+
+
+def covered(n: int, windows: list[int], w: Windows) -> np.ndarray:
     """Which of a document's ``n`` units lie in a window to be removed."""
-    hit = np.zeros(max(n - w.length + 1, 0), dtype=bool)
-    for drop in (True, False):
-        for x in windows or ():
-            if x["drop"] is drop:
-                hit[x["start"] : x["start"] + x["size"]] = drop
-    edge = np.zeros(n + 1, dtype=np.int32)
-    edge[: len(hit)] += hit
-    edge[w.length : w.length + len(hit)] -= hit
-    return np.cumsum(edge[:n]) > 0
+    packed = np.array(windows)
+    starts, sizes = np.divmod(np.abs(packed), 65536)
+    drop, count = packed > 0, max(n - w.length + 1, 0)
+    hit = _spread(count, starts[drop], (starts + sizes)[drop])
+    hit &= ~_spread(count, starts[~drop], (starts + sizes)[~drop])
+    at = np.flatnonzero(hit)
+    return _spread(n, at, at + w.length)
 
 
 def runs(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -114,7 +114,7 @@ def first_windows(group: list[Block], w: Windows) -> Iterator[tuple[int | None,
         yield from window_runs(keep, b, int(begin))
 
 
-def remove_repeated_strings(docs: DataFrame, min_bytes: int = 100, gram: int = 36) -> DataFrame:
+def remove_repeated_strings(docs: DataFrame, min_bytes: int = 100, gram: int = 44) -> DataFrame:
     """Per document: doc_id, n_bytes, n_removed, the removed ``spans`` as byte
     positions [start, end), the bytes left and their SHA-256."""
     w = Windows("bytes", min_bytes, gram)
