@@ -2,16 +2,38 @@
 
 Each takes a session and the folder, and returns one row per document or page
 with the decision and digests that let two runs be compared cheaply. The
-operators underneath return the texts, spans and figures themselves."""
+operators underneath return the texts, spans and figures themselves.
+
+Vocabulary files are read from the folder in ``TOKENIZER_DIR``, which every
+Python process of the cluster must have."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from issuelens.llm.byte_bpe import encode_texts
+from issuelens.llm.fertility import judge_fertility
+from issuelens.llm.sharding import even_tree, place_documents
 from issuelens.llm.substring_dedup import remove_repeated_passages
 from issuelens.llm.suffix_dedup import remove_repeated_strings
 from issuelens.llm.tables import read_table
+from issuelens.llm.toxicity import learn_grammar, score_toxicity
+from issuelens.llm.url_filter import Rule, judge_urls
+
+URL_RULES = [
+    Rule("org/", "allow"),
+    Rule("example.org/es/", "block"),
+    Rule("example.org/en/1", "block"),
+    Rule("com/fr/", "allow"),
+    Rule("com/de/", "block"),
+]
+
+
+def vocabulary(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,6 +43,60 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_removed", F.col("sha256").alias("kept_sha256"))
 
 
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document. A third of the documents, by the checksum
+    of their id, is held out from learning to measure accuracy on."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    grammar = learn_grammar(docs, labels.filter(~held_out))
+    return score_toxicity(docs, grammar).select(
+        "doc_id",
+        F.coalesce(held_out, F.lit(False)).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"),
+    )
+
+
+def filtered_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to keep each crawled page, by its address and its host's links."""
+    found = judge_urls(read_table(spark, folder, "pages"), URL_RULES)
+    return found.select("page_id", "host", "path", "rule", "verdict")
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document reads like clean text of its language."""
+    found = judge_fertility(read_table(spark, folder, "documents"), vocabulary("piece_bpe_32k.model"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+    )
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """A shard and a slot in it for every document, such that adding a shard
+    moves documents only into the new one."""
+    return place_documents(read_table(spark, folder, "documents"), even_tree(8)).select(
+        "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard"
+    )
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as tokens and back, with digests of both."""
+    found = encode_texts(read_table(spark, folder, "documents"), vocabulary("byte_bpe_50k.tiktoken"))
+    return found.select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without the strings of 100 bytes or more that stood earlier
     in the collection, so that one copy of each is left."""
