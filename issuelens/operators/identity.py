@@ -1,52 +1,31 @@
 """Repository identity: ids and names linked by shared names or renames.
 
 The (id, name) pairs form a bipartite graph; its connected components are
-found by label propagation with pointer jumping. Every step is a few
-aggregates and joins over the linked part of the graph only, with lineage cut
-after each step so the plan stays small however many steps the graph needs."""
+found over the linked part of the graph only (see ``components``)."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from issuelens.operators.components import connected_components
 from issuelens.session import cut_lineage
 
 
-def _propagate(edges: DataFrame, max_steps: int) -> DataFrame:
-    """``(repoid, label)``: the smallest id of each id's component.
-
-    A step gives every name the smallest label of its ids and every id the
-    smallest label of its names, then lets every id jump to the label of its
-    label, so long chains of renames close in a logarithmic number of steps.
-    Labels only decrease; the loop stops when a step changes none (one count
-    action per step, never a collect)."""
-    labels = edges.select("repoid").distinct().withColumn("label", F.col("repoid"))
-    for _ in range(max_steps):
-        by_name = edges.join(labels, "repoid").groupBy("reponame").agg(F.min("label").alias("_l"))
-        by_id = edges.join(by_name, "reponame").groupBy("repoid").agg(F.min("_l").alias("label"))
-        jumped = (
-            by_id.alias("a")
-            .join(by_id.alias("b"), F.col("a.label") == F.col("b.repoid"), "left")
-            .select(
-                F.col("a.repoid").alias("repoid"),
-                F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"),
-            )
-        )
-        new_labels = cut_lineage(jumped)
-        changed = (
-            new_labels.alias("n")
-            .join(labels.alias("o"), "repoid")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = new_labels
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"identity groups did not converge in {max_steps} steps")
+def _labels(linked: DataFrame) -> DataFrame:
+    """``(repoid, label)``: the smallest id of each id's component. Ids are
+    linked when they share a name, so each is joined to the smallest id of
+    every name it was stored under."""
+    first = linked.groupBy("reponame").agg(F.min("repoid").alias("first"))
+    found = connected_components(linked.join(first, "reponame"), "repoid", "first")
+    return (
+        linked.select("repoid")
+        .distinct()
+        .join(found.withColumnRenamed("node", "repoid"), "repoid", "left")
+        .select("repoid", F.coalesce("component", "repoid").alias("label"))
+    )
 
 
-def repo_identity_groups(current: DataFrame, max_steps: int = 64) -> DataFrame:
+def repo_identity_groups(current: DataFrame) -> DataFrame:
     """One row per repository id: ``group_id`` (the smallest id of its
     component), and the number of ids and of names in that component.
 
@@ -69,7 +48,7 @@ def repo_identity_groups(current: DataFrame, max_steps: int = 64) -> DataFrame:
         F.lit(1).cast("long").alias("names"),
     )
     linked = flagged.where((F.col("_ids") > 1) | (F.col("_names") > 1)).select("repoid", "reponame")
-    labels = _propagate(linked, max_steps)
+    labels = _labels(linked)
     ids = labels.groupBy("label").agg(F.count(F.lit(1)).alias("ids"))
     names = (
         linked.join(labels, "repoid")
