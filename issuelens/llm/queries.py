@@ -15,7 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from issuelens.llm.byte_bpe import encode_texts
+from issuelens.llm.decontaminate import find_benchmark_items
 from issuelens.llm.fertility import judge_fertility
+from issuelens.llm.jaccard_join import join_similar
+from issuelens.llm.line_dedup import repeated_lines
 from issuelens.llm.sharding import even_tree, place_documents
 from issuelens.llm.substring_dedup import remove_repeated_passages
 from issuelens.llm.suffix_dedup import remove_repeated_strings
@@ -43,6 +46,11 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_removed", F.col("sha256").alias("kept_sha256"))
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near-duplicate documents, of which a corpus needs one."""
+    return join_similar(read_table(spark, folder, "documents"), words=4, percent=85)
+
+
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document. A third of the documents, by the checksum
     of their id, is held out from learning to measure accuracy on."""
@@ -57,12 +65,23 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold benchmark items, which would spoil an evaluation."""
+    return find_benchmark_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
 def filtered_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Whether to keep each crawled page, by its address and its host's links."""
     found = judge_urls(read_table(spark, folder, "pages"), URL_RULES)
     return found.select("page_id", "host", "path", "rule", "verdict")
 
 
+def fuzzy_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines to remove from each document because another line, there or
+    elsewhere, says nearly the same."""
+    return repeated_lines(read_table(spark, folder, "documents"))
+
+
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document reads like clean text of its language."""
     found = judge_fertility(read_table(spark, folder, "documents"), vocabulary("piece_bpe_32k.model"))

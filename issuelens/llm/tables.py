@@ -27,6 +27,12 @@ def texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
     )
 
 
+def matching(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows of ``docs`` whose doc_id is in ``ids``, or with "left_anti"
+    the others. All columns of ``docs`` stay, whatever their names."""
+    return docs.alias("d").join(ids.alias("i"), F.col("d.doc_id") == F.col("i.doc_id"), how)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to a new folder of the shared work storage and read from
     there, so later steps do not compute it again when an executor is lost."""
