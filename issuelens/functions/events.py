@@ -3,31 +3,36 @@ declared-schema parse per line."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, functions as F
+import uuid
+
+from pyspark.sql import Column, functions as F, types as T
 
 from issuelens.schemas import EVENT_SCHEMA
 
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+_PARSE_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
 
 # A plain decimal integer, as ids are written.
-DIGITS = r"^[0-9]+$"
-
-
-def parse_event(text: Column) -> Column:
-    """Struct of the declared event paths. Paths that are missing or null, and
-    every path of text that does not parse, are NULL."""
-    return F.from_json(text, EVENT_SCHEMA, _PARSE_OPTIONS)
-
-
-def is_json_object(parsed: Column, text: Column) -> Column:
-    """True when the text parses as a JSON object.
-
-    The declared-schema parse marks a record as corrupt both for broken JSON and
-    for a field of an unexpected shape, so only those rare rows pay for a
-    second, schema-free check."""
-    return parsed.isNotNull() & (
-        parsed["_corrupt_record"].isNull() | F.json_object_keys(text).isNotNull()
-    )
+DIGITS = r"\A[0-9]+\z"
+
+
+def parse_event(text: Column, event: T.StructType = EVENT_SCHEMA) -> Column:
+    """Struct of the declared paths of an ``event``, or NULL when the text is not one
+    JSON object. Paths that are missing or null are NULL.
+
+    A JSON parser stops at the end of the first value and so accepts anything
+    behind it. The text is therefore parsed as the only element of a list with
+    a marker after the list, which comes back only if the whole text was read.
+    The marker is new for each query, so no input can contain it."""
+    marker = uuid.uuid4().hex
+    wrapped = F.concat(F.lit('{"event":['), text, F.lit(f'],"end":"{marker}"}}'))
+    schema = T.StructType().add("event", T.ArrayType(event)).add("end", "string")
+    parsed = F.from_json(wrapped, schema, _PARSE_OPTIONS)
+    whole = (parsed["end"] == marker) & (F.size(parsed["event"]) == 1) & text.rlike(r"\A[ \t\r\n]*\{")
+    return F.when(whole, F.get(parsed["event"], 0))
 
 
 def variant_kind(v: Column) -> Column:

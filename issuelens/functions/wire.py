@@ -3,6 +3,8 @@ strings and nulls, written without its outer brackets."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from issuelens.functions.events import digits_to_long
@@ -43,11 +45,14 @@ def decode_wire(df: DataFrame, value: str = "value") -> DataFrame:
     fields, the typed ``repoid`` and ``reason`` (NULL when the line can be
     stored).
 
-    The line is wrapped in brackets and parsed once as JSON; it is well formed
-    when that gives an array of exactly twelve strings or nulls."""
+    The line is wrapped in brackets and parsed once as JSON, with a marker of
+    this query as the last element; it is well formed when that gives an array
+    of exactly twelve strings or nulls and the marker. Without it, text behind
+    a closing bracket in the line would go unnoticed."""
+    marker = uuid.uuid4().hex
     # Each step is a generator output, so a filter on the verdict or a field is
     # not pushed below it and does not re-run the parse or the array walk.
-    wrapped = F.concat(F.lit("["), F.col(value), F.lit("]"))
+    wrapped = F.concat(F.lit("["), F.col(value), F.lit(f',"{marker}"]'))
     parsed = df.select("*", F.inline(F.array(F.struct(F.try_parse_json(wrapped).alias("_wire_json")))))
     typed = parsed.select(
         "*",
@@ -63,8 +68,9 @@ def decode_wire(df: DataFrame, value: str = "value") -> DataFrame:
     checked = typed.withColumn(
         "_wire_ok",
         F.coalesce(
-            F.col("_wire_kind").isin("ARRAY<STRING>", "ARRAY<VOID>")
-            & (F.array_size("_wire_arr") == WIRE_LENGTH),
+            (F.col("_wire_kind") == "ARRAY<STRING>")
+            & (F.array_size("_wire_arr") == WIRE_LENGTH + 1)
+            & (F.get("_wire_arr", WIRE_LENGTH) == marker),
             F.lit(False),
         ),
     )

@@ -7,11 +7,10 @@ de-duplication steps that the table semantics require."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F, types as T
 
 from issuelens.functions.events import (
     digits_to_long,
-    is_json_object,
     json_integer_id,
     json_string,
     parse_event,
@@ -20,7 +19,7 @@ from issuelens.functions.events import (
 from issuelens.functions.times import file_hour_start, parse_utc
 from issuelens.functions.wire import DECODED_FIELDS, decode_wire, encode_wire
 from issuelens.operators.table import latest_per_key
-from issuelens.schemas import ISSUE_COLUMNS, TEXT_COLUMNS
+from issuelens.schemas import EVENT_SCHEMA, ISSUE_COLUMNS, TEXT_COLUMNS
 from issuelens.sources.topics import decode_messages
 
 BAD_JSON = "bad_json"
@@ -48,14 +47,14 @@ _FLAT_PATHS = {
 }
 
 
-def parse_events(df: DataFrame, text: str) -> DataFrame:
+def parse_events(df: DataFrame, text: str, event: T.StructType = EVENT_SCHEMA) -> DataFrame:
     """Add ``_e`` (the parsed event), ``_object`` (the text is a JSON object)
     and ``type`` (the event type when it is a JSON string, else NULL)."""
     # The parse is produced by a generator: filters on parsed fields cannot be
     # pushed below it, so the optimizer does not inline the parser once per
     # referenced field and each line is parsed exactly once.
-    parsed = df.select("*", F.inline(F.array(F.struct(parse_event(F.col(text)).alias("_e")))))
-    return parsed.withColumn("_object", is_json_object(F.col("_e"), F.col(text))).withColumn(
+    parsed = df.select("*", F.inline(F.array(F.struct(parse_event(F.col(text), event).alias("_e")))))
+    return parsed.withColumn("_object", F.col("_e").isNotNull()).withColumn(
         "type", F.when(F.col("_object"), json_string(F.col("_e.type")))
     )
 
@@ -175,8 +174,10 @@ def publish_events(lines: DataFrame) -> DataFrame:
     )
 
 
-def _archive_issue_candidates(lines: DataFrame) -> DataFrame:
-    parsed = parse_events(lines.select("file", "line_no", "line"), "line")
+def _archive_issue_candidates(
+    lines: DataFrame, event: T.StructType = EVENT_SCHEMA, more: dict[str, F.Column] | None = None
+) -> DataFrame:
+    parsed = parse_events(lines.select("file", "line_no", "line"), "line", event)
     issues = parsed.where(F.col("_object") & is_issue_type(F.col("type")))
     return issues.select(
         "file",
@@ -184,9 +185,21 @@ def _archive_issue_candidates(lines: DataFrame) -> DataFrame:
         json_integer_id(F.col("_e.repo.id")).alias("repoid"),
         *flat_fields(F.col("type")),
         digits_to_long(F.col("_e.id")).alias("seq"),
+        *[c.alias(name) for name, c in (more or {}).items()],
     )
 
 
+def archive_issue_events(
+    lines: DataFrame, event: T.StructType, more: dict[str, F.Column]
+) -> DataFrame:
+    """The events of :func:`archive_issue_rows`, with ``more`` columns from the
+    parsed ``event`` struct ``_e`` beside the flat ones."""
+    rows = _archive_issue_candidates(lines, event, more).where(
+        F.col("repoid").isNotNull() & F.col("seq").isNotNull() & F.col("eventtime").isNotNull()
+    )
+    return latest_per_key(rows, ("seq",), [*ISSUE_COLUMNS, *more], ("file", "line_no"))
+
+
 def archive_issue_rows(lines: DataFrame, keep_source: bool = False) -> DataFrame:
     """Flat issue rows from archive lines, one per event id: the same event in
     several lines or files gives one row, the greatest (file, line_no) winning.
@@ -322,9 +335,11 @@ def topic_key_counts(messages: DataFrame) -> DataFrame:
 
 def topic_replay_duplicates(messages: DataFrame) -> DataFrame:
     """Groups of messages with identical key and value bytes, sent more than
-    once: first and last offset and the number of copies."""
+    once: first and last offset and the number of copies. A digest stands for
+    the value, so that no message body is shuffled."""
     return (
-        messages.groupBy("key", "value")
+        messages.select("key", "offset", F.unhex(F.sha2("value", 256)).alias("digest"))
+        .groupBy("key", "digest")
         .agg(
             F.min("offset").alias("first_offset"),
             F.max("offset").alias("last_offset"),

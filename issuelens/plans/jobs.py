@@ -10,6 +10,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from issuelens.functions.events import digits_to_long
 from issuelens.operators import ingest, table
 from issuelens.schemas import ISSUE_COLUMNS, ISSUE_ROW_SCHEMA
 from issuelens.sources import issue_table
@@ -32,6 +33,34 @@ def ingest_archive(lines: DataFrame, log: str, rejects: str, writer: str = "arch
     return batch
 
 
+def compact_log(spark: SparkSession, log: str, target: str) -> None:
+    """Write the events of an issue log, each once, as the first batch of a new
+    log in ``target``, in files of the size that adaptive execution aims at.
+
+    The old log is only read, so a run that dies loses nothing and can be
+    repeated with another target. Once it is done, loads and readers are
+    pointed at ``target``, and the old log can be removed. Every event stays,
+    also those that the keyed read passes over; only copies, which have the
+    same ``seq``, are dropped."""
+    if _exists(spark, target):
+        raise ValueError(f"{target} exists already")
+    events = table.latest_per_key(issue_table.read_issue_log(spark, log), ("seq",))
+    issue_table.write_batch(events.select(*ISSUE_COLUMNS), target, "compacted", 0)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
+def _next_offset(spark: SparkSession, topic: str, fmt: str) -> int:
+    """One more than the greatest offset stored in a topic, 0 for a new one."""
+    if not _exists(spark, topic):
+        return 0
+    stored = spark.read.schema("offset long").format(fmt).load(topic)
+    return stored.agg(F.coalesce(F.max("offset") + 1, F.lit(0))).first()[0]
+
+
 def publish_archive(
     lines: DataFrame,
     topic: str,
@@ -42,14 +71,19 @@ def publish_archive(
     """The producer: publish every issue event of the archive to the raw event
     topic keyed by repository id, and quarantine lines that are not events.
 
-    With ``fmt="kafka"`` the broker assigns offsets; a Parquet topic gets
-    unique increasing offsets from the row position."""
+    Events are sent in the order of their ids, then of their lines. With
+    ``fmt="kafka"`` the broker assigns offsets. In a Parquet topic they go on
+    from its greatest offset, so they are unique over all runs, and of two
+    events the later one has the greater offset. They need not be gapless."""
     messages = ingest.publish_events(lines)
+    order = [digits_to_long(F.col("event_id")), F.col("event_id"), F.col("file"), F.col("line_no")]
+    messages = messages.repartitionByRange(*order).sortWithinPartitions(*order)
     if fmt == "kafka":
         out = messages.select(*message_columns("key", "value"))
         out.write.format("kafka").options(**(options or {})).option("topic", topic).save()
     else:
-        out = messages.withColumn("offset", F.monotonically_increasing_id()).select(
+        first = _next_offset(lines.sparkSession, topic, fmt)
+        out = messages.withColumn("offset", F.monotonically_increasing_id() + first).select(
             *message_columns("key", "value", "offset"), F.current_timestamp().alias("timestamp")
         )
         out.write.mode("append").format(fmt).options(**(options or {})).save(topic)

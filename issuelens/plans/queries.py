@@ -11,9 +11,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from issuelens.operators import activity, answers, closers, identity, ingest, issues, table
+from issuelens.operators import activity, answers, closers, identity, ingest, issues, register, table
+from issuelens.plans import jobs
 from issuelens.schemas import ISSUE_COLUMNS
-from issuelens.sources import tables
+from issuelens.session import new_run_folder
+from issuelens.sources import issue_table, tables
 
 CLOSER_COLUMNS = ["repoid", "eventtime", "reponame", "user", "eventtype", "issuestate", "seq"]
 ISSUE_VIEW_COLUMNS = [
@@ -331,6 +333,23 @@ def archive_to_issue_table(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.archive_issue_rows(tables.archive_lines(spark, folder))
 
 
+def issue_register(spark: SparkSession, folder: str) -> DataFrame:
+    """Every issue of the archive with number, author, labels and state."""
+    return register.issue_register(tables.archive_lines(spark, folder))
+
+
+def first_response_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Per issue: the wait for the first comment by someone else."""
+    return register.first_response_time(tables.archive_lines(spark, folder))
+
+
+def compact_issue_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored issue log, compacted into few files and read back."""
+    target = new_run_folder(spark, "compacted-log")
+    jobs.compact_log(spark, tables.table_path(folder, "issue_log"), target)
+    return issue_table.read_issue_log(spark, target)
+
+
 def late_archive_events(spark: SparkSession, folder: str) -> DataFrame:
     """Per archive file: events from before the file's hour."""
     return ingest.late_archive_events(tables.archive_lines(spark, folder))

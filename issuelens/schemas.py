@@ -83,7 +83,31 @@ EVENT_SCHEMA = _struct(
             ("comment", _struct(("body", _S))),
         ),
     ),
-    ("_corrupt_record", _S),
+)
+
+_LOGIN = _struct(("login", _S))
+
+# What the register of issues reads besides: an issue's number, author and
+# labels, and who commented when.
+REGISTER_SCHEMA = _struct(
+    *[(f.name, f.dataType) for f in EVENT_SCHEMA.fields if f.name != "payload"],
+    (
+        "payload",
+        _struct(
+            ("action", _S),
+            (
+                "issue",
+                _struct(
+                    *[(f.name, f.dataType) for f in EVENT_SCHEMA["payload"].dataType["issue"].dataType.fields],
+                    ("number", T.VariantType()),
+                    ("user", _LOGIN),
+                    ("labels", T.ArrayType(_struct(("name", _S)))),
+                    ("pull_request", T.VariantType()),
+                ),
+            ),
+            ("comment", _struct(("body", _S), ("user", _LOGIN), ("created_at", _S))),
+        ),
+    ),
 )
 
 # Archive lines as stored in a table: the file they came from and their line.

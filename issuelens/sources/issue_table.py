@@ -1,9 +1,11 @@
 """The stored issue table as an append-only log of Parquet folders.
 
 Every writer appends one folder per batch, named by the writer and the batch
-number. Writing a batch again replaces its own folder, so a retried
-micro-batch leaves the log as it was; a batch re-read under another number
-adds rows with the same ``seq``, which the keyed read absorbs."""
+number. A streaming query's writer carries the query's id, which its
+checkpoint keeps: after a restart a retried micro-batch replaces its own
+folder, while a query with a new checkpoint, which counts its batches from 0
+again, never touches what others stored. A message read again by such a query
+adds a row with the same ``seq``, which the keyed read absorbs."""
 
 from __future__ import annotations
 
@@ -18,6 +20,13 @@ def batch_folder(root: str, writer: str, batch_id: int | str) -> str:
     return f"{root.rstrip('/')}/{writer}-{batch_id}"
 
 
+def stream_writer(spark: SparkSession, writer: str, checkpoint: str) -> str:
+    """The writer's name for the streaming query of ``checkpoint``. Spark
+    stores the query's id there before its first batch."""
+    metadata = spark.read.schema("id string").json(f"{checkpoint.rstrip('/')}/metadata")
+    return f"{writer}-{metadata.first()['id']}"
+
+
 def write_batch(
     rows: DataFrame, root: str, writer: str, batch_id: int | str, fmt: str = "parquet"
 ) -> None:

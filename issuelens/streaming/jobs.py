@@ -122,7 +122,8 @@ def start_load(
     previewed on the console."""
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        load_batch(batch, batch_id, table, rejects, preview=preview, fmt=fmt)
+        writer = issue_table.stream_writer(batch.sparkSession, "load", checkpoint)
+        load_batch(batch, batch_id, table, rejects, writer, preview=preview, fmt=fmt)
 
     writer = messages.writeStream.foreachBatch(each_batch)
     return _start(writer, checkpoint, trigger, query_name).start()
@@ -155,7 +156,8 @@ def start_archive_ingest(
     """Run the archive ingest on a stream of ``(file, line_no, line)``."""
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        archive_batch(batch, batch_id, table, rejects)
+        writer = issue_table.stream_writer(batch.sparkSession, "archive", checkpoint)
+        archive_batch(batch, batch_id, table, rejects, writer)
 
     writer = lines.writeStream.foreachBatch(each_batch)
     return _start(writer, checkpoint, trigger, query_name).start()

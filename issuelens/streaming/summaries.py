@@ -22,11 +22,17 @@ from pyspark.sql.streaming import StreamingQuery
 from issuelens.functions.wire import decode_wire
 from issuelens.operators import closers, issues, table
 from issuelens.schemas import ISSUE_ROW_SCHEMA, TEXT_COLUMNS
-from issuelens.sources.issue_table import write_batch
+from issuelens.sources.issue_table import stream_writer, write_batch
 from issuelens.sources.topics import decode_messages
 
 BUCKET = "bucket"
 BATCH = "batch"
+# Tasks that share the writing of one bucket's new rows.
+TASKS_PER_BUCKET = 8
+# What the summaries need of an issue row.
+SUMMARY_COLUMNS = [
+    "repoid", "reponame", "eventtype", "user", "issuestate", "created_at", "eventtime", "seq", BUCKET,
+]
 
 LOG_SCHEMA = T.StructType(
     ISSUE_ROW_SCHEMA.fields
@@ -53,13 +59,16 @@ def bucket_of(repoid: F.Column, buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(repoid), F.lit(buckets)).cast("int")
 
 
-def _write_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
+def _write_partitions(
+    rows: DataFrame, path: str, *partition_by: str, spread: F.Column | None = None
+) -> None:
     """Replace exactly the partitions present in ``rows`` (a retried batch
     replaces its own partitions again). Rows are first gathered by partition,
-    so each touched partition gets one file per batch instead of one per
-    task."""
+    so each touched partition gets few files per batch instead of one per
+    task. ``spread`` deals the rows of one partition to several tasks, for
+    partitions that one busy repository can fill."""
     (
-        rows.repartition(*partition_by)
+        rows.repartition(*partition_by, *([] if spread is None else [spread]))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
@@ -117,7 +126,8 @@ def summary_batch(
             bucket_of(F.col("repoid"), buckets).alias(BUCKET),
             F.lit(batch_name).alias(BATCH),
         )
-        _write_partitions(valid, f"{root}/log", BUCKET, BATCH)
+        spread = F.pmod(F.xxhash64("repoid", "eventtime"), F.lit(TASKS_PER_BUCKET))
+        _write_partitions(valid, f"{root}/log", BUCKET, BATCH, spread=spread)
         write_batch(
             decoded.where(F.col("reason").isNotNull()).select("offset", "value", "reason"),
             f"{root}/rejects",
@@ -130,7 +140,7 @@ def summary_batch(
         stored = read_log(spark, root).join(touched, BUCKET, "left_semi")
         # The keyed rows of the touched buckets feed both summaries; keep them
         # (spilling to disk if large) instead of computing them twice.
-        current = table.current_issues(stored, [*stored.columns]).persist(StorageLevel.MEMORY_AND_DISK)
+        current = table.current_issues(stored, SUMMARY_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
         open_rows, closer_rows = _contributions(current)
         # Every touched bucket gets a row, so a bucket whose names all went
         # away is still replaced.
@@ -165,7 +175,8 @@ def start_summaries(
         raise ValueError("a durable checkpoint location is required")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        summary_batch(batch, batch_id, root, buckets)
+        name = stream_writer(batch.sparkSession, "summary", checkpoint)
+        summary_batch(batch, batch_id, root, buckets, name)
 
     writer = messages.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
