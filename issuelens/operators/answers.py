@@ -74,6 +74,12 @@ def carry_repo_context(requests: DataFrame) -> DataFrame:
     return _with_context(requests).drop("fallback_text")
 
 
+def asked_repos(requests: DataFrame) -> DataFrame:
+    """The repository names that questions with a computed answer refer to."""
+    asked = F.col("intent").isin(OPEN_ISSUES, MOST_CLOSED) & F.col("repository").isNotNull()
+    return _with_context(requests).where(asked).select("repository").distinct()
+
+
 def answer_statistics(counts: DataFrame, count_column: str, closers: DataFrame) -> DataFrame:
     """Per repository name: the count an open-issues answer reports (from
     ``count_column`` of ``counts``) and the top closer with its count. Both

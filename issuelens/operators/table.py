@@ -71,6 +71,12 @@ def rows_of_repo(log: DataFrame, repo: str) -> DataFrame:
     return log.join(ids, "repoid", "left_semi")
 
 
+def rows_of_repos(log: DataFrame, names: DataFrame) -> DataFrame:
+    """As :func:`rows_of_repo`, for all names in the column ``repository``."""
+    ids = log.join(names, F.col("reponame") == F.col("repository"), "left_semi")
+    return log.join(ids.select("repoid").distinct(), "repoid", "left_semi")
+
+
 def restore_null_text(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Turn the legacy text ``null`` into SQL NULL in every text column; any
     other value, including ``NULL`` and ``Null`` written as text, stays."""

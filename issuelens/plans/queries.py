@@ -431,10 +431,17 @@ def _answer_stats(current: DataFrame, count_closed: bool) -> DataFrame:
     return answers.answer_statistics(issues.count_open_issues(current), "open_issues", top)
 
 
+def _asked_issues(spark: SparkSession, folder: str) -> DataFrame:
+    """The keyed table of the repositories that the chat questions name."""
+    names = answers.asked_repos(tables.chat_requests(spark, folder))
+    log = table.rows_of_repos(tables.issue_log(spark, folder), names)
+    return table.current_issues(log, _ANSWER_COLUMNS)
+
+
 def _answers(
     spark: SparkSession, folder: str, count_closed: bool = False, current: DataFrame | None = None
 ) -> DataFrame:
-    current = current if current is not None else _current(spark, folder, _ANSWER_COLUMNS)
+    current = current if current is not None else _asked_issues(spark, folder)
     stats = _answer_stats(current, count_closed)
     return answers.answers_with_results(tables.chat_requests(spark, folder), stats)
 
@@ -454,7 +461,7 @@ def answer_chat_requests_closed_events(spark: SparkSession, folder: str) -> Data
 
 def answer_result_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The rows accompanying each computed answer."""
-    current = _current(spark, folder, _ANSWER_COLUMNS)
+    current = _asked_issues(spark, folder)
     return answers.answer_result_rows(
         _answers(spark, folder, current=current), issues.open_issues(current)
     )
