@@ -4,9 +4,10 @@ Each task splits its texts into pieces and gives the pieces it has not met yet
 to a local DuckDB. There a piece is a row of tokens, at first its bytes. A
 recursive query joins all neighbouring tokens with the merge table, contracts
 the leftmost pair of least rank in every piece, and goes on with the pieces
-that changed. Decoding joins the tokens with the vocabulary and aggregates the
-bytes in order. Texts are whole and pieces are independent of each other, so
-the result is that of encoding each text by itself.
+that changed. Very long pieces contract all places of that pair in one round,
+which gives the same tokens in far fewer rounds. Decoding joins the tokens with
+the vocabulary and aggregates the bytes in order. Texts are whole and pieces are
+independent of each other, so the result is that of encoding each text by itself.
 
 A null text is encoded as an empty one, which has no tokens. Repeated rows are
 encoded alike. No rows in, no rows out."""
@@ -29,6 +30,9 @@ PIECES = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 
+#: Characters beyond which a piece is encoded by itself.
+LONG = 1000
+
 ENCODE = """
 WITH RECURSIVE step(piece, tokens, round) AS (
     SELECT piece, tokens, 0 FROM fresh
@@ -48,6 +52,38 @@ WITH RECURSIVE step(piece, tokens, round) AS (
 SELECT piece, arg_max(tokens, round) AS tokens FROM step GROUP BY piece
 """
 
+#: The same for long pieces: a round contracts every place of the least rank from
+#: left to right, of overlapping ones each second, and only the latest tokens are held.
+ENCODE_LONG = """
+WITH RECURSIVE step(piece, tokens) USING KEY (piece) AS (
+    SELECT piece, tokens FROM fresh
+  UNION
+    (WITH hits AS MATERIALIZED (
+        SELECT piece, place, merged
+        FROM (SELECT piece, place, merged,
+                     row_number() OVER (PARTITION BY piece, run ORDER BY place) AS nth
+              FROM (SELECT piece, place, merged,
+                           place - row_number() OVER (PARTITION BY piece ORDER BY place) AS run
+                    FROM (SELECT p.piece, p.place, m.merged,
+                                 min(m.merged) OVER (PARTITION BY p.piece) AS least
+                          FROM (SELECT piece, unnest(tokens[:-2]) AS lhs, unnest(tokens[2:]) AS rhs,
+                                       unnest(range(1, len(tokens))) AS place
+                                FROM step WHERE len(tokens) > 1) p
+                          JOIN merges m ON m.lhs = p.lhs AND m.rhs = p.rhs)
+                    WHERE merged = least))
+        WHERE nth % 2 = 1
+    )
+    SELECT t.piece, list(coalesce(h.merged, t.token) ORDER BY t.place)
+    FROM (SELECT piece, unnest(tokens) AS token, unnest(range(1, len(tokens) + 1)) AS place
+          FROM step) t
+    LEFT JOIN hits h ON h.piece = t.piece AND h.place = t.place
+    LEFT JOIN hits e ON e.piece = t.piece AND e.place = t.place - 1
+    WHERE e.place IS NULL AND t.piece IN (SELECT piece FROM hits)
+    GROUP BY t.piece)
+)
+SELECT piece, tokens FROM step
+"""
+
 DECODE = """
 SELECT piece, list(v.bytes ORDER BY t.place) AS bytes
 FROM (SELECT piece, unnest(tokens) AS token, unnest(range(len(tokens))) AS place FROM encoded) t
@@ -91,15 +127,17 @@ class PieceCoder:
                 for piece in held.keys() - pieces:
                     del held[piece]
         new = [p for p in pieces if p not in self.ids]
-        for i in range(0, len(new), batch):
-            part = new[i : i + batch]
+        parts = [[p for p in new if len(p) <= LONG]]
+        parts = [parts[0][i : i + batch] for i in range(0, len(parts[0]), batch)]
+        for part in parts + [[p] for p in new if len(p) > LONG]:
             tokens = []
             for piece in part:
                 data = piece.encode("utf-8", "surrogatepass")
                 whole = self.ranks.get(data)
                 tokens.append([self.ranks[data[j : j + 1]] for j in range(len(data))] if whole is None else [whole])
             self._table("fresh", {"piece": range(len(part)), "tokens": pa.array(tokens, pa.list_(pa.int32()))})
-            self.db.execute(f"CREATE OR REPLACE TEMP TABLE encoded AS {ENCODE}")
+            query = ENCODE if len(part[0]) <= LONG else ENCODE_LONG
+            self.db.execute(f"CREATE OR REPLACE TEMP TABLE encoded AS {query}")
             encoded = self.db.sql("SELECT piece, tokens FROM encoded").to_arrow_table()
             lists = encoded["tokens"].combine_chunks()
             ids, ends = lists.flatten().to_numpy().astype("<u4").tobytes(), lists.offsets.to_numpy()

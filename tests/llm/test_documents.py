@@ -11,7 +11,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from issuelens.llm.byte_bpe import PIECES, encode_texts, read_ranks
+from issuelens.llm.byte_bpe import PIECES, PieceCoder, encode_texts, read_ranks
 from issuelens.llm.decontaminate import find_benchmark_items
 from issuelens.llm.fertility import judge_fertility, text_counts
 from issuelens.llm.jaccard_join import join_similar, tree_links
@@ -110,6 +110,18 @@ def test_tokens_equal_the_reference_encoder_and_decode_back(spark):
         assert bytes(got[i].decoded).decode() == (t or "")
 
 
+@pytest.mark.parametrize("letters", ["a", "ab", "etaoinshr", "éж漢"])
+def test_words_of_many_thousand_letters_are_encoded_whole(letters):
+    ranks = read_ranks(vocabulary("byte_bpe_50k.tiktoken"))
+    encoder = tiktoken.Encoding("own", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
+    rng = random.Random(5)
+    word = "".join(rng.choice(letters) for _ in range(20_000))
+    coder = PieceCoder(ranks)
+    coder.learn({word, "short"})
+    assert coder.ids[word] == struct.pack(f"<{len(coder.ids[word]) // 4}I", *encoder.encode_ordinary(word))
+    assert coder.bytes[word] == word.encode()
+
+
 def test_text_counts_match_their_definitions():
     for text in ["", "a", "a b c a b c a\n\nx\nx\n x\n", "é# $$ <é> é# $$ <é>\n\n", " ".join("abcabcabdab")]:
         w = WORD.findall(text)
