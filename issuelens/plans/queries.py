@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from issuelens.operators import activity, answers, closers, identity, ingest, issues, register, table
+from issuelens.operators import activity, answers, closers, identity, ingest, issues, register, resolve, similar, table
 from issuelens.plans import jobs
 from issuelens.schemas import ISSUE_COLUMNS
 from issuelens.session import new_run_folder
@@ -343,6 +343,12 @@ def first_response_time(spark: SparkSession, folder: str) -> DataFrame:
     return register.first_response_time(tables.archive_lines(spark, folder))
 
 
+def similar_issues(spark: SparkSession, folder: str) -> DataFrame:
+    """Beside each issue, the earlier one with the most similar title."""
+    issues = register.issue_register(tables.archive_lines(spark, folder))
+    return similar.similar_issues(issues.where(~F.col("pull_request")))
+
+
 def compact_issue_log(spark: SparkSession, folder: str) -> DataFrame:
     """The stored issue log, compacted into few files and read back."""
     target = new_run_folder(spark, "compacted-log")
@@ -459,6 +465,14 @@ def answer_chat_requests_closed_events(spark: SparkSession, folder: str) -> Data
     )
 
 
+def resolve_request_repos(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored repository behind each name that chat users gave."""
+    asked = resolve.asked_names(tables.chat_requests(spark, folder))
+    log = resolve.rows_asked_about(tables.issue_log(spark, folder), asked)
+    current = table.current_issues(log, ["repoid", "eventtime", "reponame", "seq"])
+    return resolve.resolve_request_repos(asked, table.restore_null_text(current, ["reponame"]))
+
+
 def answer_result_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The rows accompanying each computed answer."""
     current = _asked_issues(spark, folder)
