@@ -33,7 +33,9 @@ from issuelens.llm.tables import map_rows, stored, texts
 from issuelens.operators.components import connected_components
 
 BANDS, ROWS = 40, 6
-SEEDS = np.random.default_rng(20240311).integers(0, 2**64, BANDS * ROWS, dtype=np.uint64)
+#: Odd factors, one for each MinHash function. A product orders the grams anew
+#: for each factor, also where a text has only a few.
+FACTORS = np.random.default_rng(20240311).integers(0, 2**64, BANDS * ROWS, dtype=np.uint64) | np.uint64(1)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -47,9 +49,9 @@ def gram_set(body: bytes | None, words: int) -> np.ndarray:
 
 def band_keys(grams: np.ndarray) -> np.ndarray:
     """One key for each band of MinHash values."""
-    least = np.full(len(SEEDS), 2**64 - 1, dtype=np.uint64)
+    least = np.full(len(FACTORS), 2**64 - 1, dtype=np.uint64)
     for i in range(0, len(grams), 512):
-        least = np.minimum(least, (grams[None, i : i + 512] ^ SEEDS[:, None]).min(axis=1))
+        least = np.minimum(least, (grams[None, i : i + 512] * FACTORS[:, None]).min(axis=1))
     keys = np.arange(BANDS, dtype=np.uint64)
     for row in fp.mix(least).reshape(BANDS, ROWS).T:
         keys = fp.mix(keys ^ row) + row

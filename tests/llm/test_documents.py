@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from issuelens.llm.byte_bpe import PIECES, PieceCoder, encode_texts, read_ranks
 from issuelens.llm.decontaminate import find_benchmark_items
 from issuelens.llm.fertility import judge_fertility, text_counts
-from issuelens.llm.jaccard_join import join_similar, tree_links
+from issuelens.llm.jaccard_join import band_keys, gram_set, join_similar, tree_links
 from issuelens.llm.line_dedup import remove_lines, repeated_lines
 from issuelens.llm.queries import URL_RULES, toxic_documents, vocabulary
 from issuelens.llm.sharding import even_tree, place_documents
@@ -67,6 +67,15 @@ def test_similar_documents_match_all_pairs(spark, block):
     assert {r.doc_id: r.n_shingles for r in got} == {i: len(s) for i, s in sets.items()}
 
 
+@pytest.mark.parametrize("size", [9, 10, 16])
+def test_similar_short_texts_always_share_a_band(size):
+    rng = random.Random(size)
+    for _ in range(3000):
+        text = " ".join(f"w{rng.randrange(9999)}" for _ in range(size))
+        a, b = gram_set(text.encode(), 4), gram_set(f"{text} more".encode(), 4)
+        assert len(a) + 1 == len(b) and set(band_keys(a)) & set(band_keys(b))
+
+
 def test_a_group_of_near_copies_needs_few_links():
     import numpy as np
 
