@@ -4,6 +4,8 @@ A window of a document, as many words long as an item, is compared with it as a
 weighted set of five-word shingles. A window without a shingle of the item has
 similarity 0, so only windows that hold one, at the same distance from their
 start as in the item, are looked at; that leaves out none above the threshold.
+Where such a window would reach past an end of the document, as with an item cut
+off there, it is moved inside. A document shorter than the item is one window.
 Each gets a SimHash fingerprint. Fingerprints are cut into one block more than
 the Hamming radius, so that any two within the radius agree in a block, which
 makes the search an equality join. The survivors are compared exactly: the
@@ -79,11 +81,13 @@ def find_benchmark_items(
     asked = of_items.select("h", F.col("n").alias("length"), F.col("at").alias("item_at")).distinct()
     # One row for each shingle of a document that an item has too.
     hits = shingle_rows(docs, "doc_id").join(asked, "h")
+    last = F.greatest(F.col("n") - F.col("length"), F.lit(0))
+    start = F.greatest(F.least(F.col("at") - F.col("item_at"), last), F.lit(0))
     hits = stored(
-        hits.select("doc_id", "n", "at", "h", "size", "length", (F.col("at") - F.col("item_at")).alias("start")),
+        hits.select("doc_id", "n", "at", "h", "size", "length", start.alias("start")),
         "benchmark-hits",
     )
-    starts = hits.filter("start >= 0 and start + length <= n").select("doc_id", "start", "length").distinct()
+    starts = hits.select("doc_id", "start", "length").distinct()
     # The whole windows, for all shingles in them count.
     near = starts.select("doc_id").distinct()
     texts = docs.select("doc_id", "text").join(near, "doc_id", "left_semi")

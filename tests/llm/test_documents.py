@@ -108,6 +108,16 @@ def test_benchmark_items_are_found_whole_and_lightly_edited(spark):
     assert got == {(1, 0, 3), (2, 1, 0), (3, 2, 1)}
 
 
+def test_benchmark_items_cut_off_by_the_document_are_found(spark):
+    rng = random.Random(6)
+    item = [f"i{rng.randrange(99999)}" for _ in range(40)]
+    other = [f"o{rng.randrange(99999)}" for _ in range(30)]
+    parts = [item[2:] + other, other + item[:-2], item[1:], item[:-1], item[1:-1], item[:20] + other, item[:20]]
+    bench = spark.createDataFrame([(0, " ".join(item))], "item_id long, text string")
+    got = find_benchmark_items(frame(spark, [(i, " ".join(p)) for i, p in enumerate(parts)]), bench)
+    assert {r.doc_id: r.start for r in got.collect()} == {0: 0, 1: 28, 2: 0, 3: 0, 4: 0}
+
+
 def test_tokens_equal_the_reference_encoder_and_decode_back(spark):
     texts = near_copies(1, 5) + ODD + [(950, "don't  stop\n\n  漢字 😀 x y <|endoftext|> 12345 !!?")]
     path = vocabulary("byte_bpe_50k.tiktoken")
