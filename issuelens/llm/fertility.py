@@ -4,7 +4,8 @@ Clean prose of a language takes a steady number of characters per token, needs
 few byte fallbacks and uses many different tokens. Symbol noise, shouting,
 menus and loops leave those bands. The middle of each band is the corpus's own
 median for the language, so the bands fit any kind of text; their widths are
-parameters. Plain counts (words, symbols, repeats) are reported as well, and
+parameters. A longer text uses more different tokens, so entropy is compared
+only with that of texts of similar length. Plain counts (words, symbols, repeats) are reported as well, and
 texts that are too short or mostly repeat themselves fail before any band.
 
 Null and empty texts have no words and fail. Documents without a language are
@@ -19,7 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import sentencepiece
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from issuelens.llm import fingerprints as fp
@@ -64,12 +65,13 @@ def text_counts(body: bytes) -> dict:
 
 
 def token_figures(text: str, ids: list[int], is_byte: np.ndarray) -> dict:
-    """Characters per token, share of byte fallbacks and entropy in bits."""
+    """Tokens, characters per token, share of byte fallbacks and entropy in bits."""
     if not ids:
-        return {"chars_per_token": 0.0, "fallback": 0.0, "entropy": 0.0}
+        return {"n_tokens": 0, "chars_per_token": 0.0, "fallback": 0.0, "entropy": 0.0}
     tokens = np.array(ids)
     share = np.unique(tokens, return_counts=True)[1] / len(tokens)
     return {
+        "n_tokens": len(tokens),
         "chars_per_token": len(text) / len(tokens),
         "fallback": float(is_byte[tokens].mean()),
         "entropy": float(-(share * np.log2(share)).sum()),
@@ -95,10 +97,24 @@ def measure(docs: DataFrame, model_file: str) -> DataFrame:
         ),
         rows,
         "doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-        "n_repeat_words long, chars_per_token double, fallback double, entropy double",
+        "n_repeat_words long, n_tokens long, chars_per_token double, fallback double, entropy double",
     )
 
 
+def usual_entropy(clean: DataFrame, enough: int = 30) -> DataFrame:
+    """(language, length_class, usual_entropy): the median of each class of
+    lengths. A class of fewer than ``enough`` texts says little, so it takes the
+    median of the next shorter class that has them, which is no higher than its
+    own would be. Without one it keeps its own."""
+    medians = clean.groupBy("language", "length_class").agg(
+        F.percentile(F.round("entropy", 2), 0.5).alias("own"), F.count("*").alias("n")
+    )
+    # One row for each language and class, so the window stays small.
+    shorter = Window.partitionBy("language").orderBy("length_class")
+    known = F.last(F.when(F.col("n") >= enough, F.col("own")), ignorenulls=True).over(shorter)
+    return medians.select("language", "length_class", F.coalesce(known, "own").alias("usual_entropy"))
+
+
 def judge_fertility(
     docs: DataFrame,
     model_file: str,
@@ -107,21 +123,24 @@ def judge_fertility(
     most_repeated_percent: int = 50,
 ) -> DataFrame:
     """Every document's figures with base_failed and kept."""
-    figures = stored(measure(docs, model_file), "fertility").withColumn(
-        "base_failed",
-        (F.col("n_words") < min_words)
-        | (100 * F.col("n_repeat_words") > most_repeated_percent * F.col("n_words")),
+    figures = (
+        stored(measure(docs, model_file), "fertility")
+        .withColumn(
+            "base_failed",
+            (F.col("n_words") < min_words)
+            | (100 * F.col("n_repeat_words") > most_repeated_percent * F.col("n_words")),
+        )
+        .withColumn("language", F.coalesce("lang", F.lit("")))
+        # Two classes for each doubling of the length.
+        .withColumn("length_class", F.round(2 * F.log2(F.greatest("n_tokens", F.lit(1)))).cast("int"))
     )
+    clean = figures.filter("not base_failed")
 
     def median(name: str, digits: int):
         # Rounded values keep the exact median's table of counts small.
         return F.percentile(F.round(name, digits), 0.5).alias(f"usual_{name}")
 
-    usual = (
-        figures.filter("not base_failed")
-        .groupBy(F.coalesce("lang", F.lit("")).alias("language"))
-        .agg(median("chars_per_token", 2), median("fallback", 3), median("entropy", 2))
-    )
+    usual = clean.groupBy("language").agg(median("chars_per_token", 2), median("fallback", 3))
     near = (
         F.col("chars_per_token").between(
             F.col("usual_chars_per_token") * bands.least_chars_per_token,
@@ -131,8 +150,8 @@ def judge_fertility(
         & (F.col("entropy") >= F.col("usual_entropy") - bands.least_entropy_below)
     )
     return (
-        figures.withColumn("language", F.coalesce("lang", F.lit("")))
-        .join(usual, "language", "left")
+        figures.join(usual, "language", "left")
+        .join(usual_entropy(clean), ["language", "length_class"], "left")
         .withColumn("kept", ~F.col("base_failed") & F.coalesce(near, F.lit(False)))
-        .drop("language")
+        .drop("language", "length_class")
     )

@@ -10,6 +10,7 @@ import struct
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from issuelens.llm.byte_bpe import PIECES, PieceCoder, encode_texts, read_ranks
 from issuelens.llm.decontaminate import find_benchmark_items
@@ -166,6 +167,19 @@ def test_fertility_keeps_prose_and_drops_noise(spark, tables_root):
     assert len(odd) == len(ODD) and not any(r.kept for r in odd if r.n_words < 50)
 
 
+def test_short_clean_texts_are_kept_beside_long_ones(spark):
+    # Made-up prose: common words often, rare ones seldom.
+    model = vocabulary("piece_bpe_32k.model")
+    tokenizer = SentencePieceProcessor(model_file=model)
+    pieces = map(tokenizer.id_to_piece, range(tokenizer.get_piece_size()))
+    words = [p[1:] for p in pieces if re.fullmatch("▁[a-z]{3,8}", p)][:3000]
+    weights = [1 / (k + 3) for k in range(len(words))]
+    rng = random.Random(2)
+    texts = [(i, " ".join(rng.choices(words, weights, k=60 if i < 40 else 800))) for i in range(120)]
+    kept = {r.doc_id for r in judge_fertility(frame(spark, texts), model).filter("kept").collect()}
+    assert len(kept & set(range(40))) >= 30 and len(kept) >= 108
+
+
 def test_toxicity_on_held_out_documents(spark, tables_root):
     folder = str(tables_root / "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
