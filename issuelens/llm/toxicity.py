@@ -99,12 +99,12 @@ def clause_patterns(text: str, stems: dict[str, float], known: dict[str, tuple])
 
 
 def learn_stems(labelled: DataFrame, most: int = 5000, least_texts: int = 4) -> dict[str, float]:
-    """Stems found almost only in toxic texts, with their log odds. Copies of a
-    text, which share their least word hash, count once."""
+    """Stems found almost only in toxic texts, in ``least_texts`` of them or more,
+    with their log odds. Texts of the same set of words count once."""
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"([\p{L}\p{N}]+)"), 1))
     texts = (
         labelled.select("toxic", words.alias("words"))
-        .withColumn("sign", F.array_min(F.transform("words", lambda w: F.xxhash64(w))))
+        .withColumn("sign", F.xxhash64(F.sort_array("words")))
         .dropDuplicates(["toxic", "sign"])
     )
     stems = F.flatten(
@@ -120,7 +120,7 @@ def learn_stems(labelled: DataFrame, most: int = 5000, least_texts: int = 4) ->
         .filter(F.length("stem") >= STEM_LENGTHS[0])
         .groupBy("stem")
         .agg(F.sum("toxic").alias("in_toxic"), F.sum(1 - F.col("toxic")).alias("in_clean"))
-        .filter((toxic >= F.greatest(F.lit(least_texts), F.lit(0.03 * sides[1]))) & (toxic >= 20 * clean))
+        .filter((toxic >= least_texts) & (toxic >= 20 * clean))
         .select("stem", odds.alias("weight"))
         .orderBy(F.desc("weight"), "stem")
         .limit(most)

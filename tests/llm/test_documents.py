@@ -19,6 +19,7 @@ from issuelens.llm.jaccard_join import band_keys, gram_set, join_similar, tree_l
 from issuelens.llm.line_dedup import remove_lines, repeated_lines
 from issuelens.llm.queries import URL_RULES, toxic_documents, vocabulary
 from issuelens.llm.sharding import even_tree, place_documents
+from issuelens.llm.toxicity import learn_stems
 from issuelens.llm.url_filter import judge_urls, propagate
 
 # The columns after the text only clash with names that operators use inside.
@@ -180,6 +181,18 @@ def test_short_clean_texts_are_kept_beside_long_ones(spark):
     assert len(kept & set(range(40))) >= 30 and len(kept) >= 108
 
 
+def test_rare_insults_are_learned_from_texts_that_share_common_words(spark):
+    # Made-up words stand for the insults; each is in 1 % of the toxic texts.
+    rng = random.Random(4)
+    rows = []
+    for i in range(1000):
+        words = ["the", "and", *(f"w{rng.randrange(300)}word" for _ in range(20))]
+        rows.append((int(i < 500), " ".join([*words, f"{chr(97 + i % 100 // 10)}{chr(97 + i % 10)}zzgrub"] if i < 500 else words)))
+    stems = learn_stems(spark.createDataFrame(rows, "toxic long, text string"))
+    insults = {f"{a}{b}zzgrub" for a in "abcdefghij" for b in "abcdefghij"}
+    assert all(any(w.startswith(s) for s in stems) for w in insults)
+
+
 def test_toxicity_on_held_out_documents(spark, tables_root):
     folder = str(tables_root / "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
