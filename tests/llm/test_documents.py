@@ -98,6 +98,15 @@ def test_fuzzy_lines_keep_one_of_each_component(spark):
     assert {(1, f"{other}\n{line}\n\nshort"), (2, "short"), (3, "x"), (3, None), (901, "")} <= texts
 
 
+def test_lines_without_spaces_are_compared_whole(spark):
+    # Made-up addresses and sentences that only begin alike.
+    rng = random.Random(8)
+    urls = ["https://www." + "".join(rng.choice("abcdefgh/") for _ in range(60)) for _ in range(4)]
+    han = ["今天天气很好我们一起去公园" + "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(40)) for _ in range(3)]
+    docs = frame(spark, [(i, t) for i, t in enumerate([*urls, *han, urls[0] + "x", han[1] + "。"])])
+    assert {r.doc_id: r.removed for r in repeated_lines(docs).collect()} == {7: [0], 8: [0]}
+
+
 def test_benchmark_items_are_found_whole_and_lightly_edited(spark):
     rng = random.Random(5)
     items = [" ".join(f"i{rng.randrange(99999)}" for _ in range(n)) for n in (20, 40, 60)]
