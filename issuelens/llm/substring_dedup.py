@@ -1,12 +1,9 @@
-"""Removal of word passages that occur more than once, by relative
-Lempel-Ziv parsing.
+"""Removal of word passages that occur more than once.
 
-The whole collection is the reference. It is indexed in blocks (see
-``passages``), and each document is factored against them from left to right:
-a factor goes on while the following block is also found elsewhere. Where a
-block is found only in part a factor ends, and the windows across its boundary
-are looked up one by one in the index of that block's reference texts. What
-lies in factors of at least ``min_words`` words is a duplicate span.
+Every window of ``min_words`` words whose words also stand elsewhere in the
+collection is found exactly (see ``passages``): blocks of windows that are equal
+as a whole are repeated, and where blocks differ their windows are hashed and
+counted one by one. What lies in repeated windows is a duplicate span.
 
 Spans are judged on the input, so every copy of a passage goes, the first one
 too. Null and empty texts have no words and no spans. Rows that share a doc_id
@@ -35,8 +32,7 @@ from issuelens.llm.tables import map_rows
 
 
 def unmatched_windows(group: list[Block], w: Windows) -> Iterator[tuple[int | None, int, int]]:
-    """Windows of reference blocks that no factor covers: those whose words
-    stand at only one place of the reference."""
+    """Windows whose words stand at only one place of the collection."""
     group = first_places(group)
     hashes, copies = [], []
     for b in group:
