@@ -18,8 +18,11 @@ from issuelens.llm.byte_bpe import encode_texts
 from issuelens.llm.decontaminate import find_benchmark_items
 from issuelens.llm.fertility import judge_fertility
 from issuelens.llm.jaccard_join import join_similar
+from issuelens.llm.lexical_search import rank_documents
 from issuelens.llm.line_dedup import repeated_lines
+from issuelens.llm.order_minhash import measure_edits
 from issuelens.llm.sharding import even_tree, place_documents
+from issuelens.llm.source_audit import audit_sources
 from issuelens.llm.substring_dedup import remove_repeated_passages
 from issuelens.llm.suffix_dedup import remove_repeated_strings
 from issuelens.llm.tables import read_table
@@ -127,3 +130,21 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.col("sha256").alias("kept_sha256"),
     )
+
+
+def item_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents most like each benchmark item in their words, to see
+    where an evaluation may have leaked from."""
+    return rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How each source of a language differs from the others in its words, and
+    by which words, to find sources that spoil a mix."""
+    return audit_sources(read_table(spark, folder, "documents"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """A fingerprint of each document, with its likeness to an edited copy and
+    to another document as a measure of how well it tells the two apart."""
+    return measure_edits(read_table(spark, folder, "documents"))
