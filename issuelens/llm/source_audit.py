@@ -180,18 +180,17 @@ def audit_sources(docs: DataFrame, min_docs: int = 10, top: int = 10, block: int
     the words in at least ``min_docs`` documents of the language; ``block`` is
     the number of counts compared at once."""
     counts = stored(kept_words(count_words(docs), min_docs), "word-counts")
+    blocks = counts.count() // block + 1
     groups = counts.groupBy("lang", "source").agg(F.sum("n").alias("n"))
-    sizes = counts.groupBy("lang").agg(
-        F.count("term").alias("rows"), F.count_distinct("term").alias("vocabulary")
-    )
-    sizes = sizes.withColumn("blocks", F.ceil(F.greatest("rows", F.lit(1)) / block))
+    sizes = counts.groupBy("lang").agg(F.count_distinct("term").alias("vocabulary"))
     # Every block of a vocabulary gets all the sources of its language.
     every = groups.join(sizes, "lang").select(
-        "lang", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
+        "lang", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"),
         "source", F.lit(None).cast("string").alias("term"), "n", "vocabulary",
     )
-    dealt = counts.filter("term IS NOT NULL").join(sizes, "lang").select(
-        "lang", F.pmod(F.xxhash64("term"), F.col("blocks")).alias("block"), "source", "term", "n", "vocabulary"
+    dealt = counts.filter("term IS NOT NULL").select(
+        "lang", F.pmod(F.xxhash64("term"), F.lit(blocks)).cast("int").alias("block"), "source", "term", "n",
+        F.lit(None).cast("long").alias("vocabulary"),
     )
     schema = "lang string, source string, part string, item string, value long"
     found = stored(
