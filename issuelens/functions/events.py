@@ -1,11 +1,11 @@
-"""Parsing of event JSON (archive lines and raw topic messages) with one
-declared-schema parse per line."""
+"""Parsing of event JSON (archive lines and raw topic messages): each line is
+parsed once, with a declared schema."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, functions as F, types as T
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from issuelens.schemas import EVENT_SCHEMA
 
@@ -19,20 +19,24 @@ _PARSE_OPTIONS = {
 DIGITS = r"\A[0-9]+\z"
 
 
-def parse_event(text: Column, event: T.StructType = EVENT_SCHEMA) -> Column:
-    """Struct of the declared paths of an ``event``, or NULL when the text is not one
-    JSON object. Paths that are missing or null are NULL.
+def parse_event(df: DataFrame, text: str, event: T.StructType = EVENT_SCHEMA) -> DataFrame:
+    """``df`` with ``_e``: the declared paths of an ``event``, or NULL when the
+    text is not one JSON object. Paths that are missing or null are NULL.
 
     A JSON parser stops at the end of the first value and so accepts anything
-    behind it. The text is therefore parsed as the only element of a list with
-    a marker after the list, which comes back only if the whole text was read.
-    The marker is new for each query, so no input can contain it."""
+    behind it. The text is therefore parsed as the first of two elements of a
+    list. The second holds a marker that is new for each query. A text that
+    closes the list itself loses the marker, and one with further values makes
+    the list longer."""
     marker = uuid.uuid4().hex
-    wrapped = F.concat(F.lit('{"event":['), text, F.lit(f'],"end":"{marker}"}}'))
-    schema = T.StructType().add("event", T.ArrayType(event)).add("end", "string")
-    parsed = F.from_json(wrapped, schema, _PARSE_OPTIONS)
-    whole = (parsed["end"] == marker) & (F.size(parsed["event"]) == 1) & text.rlike(r"\A[ \t\r\n]*\{")
-    return F.when(whole, F.get(parsed["event"], 0))
+    listed = F.concat(F.lit("["), F.col(text), F.lit(f',{{"end":"{marker}"}}]'))
+    schema = T.ArrayType(T.StructType([*event.fields, T.StructField("end", T.StringType())]))
+    # A generator makes the parsed list, for the optimizer would copy a plain
+    # expression into every field that is read from it, and parse once for each.
+    parsed = F.from_json(listed, schema, _PARSE_OPTIONS)
+    df = df.select("*", F.inline(F.array(F.struct(parsed.alias("_list")))))
+    whole = (F.size("_list") == 2) & (F.get("_list", F.lit(1))["end"] == marker)
+    return df.withColumn("_e", F.when(whole, F.get("_list", F.lit(0)))).drop("_list")
 
 
 def variant_kind(v: Column) -> Column:

@@ -24,7 +24,7 @@ def normalize_request_repos(requests: DataFrame) -> DataFrame:
     return requests.withColumn("repository", strip_spaces(F.col("repository")))
 
 
-def _with_context(requests: DataFrame, block_turns: int = 1024) -> DataFrame:
+def with_context(requests: DataFrame, block_turns: int = 1024) -> DataFrame:
     """Questions with ``repository`` carried: the last non-empty name at or
     before each turn of its session.
 
@@ -71,13 +71,13 @@ def carry_repo_context(requests: DataFrame) -> DataFrame:
     """Give each question without a repository the last non-empty repository
     named at or before it in its conversation. Retried questions (same
     session and turn) count once; sessions never share context."""
-    return _with_context(requests).drop("fallback_text")
+    return with_context(requests).drop("fallback_text")
 
 
 def asked_repos(requests: DataFrame) -> DataFrame:
-    """The repository names that questions with a computed answer refer to."""
-    asked = F.col("intent").isin(OPEN_ISSUES, MOST_CLOSED) & F.col("repository").isNotNull()
-    return _with_context(requests).where(asked).select("repository").distinct()
+    """The repository names in the questions. Carrying a name over to further
+    questions adds none."""
+    return normalize_request_repos(requests.select("repository")).where("repository <> ''").distinct()
 
 
 def answer_statistics(counts: DataFrame, count_column: str, closers: DataFrame) -> DataFrame:
@@ -92,10 +92,10 @@ def answer_statistics(counts: DataFrame, count_column: str, closers: DataFrame)
     )
 
 
-def answers_with_results(requests: DataFrame, stats: DataFrame) -> DataFrame:
-    """Every question with its text, whether it was computed, and the values
+def answers_with_results(questions: DataFrame, stats: DataFrame) -> DataFrame:
+    """Every question of :func:`with_context` with its text, whether it was computed, and the values
     behind it (``user``, ``closed_count``)."""
-    joined = _with_context(requests).join(
+    joined = questions.join(
         stats, F.col("repository") == F.col("reponame"), "left"
     )
     asks_open = (F.col("intent") == OPEN_ISSUES) & F.col("repository").isNotNull()
@@ -124,7 +124,7 @@ def answers_with_results(requests: DataFrame, stats: DataFrame) -> DataFrame:
 def answer_chat_requests(requests: DataFrame, stats: DataFrame) -> DataFrame:
     """One answer per question: the open-issues or top-closer sentence, else
     the assistant's own fallback text."""
-    return answers_with_results(requests, stats).select(
+    return answers_with_results(with_context(requests), stats).select(
         *REQUEST_KEY, "intent", "repository", "text", "answered"
     )
 

@@ -19,7 +19,7 @@ from issuelens.functions.events import (
 from issuelens.functions.times import file_hour_start, parse_utc
 from issuelens.functions.wire import DECODED_FIELDS, decode_wire, encode_wire
 from issuelens.operators.table import latest_per_key
-from issuelens.schemas import EVENT_SCHEMA, ISSUE_COLUMNS, TEXT_COLUMNS
+from issuelens.schemas import EVENT_SCHEMA, EVENT_TEXT_SCHEMA, ISSUE_COLUMNS, TEXT_COLUMNS
 from issuelens.sources.topics import decode_messages
 
 BAD_JSON = "bad_json"
@@ -50,10 +50,7 @@ _FLAT_PATHS = {
 def parse_events(df: DataFrame, text: str, event: T.StructType = EVENT_SCHEMA) -> DataFrame:
     """Add ``_e`` (the parsed event), ``_object`` (the text is a JSON object)
     and ``type`` (the event type when it is a JSON string, else NULL)."""
-    # The parse is produced by a generator: filters on parsed fields cannot be
-    # pushed below it, so the optimizer does not inline the parser once per
-    # referenced field and each line is parsed exactly once.
-    parsed = df.select("*", F.inline(F.array(F.struct(parse_event(F.col(text), event).alias("_e")))))
+    parsed = parse_event(df, text, event)
     return parsed.withColumn("_object", F.col("_e").isNotNull()).withColumn(
         "type", F.when(F.col("_object"), json_string(F.col("_e.type")))
     )
@@ -82,12 +79,12 @@ def is_issue_type(type_col: F.Column) -> F.Column:
 # Archive lines
 
 
-def _parsed_lines(lines: DataFrame) -> DataFrame:
+def _parsed_lines(lines: DataFrame, event: T.StructType = EVENT_SCHEMA) -> DataFrame:
     """Every stored line parsed, copies included. Copies of a line are whole-row
     copies, so callers project what they need first and then drop copies
     (``distinct()`` on small projections, one row per (file, line_no) where
     the line itself is kept): the shuffle carries only what is returned."""
-    return parse_events(lines.select("file", "line_no", "line"), "line")
+    return parse_events(lines.select("file", "line_no", "line"), "line", event)
 
 
 def _one_per_line(rows: DataFrame) -> DataFrame:
@@ -101,7 +98,7 @@ def archive_events(lines: DataFrame) -> DataFrame:
     """One typed row per archive line that parses as a JSON object, all event
     types, with the raw line kept for republishing."""
     return (
-        _parsed_lines(lines)
+        _parsed_lines(lines, EVENT_TEXT_SCHEMA)
         .where("_object")
         .select(
             "file",
@@ -109,7 +106,7 @@ def archive_events(lines: DataFrame) -> DataFrame:
             F.col("_e.id").alias("event_id"),
             "type",
             F.col("_e.created_at").alias("created_at"),
-            variant_text(F.col("_e.repo.id")).alias("repo_id"),
+            F.col("_e.repo.id").alias("repo_id"),
             F.col("_e.repo.name").alias("repo_name"),
             F.col("_e.actor.login").alias("actor_login"),
             F.col("_e.payload.action").alias("action"),
@@ -137,23 +134,21 @@ def archive_rejects(lines: DataFrame) -> DataFrame:
 
 
 def archive_event_type_counts(lines: DataFrame) -> DataFrame:
-    """Events per exact type among lines that parse as JSON objects (type NULL
-    when missing or not text), and whether the producer filter keeps them."""
+    """Events per exact type among lines that parse as JSON objects, and whether
+    the producer filter keeps them. Lines whose type is missing or not text
+    are counted together under NULL."""
     typed = (
         _parsed_lines(lines)
         .where("_object")
         .select(
             "file",
             "line_no",
-            F.when(F.col("_e.type").isNotNull(), variant_text(F.col("_e.type"))).alias("type"),
-            is_issue_type(F.col("type")).alias("_kept"),
+            "type",
         )
         .distinct()
     )
-    return typed.groupBy("type").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.max("_kept").alias("kept"),
-    )
+    counted = typed.groupBy("type").agg(F.count(F.lit(1)).alias("events"))
+    return counted.withColumn("kept", is_issue_type(F.col("type")))
 
 
 def publish_events(lines: DataFrame) -> DataFrame:
@@ -161,13 +156,13 @@ def publish_events(lines: DataFrame) -> DataFrame:
     keyed by the repository id's text, the event as JSON value. The line
     itself is valid JSON for the event, so it is published as it is."""
     return (
-        _parsed_lines(lines)
+        _parsed_lines(lines, EVENT_TEXT_SCHEMA)
         .where(F.col("_object") & is_issue_type(F.col("type")))
         .select(
             "file",
             "line_no",
             F.col("_e.id").alias("event_id"),
-            variant_text(F.col("_e.repo.id")).alias("key"),
+            F.col("_e.repo.id").alias("key"),
             F.col("line").alias("value"),
         )
         .transform(_one_per_line)
@@ -315,9 +310,9 @@ def repeated_archive_events(lines: DataFrame) -> DataFrame:
 def flatten_event_messages(messages: DataFrame) -> DataFrame:
     """The twelve flat fields of every raw event message, ``seq`` being the
     offset; no filter, repeats kept. The repository id stays unvalidated text."""
-    parsed = parse_events(decode_messages(messages), "value")
+    parsed = parse_events(decode_messages(messages), "value", EVENT_TEXT_SCHEMA)
     return parsed.select(
-        variant_text(F.col("_e.repo.id")).alias("repoid_text"),
+        F.col("_e.repo.id").alias("repoid_text"),
         *flat_fields(),
         F.col("offset").alias("seq"),
     )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from issuelens.operators import activity, answers, closers, identity, ingest, issues, register, resolve, similar, table
 from issuelens.plans import jobs
 from issuelens.schemas import ISSUE_COLUMNS
-from issuelens.session import new_run_folder
+from issuelens.session import new_run_folder, stored
 from issuelens.sources import issue_table, tables
 
 CLOSER_COLUMNS = ["repoid", "eventtime", "reponame", "user", "eventtype", "issuestate", "seq"]
@@ -438,29 +438,27 @@ def _answer_stats(current: DataFrame, count_closed: bool) -> DataFrame:
 
 
 def _asked_issues(spark: SparkSession, folder: str) -> DataFrame:
-    """The keyed table of the repositories that the chat questions name."""
+    """The keyed table of the repositories that the chat questions name. It is
+    stored, for the counts and the closers all read it."""
     names = answers.asked_repos(tables.chat_requests(spark, folder))
     log = table.rows_of_repos(tables.issue_log(spark, folder), names)
-    return table.current_issues(log, _ANSWER_COLUMNS)
+    return stored(table.current_issues(log, _ANSWER_COLUMNS), "asked-issues")
 
 
-def _answers(
-    spark: SparkSession, folder: str, count_closed: bool = False, current: DataFrame | None = None
-) -> DataFrame:
-    current = current if current is not None else _asked_issues(spark, folder)
-    stats = _answer_stats(current, count_closed)
-    return answers.answers_with_results(tables.chat_requests(spark, folder), stats)
+def _answers(spark: SparkSession, folder: str, current: DataFrame, count_closed: bool = False) -> DataFrame:
+    questions = answers.with_context(tables.chat_requests(spark, folder))
+    return answers.answers_with_results(questions, _answer_stats(current, count_closed))
 
 
 def answer_chat_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Answers to every chat question, counting open issues."""
-    return _answers(spark, folder).select(*answers.REQUEST_KEY, "intent", "repository", "text", "answered")
+    return _answers(spark, folder, _asked_issues(spark, folder)).select(*answers.REQUEST_KEY, "intent", "repository", "text", "answered")
 
 
 def answer_chat_requests_closed_events(spark: SparkSession, folder: str) -> DataFrame:
     """Answers to every chat question, counting closed issue events as the
     original endpoint does."""
-    return _answers(spark, folder, count_closed=True).select(
+    return _answers(spark, folder, _asked_issues(spark, folder), count_closed=True).select(
         *answers.REQUEST_KEY, "intent", "repository", "text", "answered"
     )
 
@@ -476,9 +474,7 @@ def resolve_request_repos(spark: SparkSession, folder: str) -> DataFrame:
 def answer_result_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The rows accompanying each computed answer."""
     current = _asked_issues(spark, folder)
-    return answers.answer_result_rows(
-        _answers(spark, folder, current=current), issues.open_issues(current)
-    )
+    return answers.answer_result_rows(_answers(spark, folder, current), issues.open_issues(current))
 
 
 def unmatched_request_repos(spark: SparkSession, folder: str) -> DataFrame:
@@ -491,4 +487,4 @@ def unmatched_request_repos(spark: SparkSession, folder: str) -> DataFrame:
 
 def chat_intent_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Questions and computed answers per intent."""
-    return answers.chat_intent_summary(_answers(spark, folder))
+    return answers.chat_intent_summary(_answers(spark, folder, _asked_issues(spark, folder)))

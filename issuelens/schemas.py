@@ -85,6 +85,13 @@ EVENT_SCHEMA = _struct(
     ),
 )
 
+# The same with the repository id as text, for jobs that pass it on unread:
+# a string's content or a number's digits, however many.
+EVENT_TEXT_SCHEMA = _struct(
+    *[(f.name, f.dataType) for f in EVENT_SCHEMA.fields if f.name != "repo"],
+    ("repo", _struct(("id", _S), ("name", _S))),
+)
+
 _LOGIN = _struct(("login", _S))
 
 # What the register of issues reads besides: an issue's number, author and

@@ -64,3 +64,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     there. Reliable checkpoints survive the loss of an executor."""
     work_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder of the shared work storage and read from
+    there: for a result that several branches of a query read, which would
+    else be computed for each of them."""
+    path = new_run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from issuelens.functions.text import api_record_json, sse_frame
 from issuelens.functions.wire import encode_wire
 from issuelens.operators import ingest
-from issuelens.schemas import ISSUE_ROW_SCHEMA, TEXT_COLUMNS
+from issuelens.schemas import EVENT_TEXT_SCHEMA, ISSUE_ROW_SCHEMA, TEXT_COLUMNS
 from issuelens.sources import issue_table
 from issuelens.sources.topics import decode_messages
 
@@ -59,8 +59,8 @@ def wire_messages(messages: DataFrame) -> DataFrame:
     """``(offset, key, value)``: the input offset and key, and the wire line of
     the message's twelve flat fields."""
     decoded = messages.select("offset", "key", F.col("value").cast("string").alias("value"))
-    parsed = ingest.parse_events(decoded, "value")
-    fields = [ingest.variant_text(F.col("_e.repo.id"))] + ingest.flat_fields()
+    parsed = ingest.parse_events(decoded, "value", EVENT_TEXT_SCHEMA)
+    fields = [F.col("_e.repo.id")] + ingest.flat_fields()
     return parsed.select("offset", "key", encode_wire(fields).alias("value"))
 
 

@@ -76,4 +76,4 @@ def test_type_counts_keep_case_apart(spark):
     got = {r["type"]: (r["events"], r["kept"]) for r in ingest.archive_event_type_counts(_lines(spark)).collect()}
     assert got["IssuesEvent"][1] is True and got["ISSUESEVENT"] == (1, True)
     assert got["PushEvent"] == (1, False)
-    assert got[None] == (2, False)
+    assert got[None] == (3, False)  # missing, null and a number

@@ -46,7 +46,7 @@ def test_context_carry_is_independent_of_block_size(spark, block):
     df = spark.createDataFrame(rows, REQUEST_SCHEMA)
     got = {
         (r["session_id"], r["turn"]): (r["intent"], r["repository_given"], r["repository"])
-        for r in answers._with_context(df, block_turns=block).collect()
+        for r in answers.with_context(df, block_turns=block).collect()
     }
     assert got == _expected_context(rows)
 

@@ -38,12 +38,27 @@ def lines_of(spark, texts):
 def test_only_whole_json_objects_are_events(spark):
     good = event(1)
     broken = [good + " xyz", good + good, good + "}", good + ',"b":2', good.replace('"', "'"), '{"id":NaN}', "[1]", "1", ""]
+    # Texts that close the list which they are parsed in.
+    broken += [good + '],"event":[' + good, good + "]", good + ',{"end":"x"}]', good + "," + good]
     lines = lines_of(spark, [good, f" {good} ", *broken])
     assert {r.line_no for r in ingest.archive_events(lines).collect()} == {0, 1}
     rejects = {r.line_no: r.reason for r in ingest.archive_rejects(lines).collect()}
     assert rejects == {i: "bad_json" for i in range(2, len(broken) + 2)}
 
 
+def test_types_are_counted_by_their_text_alone(spark):
+    types = ['"5"', "5", "null", '{"a":1}', '"IssuesEvent"', '"IssuesEvent"']
+    lines = lines_of(spark, [f'{{"type":{t}}}' for t in types] + ["{}"])
+    counts = {r.type: (r.events, r.kept) for r in ingest.archive_event_type_counts(lines).collect()}
+    assert counts == {"5": (1, False), None: (4, False), "IssuesEvent": (2, True)}
+
+
+def test_long_ids_pass_through_unchanged(spark):
+    digits = "7" * 42
+    line = event(1).replace('"id": 5,', f'"id": {digits},')
+    assert [r.key for r in ingest.publish_events(lines_of(spark, [line])).collect()] == [digits]
+
+
 def test_ids_are_digits_to_the_last_character(spark):
     rows = ingest.archive_issue_rows(lines_of(spark, [event("9\n"), event("10")])).collect()
     assert [r.seq for r in rows] == [10]

@@ -11,7 +11,9 @@ from pathlib import Path
 
 import pytest
 
+from issuelens.operators import answers
 from issuelens.plans import queries
+from issuelens.sources import tables
 
 BATCH = [
     name
@@ -78,8 +80,18 @@ def test_library_never_collects():
             assert call not in text, f"{path.name} uses {call}"
 
 
-def test_chat_answers_read_only_the_repositories_asked_about(spark, tables_root):
-    plan = queries.answer_chat_requests(spark, str(tables_root / "odd"))._jdf.queryExecution().optimizedPlan().toString()
-    keyed_reads = plan.split("Window [row_number()")[1:]
-    keyed = [r for r in keyed_reads if re.search(r"windowspecdefinition\(repoid#\w+, eventtime#", r.split("\n")[0])]
-    assert keyed and all("LeftSemi" in r for r in keyed)
+def test_chat_answers_share_one_read_of_the_repositories_asked_about(spark, tables_root):
+    folder = str(tables_root / "odd")
+    plan = queries.answer_chat_requests(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") <= 12 and "issue_log" not in plan
+    asked = {r.repository for r in answers.asked_repos(tables.chat_requests(spark, folder)).collect()}
+    log = tables.issue_log(spark, folder)
+    ids = {r.repoid for r in log.where("repoid IS NOT NULL").collect() if r.reponame in asked}
+    stored = {r.repoid for r in queries._asked_issues(spark, folder).collect()}
+    assert stored == ids and len(ids) < log.select("repoid").distinct().count()
+
+
+@pytest.mark.parametrize("name", ["archive_to_issue_table", "read_archive_events", "flatten_event_messages", "issue_register"])
+def test_each_line_is_parsed_once(spark, tables_root, name):
+    df = getattr(queries, name)(spark, str(tables_root / "sf0.001"))
+    assert df._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
