@@ -169,6 +169,23 @@ def publish_events(lines: DataFrame) -> DataFrame:
     )
 
 
+def producer_lines(lines: DataFrame) -> DataFrame:
+    """The lines that concern the producer, parsed once: with ``reason`` NULL
+    those it publishes under ``key``, else those it sets aside."""
+    parsed = _parsed_lines(lines, EVENT_TEXT_SCHEMA).withColumn("reason", _reject_reason())
+    concerned = parsed.where(F.col("reason").isNotNull() | is_issue_type(F.col("type")))
+    return concerned.select("file", "line_no", F.col("_e.repo.id").alias("key"), "reason", "line")
+
+
+def archive_offset() -> F.Column:
+    """The topic offset of an archive line, from its hour and its number: the
+    same however often and in whatever batch the file is read, and greater for
+    later files. A file without an hour in its name is an error."""
+    hour = F.unix_seconds(file_hour_start(F.col("file"))) / 3600
+    wrong = F.raise_error(F.concat(F.lit("no archive hour in the file name "), F.col("file"))).cast("long")
+    return F.coalesce(F.shiftleft(hour.cast("long"), 32) + F.col("line_no"), wrong)
+
+
 def _archive_issue_candidates(
     lines: DataFrame, event: T.StructType = EVENT_SCHEMA, more: dict[str, F.Column] | None = None
 ) -> DataFrame:

@@ -13,11 +13,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from issuelens.functions.events import digits_to_long
 from issuelens.operators import ingest, table
 from issuelens.schemas import ISSUE_COLUMNS, ISSUE_ROW_SCHEMA
-from issuelens.sources import issue_table
+from issuelens.sources import files, issue_table
 from issuelens.sources.topics import message_columns
 
-VERSION_PREFIX = "version="
-
 
 def ingest_archive(lines: DataFrame, log: str, rejects: str, writer: str = "archive") -> str:
     """Append the flat issue rows of a batch of archive lines to the issue log
@@ -33,31 +31,28 @@ def ingest_archive(lines: DataFrame, log: str, rejects: str, writer: str = "arch
     return batch
 
 
-def compact_log(spark: SparkSession, log: str, target: str) -> None:
-    """Write the events of an issue log, each once, as the first batch of a new
-    log in ``target``, in files of the size that adaptive execution aims at.
+def compact_log(spark: SparkSession, log: str) -> None:
+    """Replace the finished batches of an issue log by one that holds their
+    events, each once, in files of the size that adaptive execution aims at.
 
-    The old log is only read, so a run that dies loses nothing and can be
-    repeated with another target. Once it is done, loads and readers are
-    pointed at ``target``, and the old log can be removed. Every event stays,
+    Readers and loads keep their path. They see the old batches until a single
+    last step puts the new one in their place, so a run that dies before loses
+    nothing, and batches that are written meanwhile stay. Every event stays,
     also those that the keyed read passes over; only copies, which have the
-    same ``seq``, are dropped."""
-    if _exists(spark, target):
-        raise ValueError(f"{target} exists already")
-    events = table.latest_per_key(issue_table.read_issue_log(spark, log), ("seq",))
-    issue_table.write_batch(events.select(*ISSUE_COLUMNS), target, "compacted", 0)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+    same ``seq``, are dropped. The replaced folders are kept for readers that
+    have already begun, and are no longer read afterwards."""
+    batches = issue_table.finished_batches(spark, log)
+    if not batches:
+        return
+    rows = issue_table.read_parts(spark, issue_table.compacted_part(spark, log) + [f"{log}/{b}" for b in batches])
+    issue_table.replace_batches(spark, log, table.latest_per_key(rows, ("seq",)).select(*ISSUE_COLUMNS), batches)
 
 
 def _next_offset(spark: SparkSession, topic: str, fmt: str) -> int:
     """One more than the greatest offset stored in a topic, 0 for a new one."""
-    if not _exists(spark, topic):
+    if not files.exists(spark, topic):
         return 0
-    stored = spark.read.schema("offset long").format(fmt).load(topic)
+    stored = spark.read.schema("offset long").option("recursiveFileLookup", "true").format(fmt).load(topic)
     return stored.agg(F.coalesce(F.max("offset") + 1, F.lit(0))).first()[0]
 
 
@@ -93,36 +88,12 @@ def publish_archive(
 # --- the keyed table as versioned snapshots -----------------------------------
 
 
-def _versions(spark: SparkSession, root: str, complete_only: bool = True) -> list[int]:
-    """Snapshot numbers under ``root``. A snapshot counts as written only when
-    its write committed (the ``_SUCCESS`` marker), so a run that died half way
-    is never read."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    found = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(VERSION_PREFIX):
-            suffix = name[len(VERSION_PREFIX):]
-            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if suffix.isdigit() and (not complete_only or fs.exists(marker)):
-                found.append(int(suffix))
-    return sorted(found)
-
-
-def _version_path(root: str, version: int) -> str:
-    return f"{root.rstrip('/')}/{VERSION_PREFIX}{version:06d}"
-
-
 def read_keyed_table(spark: SparkSession, root: str) -> DataFrame:
     """The latest snapshot of a keyed issue table (empty when none exists)."""
-    versions = _versions(spark, root)
+    versions = files.versions(spark, root)
     if not versions:
         return spark.createDataFrame([], ISSUE_ROW_SCHEMA)
-    return spark.read.schema(ISSUE_ROW_SCHEMA).parquet(_version_path(root, versions[-1]))
+    return spark.read.schema(ISSUE_ROW_SCHEMA).parquet(files.version_path(root, versions[-1]))
 
 
 def merge_messages(
@@ -136,12 +107,12 @@ def merge_messages(
     Merging the same messages again gives the same table. ``base`` seeds an
     empty table, for example with an existing issue log. Returns the path of
     the new snapshot."""
-    versions = _versions(spark, root)
+    versions = files.versions(spark, root)
     old = read_keyed_table(spark, root) if versions else base
     new_rows = ingest.valid_wire_rows(messages)
     merged = table.current_issues(old.unionByName(new_rows) if old is not None else new_rows)
-    taken = _versions(spark, root, complete_only=False)
-    target = _version_path(root, (taken[-1] + 1) if taken else 1)
+    taken = files.versions(spark, root, complete_only=False)
+    target = files.version_path(root, (taken[-1] + 1) if taken else 1)
     merged.write.mode("errorifexists").parquet(target)
     ingest.wire_line_rejects(messages).write.mode("overwrite").parquet(
         f"{rejects.rstrip('/')}/{target.rsplit('/', 1)[-1]}"

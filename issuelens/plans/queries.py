@@ -12,10 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from issuelens.operators import activity, answers, closers, identity, ingest, issues, register, resolve, similar, table
-from issuelens.plans import jobs
 from issuelens.schemas import ISSUE_COLUMNS
-from issuelens.session import new_run_folder, stored
-from issuelens.sources import issue_table, tables
+from issuelens.session import stored
+from issuelens.sources import tables
 
 CLOSER_COLUMNS = ["repoid", "eventtime", "reponame", "user", "eventtype", "issuestate", "seq"]
 ISSUE_VIEW_COLUMNS = [
@@ -349,13 +348,6 @@ def similar_issues(spark: SparkSession, folder: str) -> DataFrame:
     return similar.similar_issues(issues.where(~F.col("pull_request")))
 
 
-def compact_issue_log(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored issue log, compacted into few files and read back."""
-    target = new_run_folder(spark, "compacted-log")
-    jobs.compact_log(spark, tables.table_path(folder, "issue_log"), target)
-    return issue_table.read_issue_log(spark, target)
-
-
 def late_archive_events(spark: SparkSession, folder: str) -> DataFrame:
     """Per archive file: events from before the file's hour."""
     return ingest.late_archive_events(tables.archive_lines(spark, folder))

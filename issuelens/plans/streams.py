@@ -97,6 +97,18 @@ def live_issue_feed(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(sink).select("offset", "frame")
 
 
+def live_feed_from_latest(
+    spark: SparkSession, folder: str, joined: str = "2024-03-08T00:00:00Z"
+) -> DataFrame:
+    """The live feed of a viewer who first connected at the time ``joined``:
+    one frame per storable message written from then on."""
+    run = new_run_folder(spark, "live_feed_from_latest")
+    messages = tables.read_table_stream(spark, folder, "issue_messages")
+    sink = f"{run}/frames"
+    jobs.start_feed(messages, sink, f"{run}/checkpoint", latest=True, joined=joined).awaitTermination()
+    return spark.read.parquet(sink).select("offset", "frame")
+
+
 def stream_archive_to_issue_table(spark: SparkSession, folder: str) -> DataFrame:
     """Archive lines ingested as a stream into the issue table, read with one
     row per event id."""

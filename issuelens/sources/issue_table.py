@@ -5,13 +5,23 @@ number. A streaming query's writer carries the query's id, which its
 checkpoint keeps: after a restart a retried micro-batch replaces its own
 folder, while a query with a new checkpoint, which counts its batches from 0
 again, never touches what others stored. A message read again by such a query
-adds a row with the same ``seq``, which the keyed read absorbs."""
+adds a row with the same ``seq``, which the keyed read absorbs.
+
+Compaction writes the rows of many batches into one hidden folder and then a
+numbered note that names this folder and the batches it stands for. Readers go
+by the latest note, so they change over in one step."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from issuelens.schemas import ISSUE_COLUMNS, ISSUE_ROW_SCHEMA
+from issuelens.sources import files
+
+COMPACTED = "_compacted"
+NOTE_SCHEMA = "part string, replaced array<string>"
 
 
 def batch_folder(root: str, writer: str, batch_id: int | str) -> str:
@@ -35,6 +45,42 @@ def write_batch(
     rows.write.mode("overwrite").format(fmt).save(batch_folder(root, writer, batch_id))
 
 
+def _latest_note(spark: SparkSession, root: str):
+    """What the last compaction replaced and by what, or None."""
+    notes = f"{root.rstrip('/')}/{COMPACTED}"
+    found = files.versions(spark, notes)
+    return spark.read.schema(NOTE_SCHEMA).json(files.version_path(notes, found[-1])).first() if found else None
+
+
+def compacted_part(spark: SparkSession, root: str) -> list[str]:
+    """The folder of the compacted rows, in a list that is empty if there is none."""
+    note = _latest_note(spark, root)
+    return [f"{root.rstrip('/')}/{COMPACTED}/{note.part}"] if note else []
+
+
+def finished_batches(spark: SparkSession, root: str) -> list[str]:
+    """Names of the batches that are written and not yet compacted."""
+    note = _latest_note(spark, root)
+    return sorted(set(files.finished(spark, root)) - set(note.replaced if note else []))
+
+
+def replace_batches(spark: SparkSession, root: str, rows: DataFrame, batches: list[str]) -> None:
+    """Let ``rows`` stand for everything compacted before and for ``batches``."""
+    notes, note = f"{root.rstrip('/')}/{COMPACTED}", _latest_note(spark, root)
+    last = max(files.versions(spark, notes, complete_only=False), default=0)
+    part = f"part-{uuid.uuid4().hex}"
+    rows.write.parquet(f"{notes}/{part}")
+    replaced = sorted({*batches, *(note.replaced if note else [])})
+    # Fails if another compaction has taken the number meanwhile.
+    spark.createDataFrame([(part, replaced)], NOTE_SCHEMA).coalesce(1).write.mode("errorifexists").json(
+        files.version_path(notes, last + 1)
+    )
+
+
+def read_parts(spark: SparkSession, paths: list[str], schema=ISSUE_ROW_SCHEMA, fmt: str = "parquet") -> DataFrame:
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").format(fmt).load(paths)
+
+
 def read_log(
     spark: SparkSession,
     root: str,
@@ -43,8 +89,11 @@ def read_log(
     fmt: str = "parquet",
 ) -> DataFrame:
     """All rows of a log, every batch folder, with the declared schema."""
-    df = spark.read.schema(schema).option("recursiveFileLookup", "true").format(fmt).load(root)
-    return df.select(*(columns or [f.name for f in schema.fields]))
+    note, paths = _latest_note(spark, root), [root]
+    if note:
+        later = [name for name in files.visible(spark, root) if name not in set(note.replaced)]
+        paths = [f"{root.rstrip('/')}/{name}" for name in (f"{COMPACTED}/{note.part}", *later)]
+    return read_parts(spark, paths, schema, fmt).select(*(columns or [f.name for f in schema.fields]))
 
 
 def read_issue_log(spark: SparkSession, root: str) -> DataFrame:

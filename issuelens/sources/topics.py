@@ -6,9 +6,12 @@ DataFrame shape, so every job downstream is the same."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from issuelens.schemas import MESSAGE_SCHEMA
+from issuelens.sources import files
 
 
 def read_topic(
@@ -29,10 +32,23 @@ def read_topic(
         reader = spark.readStream if stream else spark.read
         df = reader.format("kafka").options(**opts).load()
         return df.select("offset", "key", "value", "timestamp")
+    opts.setdefault("recursiveFileLookup", "true")
     reader = (spark.readStream if stream else spark.read).schema(MESSAGE_SCHEMA).options(**opts)
     return reader.format(fmt).load(location)
 
 
+def append_once(messages: DataFrame, topic: str, batch: str) -> None:
+    """Add a batch of messages to a Parquet topic, unless it is there already.
+    It appears whole, in one step, so a retried batch repeats nothing and a
+    subscriber never reads half of one."""
+    spark, target = messages.sparkSession, f"{topic.rstrip('/')}/{batch}"
+    if files.exists(spark, target):
+        return
+    hidden = f"{topic.rstrip('/')}/_{batch}-{uuid.uuid4().hex}"
+    messages.select(*MESSAGE_SCHEMA.names).write.parquet(hidden)
+    files.rename(spark, hidden, target)
+
+
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Message bytes to UTF-8 text, key and value, nothing else changed."""
     return messages.select(

@@ -16,8 +16,9 @@ from issuelens.functions.text import api_record_json, sse_frame
 from issuelens.functions.wire import encode_wire
 from issuelens.operators import ingest
 from issuelens.schemas import EVENT_TEXT_SCHEMA, ISSUE_ROW_SCHEMA, TEXT_COLUMNS
-from issuelens.sources import issue_table
-from issuelens.sources.topics import decode_messages
+from issuelens.sources import files, issue_table
+from issuelens.sources.archive import read_archive_files
+from issuelens.sources.topics import append_once, decode_messages, message_columns, read_topic
 
 
 def _start(writer, checkpoint: str, trigger: dict | None, query_name: str | None):
@@ -30,6 +31,74 @@ def _start(writer, checkpoint: str, trigger: dict | None, query_name: str | None
     return writer
 
 
+# --- archive files -> raw event topic ---------------------------------------
+
+
+def start_publish(
+    lines: DataFrame,
+    topic: str,
+    rejects: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    query_name: str | None = None,
+) -> StreamingQuery:
+    """Run the producer on a stream of archive lines: issue events go to the raw
+    event topic, keyed by repository id, and lines that are no events to the
+    rejects. An offset follows from the file's hour and the line, so a batch
+    that runs again gives the same messages, and it is added only once."""
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        writer = issue_table.stream_writer(batch.sparkSession, "archive", checkpoint)
+        found = ingest.producer_lines(batch).persist()
+        try:
+            messages = found.where("reason IS NULL").withColumn("offset", ingest.archive_offset()).select(
+                *message_columns("key", "line", "offset"), F.current_timestamp().alias("timestamp")
+            )
+            append_once(messages, topic, f"{writer}-{batch_id:012d}")
+            bad = found.where("reason IS NOT NULL").select("file", "line_no", "reason", "line")
+            issue_table.write_batch(bad, rejects, writer, batch_id)
+        finally:
+            found.unpersist()
+
+    return _start(lines.writeStream.foreachBatch(each_batch), checkpoint, trigger, query_name).start()
+
+
+def start_live_ingest(
+    spark: SparkSession, archive: str, root: str, trigger: dict | None = None, options: dict[str, str] | None = None
+) -> list[StreamingQuery]:
+    """The whole way of an event: new archive files are published to the raw
+    event topic, flattened onto the issue topic and loaded into the issue log,
+    all under ``root``, where each step has its checkpoint.
+
+    Without a ``trigger`` the steps run one after another over what is there
+    and stop; with one they run side by side until stopped. Either way a later
+    call goes on where the last one ended. ``options`` go to the readers, for
+    example ``maxFilesPerTrigger``."""
+    event_topic, issue_topic = f"{root}/event_topic", f"{root}/issue_topic"
+    for topic in (event_topic, issue_topic):
+        files.make_folder(spark, topic)
+    steps = [
+        lambda: start_publish(
+            read_archive_files(spark, archive, stream=True, options=options),
+            event_topic, f"{root}/rejected_lines", f"{root}/checkpoints/publish", trigger,
+        ),
+        lambda: start_flatten(
+            read_topic(spark, event_topic, stream=True, options=options),
+            issue_topic, f"{root}/checkpoints/flatten", trigger=trigger,
+        ),
+        lambda: start_load(
+            read_topic(spark, issue_topic, stream=True, options=options),
+            f"{root}/issue_log", f"{root}/rejected_messages", f"{root}/checkpoints/load", trigger=trigger,
+        ),
+    ]
+    queries = []
+    for step in steps:
+        queries.append(step())
+        if trigger is None:
+            queries[-1].awaitTermination()
+    return queries
+
+
 # --- raw event topic -> issue topic -----------------------------------------
 
 
@@ -46,7 +115,7 @@ def start_flatten(
     issue topic. With the Parquet sink the output folder carries its own
     commit log, so every input offset is written exactly once across
     restarts; with ``sink_format="kafka"`` the key and value go to a topic."""
-    out = wire_messages(messages)
+    out = wire_messages(messages).withColumn("timestamp", F.current_timestamp())
     if sink_format == "kafka":
         out = out.select("key", F.col("value").cast("binary").alias("value"))
         writer = out.writeStream.format("kafka").options(**(options or {})).option("topic", sink)
@@ -176,12 +245,17 @@ def read_archive_ingest(spark: SparkSession, table: str) -> DataFrame:
 # --- live feed -----------------------------------------------------------------
 
 
-def live_feed(messages: DataFrame, start: int | None = None, event: str | None = None) -> DataFrame:
+def live_feed(
+    messages: DataFrame, start: int | None = None, event: str | None = None, joined: str | None = None
+) -> DataFrame:
     """``(offset, frame)``: one server-sent-event frame per storable issue-topic
-    message from offset ``start`` on, across all repositories. The frame holds
-    the API record of the decoded fields, NULL as JSON null."""
+    message, across all repositories: all of them, those from offset ``start``
+    on, or those written at or after the time ``joined``. The frame holds the
+    API record of the decoded fields, NULL as JSON null."""
     if start is not None:
         messages = messages.where(F.col("offset") >= F.lit(start))
+    if joined is not None:
+        messages = messages.where(F.col("timestamp") >= F.lit(joined).cast("timestamp"))
     decoded = ingest.decode_wire(decode_messages(messages), "value").where(
         F.col("reason").isNull()
     )
@@ -189,6 +263,17 @@ def live_feed(messages: DataFrame, start: int | None = None, event: str | None =
     return decoded.select("offset", sse_frame(record, event).alias("frame"))
 
 
+def first_connection(spark: SparkSession, checkpoint: str, joined: str | None = None) -> str:
+    """The time at which the subscriber of ``checkpoint`` first connected. The
+    first call keeps it beside the checkpoint: ``joined``, or else now."""
+    path = f"{checkpoint.rstrip('/')}-joined"
+    if not files.exists(spark, f"{path}/_SUCCESS"):
+        time = F.lit(joined).cast("timestamp") if joined else F.current_timestamp()
+        text = F.date_format(F.to_utc_timestamp(time, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+        spark.range(1).select(text.alias("joined")).write.mode("overwrite").json(path)
+    return spark.read.schema("joined string").json(path).first().joined
+
+
 def start_feed(
     messages: DataFrame,
     sink: str,
@@ -198,10 +283,17 @@ def start_feed(
     sink_format: str = "parquet",
     trigger: dict | None = None,
     query_name: str | None = None,
+    latest: bool = False,
+    joined: str | None = None,
 ) -> StreamingQuery:
     """Deliver the feed to one subscriber's sink. Each subscriber has its own
-    checkpoint, so a restart resumes after its last delivered offset."""
-    out = live_feed(messages, start, event)
+    checkpoint, so a restart resumes after its last delivered offset.
+
+    With ``latest`` a new subscriber gets only what is written after it first
+    connected (or after the time ``joined``). That time is kept, so messages
+    written while the subscriber is away reach it when it comes back."""
+    since = first_connection(messages.sparkSession, checkpoint, joined) if latest else None
+    out = live_feed(messages, start, event, since)
     writer = out.writeStream.format(sink_format).outputMode("append")
     writer = _start(writer, checkpoint, trigger, query_name)
     return writer.start() if sink_format in ("console", "memory") else writer.start(sink)

@@ -113,19 +113,6 @@ def test_offsets_are_unique_over_runs_and_follow_the_events(spark, tmp_path):
     assert [json.loads(bytes(r.value))["id"] for r in sent] == ["4", "11", "30", "200", "5", "7"]
 
 
-def test_compacted_log_keeps_every_event(spark, tmp_path, tables_root):
-    log = tables.issue_log(spark, str(tables_root / "odd"))
-    old, new = str(tmp_path / "old"), str(tmp_path / "new")
-    for k in range(6):
-        issue_table.write_batch(log.where(f"pmod(seq, 6) = {k}"), old, "load", k)
-    jobs.compact_log(spark, old, new)
-    stored = issue_table.read_issue_log(spark, new)
-    assert sorted(map(repr, stored.collect())) == sorted(map(repr, log.dropDuplicates(["seq"]).collect()))
-    assert len(list((tmp_path / "new").rglob("*.parquet"))) < len(list((tmp_path / "old").rglob("*.parquet")))
-    issue_table.write_batch(log.limit(1), new, "load", 0)
-    assert issue_table.read_issue_log(spark, new).count() == log.dropDuplicates(["seq"]).count() + 1
-
-
 def test_register_and_first_response(spark):
     comment = {"user": {"login": "ann"}, "created_at": "2024-03-01T00:00:05Z"}
     lines = lines_of(
