@@ -3,6 +3,9 @@
     python -m issuelens.cli list
     python -m issuelens.cli query top_closer_per_repo --tables /data/issues --out /out/top
     python -m issuelens.cli ingest-archive --archive '/data/archive/*.json.gz' --log /data/issue_log --rejects /data/rejects
+    python -m issuelens.cli publish-archive --archive '/data/archive/*.json.gz' --topic /data/event_topic --rejects /data/rejects
+    python -m issuelens.cli live-ingest --archive /data/archive --out /data/live --every "30 seconds"
+    python -m issuelens.cli compact --log /data/issue_log
     python -m issuelens.cli stream-load --topic /data/issue_topic --log /data/issue_log --rejects /data/rejects --checkpoint /ck/load
     python -m issuelens.cli stream-flatten --topic /data/event_topic --out /data/issue_topic --checkpoint /ck/flatten
     python -m issuelens.cli stream-feed --topic /data/issue_topic --out /data/feed --checkpoint /ck/feed-1
@@ -56,6 +59,20 @@ def _parser() -> argparse.ArgumentParser:
     a.add_argument("--log", required=True)
     a.add_argument("--rejects", required=True)
 
+    p = sub.add_parser("publish-archive", help="archive .json.gz files to the raw event topic")
+    p.add_argument("--archive", required=True, help="files or a glob of .json.gz archive files")
+    p.add_argument("--topic", required=True, help="topic folder, or topic name with --kafka")
+    p.add_argument("--rejects", required=True)
+    p.add_argument("--kafka", help="bootstrap servers; writes a Kafka topic")
+
+    v = sub.add_parser("live-ingest", help="archive files as they arrive, through both topics into the issue log")
+    v.add_argument("--archive", required=True, help="folder where hourly .json.gz files appear")
+    v.add_argument("--out", required=True, help="folder for topics, log, rejects and checkpoints")
+    v.add_argument("--every", help="keep running with this trigger interval")
+
+    c = sub.add_parser("compact", help="replace the small batches of an issue log by few files")
+    c.add_argument("--log", required=True)
+
     for name, text in (
         ("stream-load", "issue topic to the issue log"),
         ("stream-flatten", "raw event topic to the issue topic"),
@@ -76,6 +93,9 @@ def _parser() -> argparse.ArgumentParser:
         if name == "stream-feed":
             s.add_argument("--start", type=int, help="first offset to deliver")
             s.add_argument("--event", help="event name of every frame")
+            s.add_argument("--latest", action="store_true", help="only messages after the first start")
+        if name == "stream-flatten":
+            s.add_argument("--to-kafka", action="store_true", help="--out is a Kafka topic of the same brokers")
         if name == "stream-summaries":
             s.add_argument("--method", choices=["buckets", "keys"], default="buckets")
             s.add_argument("--buckets", type=int, default=64)
@@ -109,6 +129,15 @@ def main(argv: list[str] | None = None) -> int:
         job(spark, args.tables, **kwargs).write.mode("overwrite").format(args.format).save(args.out)
     elif args.command == "ingest-archive":
         batch_jobs.ingest_archive(read_archive_files(spark, args.archive), args.log, args.rejects)
+    elif args.command == "publish-archive":
+        sink = {"fmt": "kafka", "options": {"kafka.bootstrap.servers": args.kafka}} if args.kafka else {}
+        batch_jobs.publish_archive(read_archive_files(spark, args.archive), args.topic, args.rejects, **sink)
+    elif args.command == "compact":
+        batch_jobs.compact_log(spark, args.log)
+    elif args.command == "live-ingest":
+        trigger = {"processingTime": args.every} if args.every else None
+        for started in stream_jobs.start_live_ingest(spark, args.archive, args.out, trigger):
+            started.awaitTermination()
     elif args.command == "merge":
         from issuelens.sources.issue_table import read_issue_log
 
@@ -121,7 +150,10 @@ def main(argv: list[str] | None = None) -> int:
         if args.command == "stream-load":
             query = stream_jobs.start_load(source, args.log, args.rejects, args.checkpoint, args.preview, trigger)
         elif args.command == "stream-flatten":
-            query = stream_jobs.start_flatten(source, args.out, args.checkpoint, trigger=trigger)
+            if args.to_kafka and not args.kafka:
+                raise SystemExit("--to-kafka needs --kafka")
+            sink = {"sink_format": "kafka", "options": {"kafka.bootstrap.servers": args.kafka}} if args.to_kafka else {}
+            query = stream_jobs.start_flatten(source, args.out, args.checkpoint, trigger=trigger, **sink)
         elif args.command == "stream-summaries":
             if args.method == "keys":
                 for started in keyed_state.run_pipeline(spark, source, args.out, args.checkpoint, trigger):
@@ -130,7 +162,7 @@ def main(argv: list[str] | None = None) -> int:
             query = summaries.start_summaries(source, args.out, args.checkpoint, args.buckets, trigger)
         else:
             query = stream_jobs.start_feed(
-                source, args.out, args.checkpoint, args.start, args.event, trigger=trigger
+                source, args.out, args.checkpoint, args.start, args.event, trigger=trigger, latest=args.latest
             )
         query.awaitTermination()
     return 0

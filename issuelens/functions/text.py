@@ -58,3 +58,9 @@ def sse_frame(record: Column, event: str | None = None) -> Column:
         parts.append(F.lit(f"event: {event}\n"))
     parts += [F.lit("data: "), record, F.lit("\n\n")]
     return F.concat(*parts)
+
+
+def falling(text: Column) -> Column:
+    """A text that sorts the other way round, so that one ``min`` can prefer
+    late times and, among them, early names."""
+    return F.concat(F.translate(F.hex(text), "0123456789ABCDEF", "FEDCBA9876543210"), F.lit("G"))

@@ -102,6 +102,28 @@ def issue_lifecycle(current: DataFrame) -> DataFrame:
     )
 
 
+def issue_history(current: DataFrame, issue_key: Sequence[str] = ISSUE_KEY) -> DataFrame:
+    """Every issue's history as versions with a period of validity. A version is
+    a run of events that leave name, title, body, state and closing time as
+    they were; it is valid from its first event until the next version's."""
+    shown = F.struct("reponame", "title", "issuebody", "issuestate", "closed_at")
+    rows = current.where(F.col("eventtime").isNotNull())
+    for c in issue_key:
+        rows = rows.where(F.col(c).isNotNull())
+    in_time = Window.partitionBy(*issue_key).orderBy("eventtime")
+    versions = (
+        rows.withColumn("_shown", shown)
+        .withColumn("_before", F.lag("_shown").over(in_time))
+        .where(~F.col("_shown").eqNullSafe(F.col("_before")))
+    )
+    return versions.select(
+        *issue_key,
+        F.col("eventtime").alias("valid_from"),
+        F.lead("eventtime").over(in_time).alias("valid_to"),
+        "_shown.*",
+    )
+
+
 def week_start(seconds: F.Column) -> F.Column:
     """The Monday (UTC) starting the week of an epoch-seconds time, as a DATE.
     Computed from day numbers, so the session time zone does not matter."""

@@ -14,13 +14,16 @@ from issuelens.schemas import REGISTER_SCHEMA
 ISSUE = ("repoid", "number")
 
 
-def _number() -> F.Column:
-    """The issue's number where it is a 64-bit JSON integer."""
-    value = F.col("_e.payload.issue.number")
+def json_long(value: F.Column) -> F.Column:
+    """A VARIANT value where it is a 64-bit JSON integer."""
     whole = variant_kind(value).isin("TINYINT", "SMALLINT", "INT", "BIGINT")
     return F.when(whole, F.try_variant_get(value, "$", "bigint"))
 
 
+def issue_number() -> F.Column:
+    return json_long(F.col("_e.payload.issue.number"))
+
+
 def issue_register(lines: DataFrame) -> DataFrame:
     """One row per issue (repository id and number) as of its latest event:
     name, title, author, state, labels and whether it is a pull request."""
@@ -30,7 +33,7 @@ def issue_register(lines: DataFrame) -> DataFrame:
         lines,
         REGISTER_SCHEMA,
         {
-            "number": _number(),
+            "number": issue_number(),
             "author": F.col(f"{issue}.user.login"),
             "pull_request": F.coalesce(variant_kind(pull_request) != "VOID", F.lit(False)),
             "labels": F.coalesce(F.array_compact(F.col(f"{issue}.labels.name")), F.array().cast("array<string>")),
@@ -63,7 +66,7 @@ def first_response_time(lines: DataFrame) -> DataFrame:
         lines,
         REGISTER_SCHEMA,
         {
-            "number": _number(),
+            "number": issue_number(),
             "opened": valid(F.col("_e.payload.issue.created_at")),
             "answered": F.when(author != user, valid(F.col("_e.payload.comment.created_at"))),
         },

@@ -11,9 +11,22 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from issuelens.operators import activity, answers, closers, identity, ingest, issues, register, resolve, similar, table
+from issuelens.operators import (
+    activity,
+    answers,
+    closers,
+    contributors,
+    identity,
+    ingest,
+    issues,
+    register,
+    resolve,
+    similar,
+    table,
+    threads,
+)
 from issuelens.schemas import ISSUE_COLUMNS
-from issuelens.session import stored
+from issuelens.session import new_run_folder, stored
 from issuelens.sources import tables
 
 CLOSER_COLUMNS = ["repoid", "eventtime", "reponame", "user", "eventtype", "issuestate", "seq"]
@@ -342,6 +355,29 @@ def first_response_time(spark: SparkSession, folder: str) -> DataFrame:
     return register.first_response_time(tables.archive_lines(spark, folder))
 
 
+def issue_threads(spark: SparkSession, folder: str) -> DataFrame:
+    """Every issue of the archive with all its comments in order."""
+    return threads.issue_threads(tables.archive_lines(spark, folder))
+
+
+def issue_search_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Which words occur in which issues of the archive, stored for lookups."""
+    path = new_run_folder(spark, "search-index")
+    threads.save_index(threads.search_index(tables.archive_lines(spark, folder)), path)
+    return spark.read.parquet(path)
+
+
+def count_contributors_per_repo(spark: SparkSession, folder: str) -> DataFrame:
+    """How many accounts contributed code to each repository."""
+    return contributors.count_contributors(tables.archive_lines(spark, folder))
+
+
+def issue_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every issue's versions with the period in which each was valid."""
+    columns = ["repoid", "eventtime", "created_at", "reponame", "title", "issuebody", "issuestate", "closed_at"]
+    return issues.issue_history(_restored(spark, folder, columns))
+
+
 def similar_issues(spark: SparkSession, folder: str) -> DataFrame:
     """Beside each issue, the earlier one with the most similar title."""
     issues = register.issue_register(tables.archive_lines(spark, folder))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from issuelens.operators import table
 from issuelens.session import new_run_folder
 from issuelens.sources import issue_table, tables
-from issuelens.streaming import jobs, keyed_state, summaries
+from issuelens.streaming import jobs, keyed_state, summaries, surges
 
 
 def _load_log(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
@@ -109,6 +109,15 @@ def live_feed_from_latest(
     return spark.read.parquet(sink).select("offset", "frame")
 
 
+def issue_surge_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours in which a repository got far more issue activity than in the day
+    before, kept current while the issue topic streams in."""
+    run = new_run_folder(spark, "issue_surge_alerts")
+    messages = tables.read_table_stream(spark, folder, "issue_messages")
+    surges.start_surge_alerts(messages, f"{run}/state", f"{run}/checkpoint").awaitTermination()
+    return surges.read_alerts(spark, f"{run}/state")
+
+
 def stream_archive_to_issue_table(spark: SparkSession, folder: str) -> DataFrame:
     """Archive lines ingested as a stream into the issue table, read with one
     row per event id."""

@@ -112,7 +112,7 @@ REGISTER_SCHEMA = _struct(
                     ("pull_request", T.VariantType()),
                 ),
             ),
-            ("comment", _struct(("body", _S), ("user", _LOGIN), ("created_at", _S))),
+            ("comment", _struct(("body", _S), ("id", T.VariantType()), ("user", _LOGIN), ("created_at", _S))),
         ),
     ),
 )

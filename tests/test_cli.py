@@ -64,3 +64,20 @@ def test_stream_summaries_command(spark, tmp_path, tables_root):
         cli.main(["stream-summaries", "--topic", str(topic), "--out", str(out), "--checkpoint",
                   str(tmp_path / f"ck-{method}"), "--method", method, "--buckets", "8"])
         assert sorted(map(tuple, reader(spark, str(out)).collect())) == want
+
+
+def test_archive_to_topic_to_log_commands(spark, tmp_path):
+    archive = tmp_path / "archive"
+    archive.mkdir()
+    with gzip.open(archive / "2024-01-01-10.json.gz", "wt", encoding="utf-8") as f:
+        for _, _, text in golden_archive_lines():
+            f.write(text + "\n")
+    topic, rejects, live = (str(tmp_path / n) for n in ("topic", "rejects", "live"))
+    cli.main(["publish-archive", "--archive", str(archive), "--topic", topic, "--rejects", rejects])
+    published = spark.read.parquet(topic).count()
+    cli.main(["live-ingest", "--archive", str(archive), "--out", live])
+    assert spark.read.option("recursiveFileLookup", "true").parquet(f"{live}/event_topic").count() == published > 0
+    log = f"{live}/issue_log"
+    before = issue_table.read_issue_log(spark, log).count()
+    cli.main(["compact", "--log", log])
+    assert issue_table.read_issue_log(spark, log).count() == before > 0

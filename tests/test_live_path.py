@@ -14,6 +14,7 @@ from issuelens.schemas import ISSUE_COLUMNS, MESSAGE_SCHEMA, TEXT_COLUMNS
 from issuelens.sources import issue_table, tables
 from issuelens.sources.topics import append_once, read_topic
 from issuelens.streaming import jobs as streams
+from issuelens.streaming import surges
 from tests.test_broken_input import event
 
 
@@ -115,3 +116,21 @@ def test_a_new_subscriber_gets_only_later_messages(spark, tmp_path):
     assert listen() == [3, 10]
     send(4)
     assert listen() == [3, 4, 10]
+
+
+def test_late_events_raise_and_withdraw_surge_alerts(spark, tmp_path):
+    topic, root, checkpoint = (str(tmp_path / n) for n in ("topic", "state", "ck"))
+
+    def send(batch, *events):
+        lines = [json.dumps(["5", name, *["x"] * 8, str(i), time])[1:-1] for i, (name, time) in enumerate(events)]
+        rows = [(batch * 100 + i, None, bytearray(line.encode()), None) for i, line in enumerate(lines)]
+        append_once(spark.createDataFrame(rows, MESSAGE_SCHEMA), topic, f"m-{batch}")
+        messages = read_topic(spark, topic, stream=True)
+        surges.start_surge_alerts(messages, root, checkpoint).awaitTermination()
+        return [(r.hour[8:13], r.reponame, r.events, r.before) for r in surges.read_alerts(spark, root).collect()]
+
+    noon = [("a/b", f"2024-03-05T12:0{i}:00Z") for i in range(3)]
+    assert send(0, *noon[:2]) == []
+    assert send(1, *noon) == [("05T12", "a/b", 3, 0)]  # two of these were sent before
+    late = [("a/a", f"2024-03-04T13:{i}:59Z") for i in range(10, 34)]
+    assert send(2, *late) == [("04T13", "a/a", 24, 0)]  # the warning at noon is taken back
