@@ -16,7 +16,7 @@ from issuelens.llm.byte_bpe import PIECES, PieceCoder, encode_texts, read_ranks
 from issuelens.llm.decontaminate import find_benchmark_items
 from issuelens.llm.fertility import judge_fertility, text_counts
 from issuelens.llm.jaccard_join import band_keys, gram_set, join_similar, tree_links
-from issuelens.llm.line_dedup import remove_lines, repeated_lines
+from issuelens.llm.line_dedup import linked_lines, remove_lines, repeated_lines
 from issuelens.llm.queries import URL_RULES, toxic_documents, vocabulary
 from issuelens.llm.sharding import even_tree, place_documents
 from issuelens.llm.toxicity import learn_stems
@@ -91,11 +91,39 @@ def test_fuzzy_lines_keep_one_of_each_component(spark):
     other = "an entirely different sentence about spark clusters and the shuffles that they have to do"
     docs = frame(spark, [(1, f"{other}\n{line}\n\nshort"), (2, f"{near}\nshort\n{near}"), (3, f"x\n{line}"), (3, None), *ODD])
     removed = repeated_lines(docs)
-    assert {r.doc_id: r.removed for r in removed.collect()} == {2: [0, 2], 3: [1]}
+    assert {r.doc_id: r.removed for r in removed.collect()} == {2: [0, 1, 2], 3: [1]}
     left = remove_lines(docs, removed)
     assert left.columns == docs.columns and left.count() == docs.count()
     texts = {(r.doc_id, r.text) for r in left.collect()}
-    assert {(1, f"{other}\n{line}\n\nshort"), (2, "short"), (3, "x"), (3, None), (901, "")} <= texts
+    assert {(1, f"{other}\n{line}\n\nshort"), (2, ""), (3, "x"), (3, None), (901, "")} <= texts
+
+
+@pytest.mark.parametrize("low, high", [(1, 6), (3, 12)])
+def test_lines_of_one_template_end_up_together(spark, low, high):
+    """Against all pairs: lines made from one template, each with one or
+    two words changed, of which many are similar but unlike the least line."""
+    rng = random.Random(low)
+
+    def word():
+        return "".join(rng.choice("etaoinshrdlu") for _ in range(rng.randrange(low, high)))
+
+    lines, grams = [], []
+    for _ in range(40):
+        template = [word() for _ in range(24)]
+        for _ in range(24):
+            copy = list(template)
+            for k in rng.sample(range(24), rng.choice([1, 1, 2])):
+                copy[k] = word()
+            lines.append(" ".join(copy))
+    lines = [line for line in dict.fromkeys(lines) if len(line) >= 30]
+    grams = [{line[k : k + 5] for k in range(len(line) - 4)} for line in lines]
+    keys = frame(spark, list(enumerate(lines))).selectExpr("doc_id", "xxhash64(text) AS key", "text AS line").persist()
+    found = {r.key: r.component for r in linked_lines(keys, 0.8).collect()}
+    label = [found.get(r.key, r.key) for r in keys.orderBy("doc_id").collect()]
+    near = [(i, j) for i in range(len(lines)) for j in range(i) if len(grams[i] & grams[j]) >= 0.8 * len(grams[i] | grams[j])]
+    together = sum(label[i] == label[j] for i, j in near)
+    print(len(near), together)
+    assert len(near) > 300 and together >= 0.99 * len(near)
 
 
 def test_lines_without_spaces_are_compared_whole(spark):
