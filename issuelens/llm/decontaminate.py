@@ -78,18 +78,17 @@ def find_benchmark_items(
     """(doc_id, item_id, start, similarity): the word at which each item found
     in a document starts, at its most similar place."""
     of_items = shingle_rows(items, "item_id")
-    asked = of_items.select("h", F.col("n").alias("length"), F.col("at").alias("item_at")).distinct()
+    asked = of_items.select("h", "item_id", F.col("n").alias("length"), F.col("at").alias("item_at")).distinct()
     # One row for each shingle of a document that an item has too.
     hits = shingle_rows(docs, "doc_id").join(asked, "h")
     last = F.greatest(F.col("n") - F.col("length"), F.lit(0))
     start = F.greatest(F.least(F.col("at") - F.col("item_at"), last), F.lit(0))
-    hits = stored(
-        hits.select("doc_id", "n", "at", "h", "size", "length", start.alias("start")),
-        "benchmark-hits",
-    )
-    starts = hits.select("doc_id", "start", "length").distinct()
+    # Stored, so that their number is known: the documents with a hit are few,
+    # and their ids then go to the texts instead of all texts to the ids.
+    pairs = stored(hits.select("doc_id", "item_id", start.alias("start"), "length").distinct(), "benchmark-hits")
+    starts = pairs.select("doc_id", "start", "length").distinct()
     # The whole windows, for all shingles in them count.
-    near = starts.select("doc_id").distinct()
+    near = stored(starts.select("doc_id").distinct(), "benchmark-documents")
     texts = docs.select("doc_id", "text").join(near, "doc_id", "left_semi")
     inside = (F.col("at") >= F.col("start")) & (F.col("at") + SHINGLE <= F.col("start") + F.col("length"))
     windows = stored(
@@ -102,7 +101,8 @@ def find_benchmark_items(
     right = fingerprints(sets, item).withColumnRenamed("print", "item_print")
     right = right.withColumn("block", F.explode(blocks(F.col("item_print"), radius)))
     close = (
-        left.join(right, (left.length == right.n) & (left.block == right.block))
+        left.join(pairs, window)
+        .join(right, ["item_id", "block"])
         .filter(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= radius)
         .select(*window, "item_id")
         .distinct()

@@ -147,6 +147,36 @@ def test_benchmark_items_are_found_whole_and_lightly_edited(spark):
     assert got == {(1, 0, 3), (2, 1, 0), (3, 2, 1)}
 
 
+def weighted_similarity(window, item):
+    """Shared five-word shingles over all, each weighing its letters."""
+    a, b = ({tuple(w[k : k + 5]) for k in range(len(w) - 4)} for w in (window, item))
+    weigh = lambda grams: sum(len(word) for gram in grams for word in gram)
+    return weigh(a & b) / weigh(a | b)
+
+
+def test_benchmark_search_equals_comparing_every_window(spark):
+    rng = random.Random(12)
+    items = [[f"w{rng.randrange(300)}" for _ in range(n)] for n in (18, 25, 40, 40, 60, 90)]
+    texts = []
+    for doc_id in range(90):
+        item = list(items[doc_id % 6])
+        for _ in range(rng.randrange(5)):
+            at = rng.randrange(len(item))
+            item[at : at + rng.randrange(2)] = [f"w{rng.randrange(300)}"] * rng.randrange(2)
+        around = [[f"w{rng.randrange(300)}" for _ in range(rng.randrange(40))] for _ in "ab"]
+        texts.append((doc_id, " ".join(around[0] + item + around[1])))
+    expected = set()
+    for doc_id, text in texts:
+        words = text.split()
+        for item_id, item in enumerate(items):
+            starts = range(max(len(words) - len(item), 0) + 1)
+            if max(weighted_similarity(words[k : k + len(item)], item) for k in starts) >= 0.8:
+                expected.add((doc_id, item_id))
+    bench = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in find_benchmark_items(frame(spark, texts), bench).collect()}
+    assert got == expected and 30 < len(got) < 90
+
+
 def test_benchmark_items_cut_off_by_the_document_are_found(spark):
     rng = random.Random(6)
     item = [f"i{rng.randrange(99999)}" for _ in range(40)]
