@@ -10,6 +10,9 @@ document becomes a short list of *blocks*: runs of windows with one anchor.
 2. Where all blocks of an anchor are equal, every window in them is repeated.
 3. Where they differ, which happens at the borders of copied passages, the
    distinct blocks are compared window by window by a ``Resolver``.
+4. A phrase that very many documents hold gives its anchor more blocks than one
+   task should hold. Spark aggregates the windows of such an anchor by their
+   hashes instead, so the work spreads however common the phrase is.
 
 The result is the same as comparing all windows with each other. Hashes have
 128 bits in effect (anchor and content), so unequal windows do not meet."""
@@ -32,11 +35,13 @@ FLUSH_ROWS = 200_000
 @dataclass(frozen=True)
 class Windows:
     """Windows of ``length`` units ("words" or "bytes"), anchored by grams of
-    ``gram`` units. Longer grams give more blocks, but fewer false repeats."""
+    ``gram`` units. Longer grams give more blocks, but fewer false repeats.
+    One task compares at most ``most_blocks`` blocks of an anchor."""
 
     unit: str
     length: int
     gram: int
+    most_blocks: int = 1000
 
     @property
     def span(self) -> int:
@@ -144,24 +149,30 @@ def removed_windows(docs: DataFrame, w: Windows, resolve: Resolver, keep_first:
         F.min(place).alias("first"), F.count("*").alias("copies")
     )
     differ = repeated.groupBy("anchor").agg(
-        (F.min("content") != F.max("content")).alias("mixed")
+        (F.min("content") != F.max("content")).alias("mixed"),
+        (F.count("*") > w.most_blocks).alias("crowded"),
     )
-    distinct = distinct.join(differ, "anchor").select("anchor", "copies", "mixed", "first.*")
+    distinct = distinct.join(differ, "anchor").select("anchor", "copies", "mixed", "crowded", "first.*")
 
     to_compare = distinct.filter("mixed").groupBy("doc_id").agg(
-        F.collect_list(F.struct("anchor", "start", "size", "copies")).alias("ask")
+        F.collect_list(F.struct("anchor", "start", "size", "copies", "crowded")).alias("ask")
     )
     compared = bodies.join(to_compare, "doc_id", "left")
     compared = map_rows(
         compared.select("doc_id", "body", "ask"),
         lambda rows: _cut_blocks(rows, w),
-        "anchor long, doc_id long, start int, size int, copies long, body binary",
+        "anchor long, doc_id long, start int, size int, copies long, body binary, phrase long",
     )
+    compared = stored(compared, "compared-blocks")
+    whole = compared.filter("phrase is null").drop("phrase")
     kept = map_rows(
-        compared.repartition("anchor").sortWithinPartitions("anchor"),
+        whole.repartition("anchor").sortWithinPartitions("anchor"),
         lambda rows: _resolve(rows, resolve),
         "doc_id long, start int, size int",
     )
+    single = compared.filter("phrase is not null").groupBy("anchor", "phrase")
+    single = single.agg(F.min(place).alias("first"), F.sum("copies").alias("copies"))
+    kept = kept.unionByName(single.filter(F.lit(keep_first) | (F.col("copies") == 1)).select("first.*"))
     if keep_first:
         kept = kept.unionByName(distinct.filter("not mixed").select("doc_id", "start", "size"))
 
@@ -174,8 +185,9 @@ def removed_windows(docs: DataFrame, w: Windows, resolve: Resolver, keep_first:
 
 
 def _cut_blocks(rows: Iterator[tuple], w: Windows) -> Iterator[dict]:
-    """The text of each block that has to be compared."""
-    names = ("anchor", "doc_id", "start", "size", "copies", "body")
+    """The text of each block that has to be compared, or for crowded anchors
+    the hash of each of its windows."""
+    names = ("anchor", "doc_id", "start", "size", "copies", "body", "phrase")
     held: list[tuple] = []
     for doc_id, body, ask in rows:
         if not ask:
@@ -184,9 +196,18 @@ def _cut_blocks(rows: Iterator[tuple], w: Windows) -> Iterator[dict]:
         if w.unit == "words":
             starts, ends = fp.word_bounds(np.frombuffer(body, dtype=np.uint8))
         for b in ask:
+            if b["crowded"]:
+                continue
             first, last = b["start"], b["start"] + b["size"] + w.length - 1
             part = body[first:last] if starts is None else body[starts[first] : ends[last - 1]]
-            held.append((b["anchor"], doc_id, b["start"], b["size"], b["copies"], part))
+            held.append((b["anchor"], doc_id, b["start"], b["size"], b["copies"], part, None))
+        # A block that may repeat itself is listed twice; its windows count once.
+        crowded = {(b["anchor"], b["start"]): b for b in ask if b["crowded"]}
+        if crowded:
+            phrases = fp.gram_hashes(fp.prefix_sums(w.codes(body)), w.length).view(np.int64)
+            for (anchor, start), b in crowded.items():
+                for at in range(start, start + b["size"]):
+                    held.append((anchor, doc_id, at, 1, b["copies"], None, int(phrases[at])))
         if len(held) >= 20_000:
             yield dict(zip(names, zip(*held)))
             held = []

@@ -47,11 +47,13 @@ def unmatched_windows(group: list[Block], w: Windows) -> Iterator[tuple[int | No
         first += b.size
 
 
-def remove_repeated_passages(docs: DataFrame, min_words: int = 35, gram: int = 14) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, min_words: int = 35, gram: int = 14, most_blocks: int = 1000
+) -> DataFrame:
     """Per document: doc_id, n_words, n_removed, the duplicate ``spans`` as
     word positions [start, end), the text left (words joined by one space) and
     its SHA-256."""
-    w = Windows("words", min_words, gram)
+    w = Windows("words", min_words, gram, most_blocks)
 
     def rows(docs: Iterator[tuple]) -> Iterator[dict]:
         for doc_id, body, windows in docs:

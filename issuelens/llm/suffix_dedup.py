@@ -8,6 +8,8 @@ new suffixes, so after as many rounds as the longest text has symbols all
 suffixes are sorted. Common prefixes of neighbours are updated alongside. A
 text is a block of bounded length, so the rounds are bounded too, however long
 the documents are; the arrays of a round are written and read in sequence.
+Strings around a phrase that more than ``most_blocks`` places hold are too many
+for one collection and are found by their hashes.
 
 Strings are judged on the input. The first place of each (least doc_id, then
 position) stays, and overlapping repeats count. Null and empty texts have no
@@ -114,10 +116,12 @@ def first_windows(group: list[Block], w: Windows) -> Iterator[tuple[int | None,
         yield from window_runs(keep, b, int(begin))
 
 
-def remove_repeated_strings(docs: DataFrame, min_bytes: int = 100, gram: int = 44) -> DataFrame:
+def remove_repeated_strings(
+    docs: DataFrame, min_bytes: int = 100, gram: int = 44, most_blocks: int = 1000
+) -> DataFrame:
     """Per document: doc_id, n_bytes, n_removed, the removed ``spans`` as byte
     positions [start, end), the bytes left and their SHA-256."""
-    w = Windows("bytes", min_bytes, gram)
+    w = Windows("bytes", min_bytes, gram, most_blocks)
 
     def rows(docs: Iterator[tuple]) -> Iterator[dict]:
         for doc_id, body, windows in docs:

@@ -40,13 +40,14 @@ def covered(n: int, starts: list[int], length: int) -> set[int]:
     return {p for s in starts for p in range(s, s + length)}
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_passages_equal_all_windows_compared(spark, seed):
+# With few blocks a task, common anchors are compared through hashes of windows.
+@pytest.mark.parametrize("seed, most_blocks", [(1, 1000), (2, 1000), (1, 3), (2, 0)])
+def test_passages_equal_all_windows_compared(spark, seed, most_blocks):
     docs = made_up_documents(seed, "abcdefgh", " ", 30)
     length = 10
     words = {i: (t or "").split() for i, t, *_ in docs}
     seen = Counter(tuple(w[s : s + length]) for w in words.values() for s in range(len(w) - length + 1))
-    got = {r.doc_id: r for r in remove_repeated_passages(spark.createDataFrame(docs, SCHEMA), length, 4).collect()}
+    got = {r.doc_id: r for r in remove_repeated_passages(spark.createDataFrame(docs, SCHEMA), length, 4, most_blocks).collect()}
     assert got.keys() == words.keys()
     for i, w in words.items():
         starts = [s for s in range(len(w) - length + 1) if seen[tuple(w[s : s + length])] > 1]
@@ -55,11 +56,11 @@ def test_passages_equal_all_windows_compared(spark, seed):
         assert got[i].text == " ".join(x for p, x in enumerate(w) if p not in gone)
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_strings_equal_all_windows_compared(spark, seed):
+@pytest.mark.parametrize("seed, most_blocks", [(1, 1000), (2, 1000), (1, 3), (2, 0)])
+def test_strings_equal_all_windows_compared(spark, seed, most_blocks):
     docs = made_up_documents(seed, "abcd", "", 40)
     length, seen = 12, set()
-    got = {r.doc_id: r for r in remove_repeated_strings(spark.createDataFrame(docs, SCHEMA), length, 5).collect()}
+    got = {r.doc_id: r for r in remove_repeated_strings(spark.createDataFrame(docs, SCHEMA), length, 5, most_blocks).collect()}
     assert len(got) == len(docs)
     for i, text, *_ in docs:
         data = (text or "").encode()
@@ -73,6 +74,15 @@ def test_strings_equal_all_windows_compared(spark, seed):
         assert got[i].n_removed == len(gone)
 
 
+def test_a_phrase_that_all_documents_hold_is_no_repeated_passage(spark):
+    phrase = " ".join(f"p{i}" for i in range(30))
+    docs = [(i, f"{' '.join(f'a{i}x{k}' for k in range(20))} {phrase} {' '.join(f'b{i}x{k}' for k in range(20))}", 1, "x") for i in range(300)]
+    docs += [(i + 1000, docs[i][1], 1, "x") for i in range(5)]
+    found = remove_repeated_passages(spark.createDataFrame(docs, SCHEMA), most_blocks=50)
+    assert {r.doc_id for r in found.filter("n_removed > 0").collect()} == {*range(5), *range(1000, 1005)}
+    assert {r.n_removed for r in found.filter("n_removed > 0").collect()} == {70}
+
+
 def test_suffixes_are_sorted_with_their_common_prefixes():
     texts = [b"banana", b"anana", b"", b"bandana", b"a", b"aaaa", b"\0a\0"]
     place, common = sorted_suffixes(texts)
