@@ -1,15 +1,23 @@
 """Toxicity by a weighted finite-state grammar over the words of a clause.
 
-Small transducers read a clause word by word: one remembers an insult or a
-threat, one whether somebody is addressed, one a negation and one reported
-speech. Run together they output a pattern for each clause, such as "insult at
-a target" or "insult within a negation". A text's score comes from the patterns
-of its clauses, not from single words.
+A lexicon turns words into symbols: an insult, a threat, the speaker, a target, a
+negation, a verb of speech, a pause or the end of a clause. Small transducers
+then read the symbols one after another, each the output of the one before:
 
-Words enter the grammar by class. Threats, targets, negations and verbs of
-speech are closed lists; the insults are learned. They are stems whose presence
-separates toxic from clean labelled texts, so inflected forms are caught. The
-patterns' weights are fitted on the same labelled texts.
+1. ``NEGATION`` turns insults and threats after a negation into denials.
+2. ``REPORT`` turns those after a verb of speech into reports.
+3. ``THREAT`` puts out a threat once a clause has a speaker, a threat and a target.
+4. ``INSULT`` waits for the end of a clause to tell an insult at a target from
+   one at nobody.
+
+They are composed into one transducer, which gives every clause its patterns. A
+text's score comes from these patterns, not from single words, and denials and
+reports do not count as toxic.
+
+All words but the insults are closed lists, by language. Insults are learned:
+stems whose presence separates toxic from clean labelled texts, so inflected
+forms are caught. The weights of the patterns are fitted on the same texts. A
+pattern that no labelled text has keeps its weight from ``PRIOR``.
 
 Learning uses at most ``fit_rows`` labelled texts, the first by a hash of their
 id. Scoring reads every text whole. Null and empty texts get the score of a
@@ -21,6 +29,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -28,17 +37,101 @@ from pyspark.sql import functions as F
 
 from issuelens.llm.tables import map_rows, stored
 
-THREATS = {"kill", "hurt", "destroy", "beat", "punch", "shoot", "stab", "burn"}
-TARGETS = {"you", "your", "he", "she", "they", "him", "her", "them", "du", "ihr", "tu", "vous", "usted"}
-NEGATIONS = {"not", "never", "no", "nicht", "kein", "keine", "nie", "ne", "pas", "jamais", "nunca"}
-SPEECH = {"said", "says", "called", "wrote", "claimed", "sagte", "dit", "dijo"}
-CLOSED = {w: kind for kind, words in zip("HTNR", (THREATS, TARGETS, NEGATIONS, SPEECH)) for w in words}
+# English, German, French and Spanish words of each symbol.
+WORDS = {
+    "threat": "kill murder hurt stab shoot punch strangle "
+    "töten umbringen bring erschießen verprügeln tuer tue frapper étrangler matar mato golpear",
+    # Threats whose verb form already names the speaker.
+    "vow": "tuerai frapperai mataré golpearé matarte",
+    "speaker": "i we ich wir je nous yo voy vamos",
+    "target": "you your he she they him her them du dich dir ihr euch ihn sie tu te toi vous lui usted ti él ella",
+    "negation": "not never no don won isn aren nicht kein keine keinen nie ne pas jamais nunca",
+    "speech": "said says say called calls wrote claimed sagte sagt nannte schrieb dit disait écrit dijo dice llamó",
+    "pause": ",",
+    "end": ". ! ? ; : \n",
+}
+SYMBOLS = {word: symbol for symbol, words in WORDS.items() for word in words.split(" ")}
 
-WORD = re.compile(r"\w+|[.!?;:\n]")
-#: What a clause can come to: an insult or threat, by what stands around it.
-PATTERNS = ("insult", "insult at target", "threat at target", "negated", "reported")
+WORD = re.compile(r"\w+|[.!?;:\n,]")
+PATTERNS = ("insult", "insult at target", "threat at target", "denied", "reported")
+#: Weights of patterns with full evidence, before any text is seen.
+PRIOR = np.array([4.0, 8.0, 12.0, 0.0, 0.0])
+#: The evidence that counts as full: that of about one sure insult.
+FULL = 5.0
 STEM_LENGTHS = range(4, 9)
 
+#: (state, symbol) to (next state, output). Without an entry the state stays
+#: and the symbol is passed on. Every transducer starts in state "".
+Transducer = dict[tuple, tuple]
+
+NEGATION: Transducer = {
+    ("", "negation"): ("not", "negation"),
+    ("not", "insult"): ("not", "denied"),
+    ("not", "threat"): ("not", "denied"),
+    ("not", "vow"): ("not", "denied"),
+    ("not", "pause"): ("", "pause"),
+    ("not", "end"): ("", "end"),
+}
+REPORT: Transducer = {
+    ("", "speech"): ("said", "speech"),
+    ("said", "insult"): ("said", "reported"),
+    ("said", "threat"): ("said", "reported"),
+    ("said", "vow"): ("said", "reported"),
+    ("said", "end"): ("", "end"),
+}
+
+
+def gather_threat() -> Transducer:
+    """States are the parts of a threat that the clause has had so far."""
+    parts = {"speaker": "s", "threat": "h", "vow": "hs", "target": "t"}
+    arcs: Transducer = {}
+    for state in ("", "s", "h", "t", "hs", "st", "ht"):
+        for symbol, part in parts.items():
+            after = "".join(sorted({*state, *part}))
+            # After a whole threat the target may still be insulted.
+            arcs[state, symbol] = ("t", "threat at target") if after == "hst" else (after, symbol)
+        arcs[state, "end"] = ("", "end")
+    return arcs
+
+
+THREAT = gather_threat()
+INSULT: Transducer = {
+    ("", "target"): ("target", "target"),
+    ("", "threat at target"): ("target", "threat at target"),
+    ("", "insult"): ("insult", "held"),
+    ("target", "insult"): ("both", "held"),
+    ("insult", "target"): ("both", "target"),
+    ("insult", "threat at target"): ("both", "threat at target"),
+    ("both", "insult"): ("both", "held"),
+    ("insult", "insult"): ("insult", "held"),
+    ("target", "end"): ("", "end"),
+    ("insult", "end"): ("", "insult"),
+    ("both", "end"): ("", "insult at target"),
+}
+
+
+def compose(first: Transducer, second: Transducer) -> Transducer:
+    """One transducer that does what ``second`` does with the output of
+    ``first``. Its states are pairs, of which only those in reach are built."""
+    symbols = {symbol for _, symbol in first} | {symbol for _, symbol in second}
+    arcs: Transducer = {}
+    open_states, seen = [""], {""}
+    while open_states:
+        state = open_states.pop()
+        a, b = state or ("", "")
+        for symbol in symbols:
+            next_a, passed = first.get((a, symbol), (a, symbol))
+            next_b, output = second.get((b, passed), (b, passed))
+            after = (next_a, next_b) if next_a or next_b else ""
+            arcs[state, symbol] = (after, output)
+            if after not in seen:
+                seen.add(after)
+                open_states.append(after)
+    return arcs
+
+
+GRAMMAR = reduce(compose, (NEGATION, REPORT, THREAT, INSULT))
+
 
 @dataclass(frozen=True)
 class Grammar:
@@ -59,46 +152,39 @@ def insult_weight(word: str, stems: dict[str, float]) -> float:
     return stems.get(word, 0.0)
 
 
-def clause_patterns(text: str, stems: dict[str, float], known: dict[str, tuple]) -> np.ndarray:
-    """Sum of the weights of the clauses of each pattern. ``known`` holds the
-    classes of words met before."""
+def read_word(word: str, stems: dict[str, float]) -> tuple[str, float] | None:
+    """The symbol and the weight of a word, or None if it has no part in any pattern."""
+    if word in SYMBOLS:
+        return SYMBOLS[word], FULL if SYMBOLS[word] in ("threat", "vow") else 0.0
+    weight = insult_weight(word, stems)
+    return ("insult", weight) if weight else None
+
+
+def clause_patterns(text: str, stems: dict[str, float], known: dict[str, tuple | None]) -> np.ndarray:
+    """The evidence for each pattern in the clauses of a text. ``known`` holds
+    the symbols of words met before."""
     words = WORD.findall(text.lower())
     distinct = set(words)
-    for word in distinct:
-        if word not in known:
-            known[word] = (CLOSED.get(word, ""), insult_weight(word, stems))
-    found = np.zeros(len(PATTERNS))
-    if not any(known[w][1] or known[w][0] == "H" for w in distinct):
-        return found
-    insult = threat = 0.0
-    target = negated = reported = False
-    for word in [*words, "."]:
-        if word in ".!?;:\n":
-            if insult or threat:
-                if reported:
-                    pattern = 4
-                elif negated:
-                    pattern = 3
-                elif insult:
-                    pattern = 1 if target else 0
-                else:
-                    pattern = 2 if target else None
-                if pattern is not None:
-                    found[pattern] += max(insult, threat)
-            insult = threat = 0.0
-            target = negated = reported = False
-            continue
-        kind, weight = known.get(word, ("", 0.0))
-        insult += weight
-        threat = threat or float(kind == "H")
-        target = target or kind == "T"
-        # A negation or a report counts for what comes after it.
-        negated = negated or (kind == "N" and not insult)
-        reported = reported or (kind == "R" and not insult)
-    return found
-
-
-def learn_stems(labelled: DataFrame, most: int = 5000, least_texts: int = 4) -> dict[str, float]:
+    for word in distinct - known.keys():
+        known[word] = read_word(word, stems)
+    found = dict.fromkeys(PATTERNS, 0.0)
+    if any(known[w] and known[w][1] for w in distinct):
+        state, held = "", 0.0
+        for symbol, weight in [*filter(None, map(known.get, words)), ("end", 0.0)]:
+            state, output = GRAMMAR[state, symbol]
+            if output == "held":
+                held += weight
+            elif output == "threat at target":
+                found[output] += FULL
+            elif output in found:
+                # The end of a clause puts out the insults held until then.
+                found[output] += held if symbol == "end" else weight
+            if symbol == "end":
+                held = 0.0
+    return np.array(list(found.values()))
+
+
+def learn_stems(labelled: DataFrame, least_texts: int = 4) -> dict[str, float]:
     """Stems found almost only in toxic texts, in ``least_texts`` of them or more,
     with their log odds. Texts of the same set of words count once."""
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"([\p{L}\p{N}]+)"), 1))
@@ -122,28 +208,26 @@ def learn_stems(labelled: DataFrame, most: int = 5000, least_texts: int = 4) ->
         .agg(F.sum("toxic").alias("in_toxic"), F.sum(1 - F.col("toxic")).alias("in_clean"))
         .filter((toxic >= least_texts) & (toxic >= 20 * clean))
         .select("stem", odds.alias("weight"))
-        .orderBy(F.desc("weight"), "stem")
-        .limit(most)
     )
     return {r["stem"]: r["weight"] for r in rows.collect()}
 
 
 def saturate(found: np.ndarray) -> np.ndarray:
     """A pattern with full evidence counts the same however often it occurs."""
-    return np.minimum(found / 5, 1)
+    return np.minimum(found / FULL, 1)
 
 
 def fit_weights(x: np.ndarray, y: np.ndarray, steps: int = 3000) -> tuple[np.ndarray, float]:
-    """Logistic regression with weights of at least 0, so that no pattern
+    """Logistic regression that starts from ``PRIOR`` and is drawn to it.
+    Denials and reports, whose prior is 0, stay without weight, and no pattern
     makes a text look cleaner."""
-    weights, bias = np.zeros(x.shape[1]), 0.0
-    scale = x.max(axis=0, initial=1.0)
-    x = x / scale
+    weights, bias = PRIOR.copy(), -4.0
     for _ in range(steps):
         error = 1 / (1 + np.exp(-(x @ weights + bias))) - y
-        weights = np.maximum(weights - 4 * (x.T @ error / len(y) + 1e-4 * weights), 0)
+        weights -= 4 * (x.T @ error / len(y) + 1e-4 * (weights - PRIOR))
+        weights = np.where(PRIOR > 0, np.maximum(weights, 0), 0)
         bias -= 4 * error.mean()
-    return weights / scale, float(bias)
+    return weights, float(bias)
 
 
 def learn_grammar(docs: DataFrame, labels: DataFrame, fit_rows: int = 20_000) -> Grammar:

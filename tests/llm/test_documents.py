@@ -19,7 +19,7 @@ from issuelens.llm.jaccard_join import band_keys, gram_set, join_similar, tree_l
 from issuelens.llm.line_dedup import linked_lines, remove_lines, repeated_lines
 from issuelens.llm.queries import URL_RULES, toxic_documents, vocabulary
 from issuelens.llm.sharding import even_tree, place_documents
-from issuelens.llm.toxicity import learn_stems
+from issuelens.llm.toxicity import FULL, PATTERNS, PRIOR, Grammar, clause_patterns, learn_grammar, learn_stems, score_toxicity
 from issuelens.llm.url_filter import judge_urls, propagate
 
 # The columns after the text only clash with names that operators use inside.
@@ -260,6 +260,44 @@ def test_rare_insults_are_learned_from_texts_that_share_common_words(spark):
     assert all(any(w.startswith(s) for s in stems) for w in insults)
 
 
+@pytest.mark.parametrize(
+    "text, pattern",
+    [
+        ("You are a grubzzle.", "insult at target"),
+        ("Grubzzle! Who, you?", "insult"),
+        ("You are not a grubzzle.", "denied"),
+        ("Not now, you grubzzle", "insult at target"),
+        ("She said you are a grubzzle.", "reported"),
+        ("I will kill you.", "threat at target"),
+        ("Ich werde dich töten!", "threat at target"),
+        ("Je vais te tuer", "threat at target"),
+        ("Te mataré.", "threat at target"),
+        ("I will not hurt you.", "denied"),
+        ("The frost may kill plants. I told you.", None),
+        ("", None),
+    ],
+)
+def test_grammar_tells_clauses_apart(text, pattern):
+    # A made-up word stands for the insult.
+    found = dict(zip(PATTERNS, clause_patterns(text, {"grubz": FULL}, {})))
+    assert {p for p, evidence in found.items() if evidence} == ({pattern} if pattern else set())
+
+
+def test_a_threat_after_an_insult_keeps_both():
+    found = dict(zip(PATTERNS, clause_patterns("I will kill you grubzzle", {"grubz": 3.0}, {})))
+    assert (found["threat at target"], found["insult at target"]) == (FULL, 3.0)
+
+
+def test_toxicity_of_odd_rows(spark):
+    grammar = Grammar({"grubz": FULL}, tuple(PRIOR), -4.0)
+    docs = frame(spark, [*ODD, (1, "You grubzzle"), (1, "You grubzzle"), (None, "I will hurt you")])
+    scores = [(r.doc_id, r.score >= 0.7) for r in score_toxicity(docs, grammar).collect()]
+    assert sorted(scores, key=str) == sorted([*((i, False) for i, _ in ODD), (1, True), (1, True), (None, True)], key=str)
+    assert score_toxicity(frame(spark, []), grammar).count() == 0
+    unlabelled = learn_grammar(docs, spark.createDataFrame([], "doc_id long, toxic int"))
+    assert {r.score for r in score_toxicity(docs, unlabelled).collect()} == {0.0}
+
+
 def test_toxicity_on_held_out_documents(spark, tables_root):
     folder = str(tables_root / "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
