@@ -157,21 +157,26 @@ def removed_windows(docs: DataFrame, w: Windows, resolve: Resolver, keep_first:
     to_compare = distinct.filter("mixed").groupBy("doc_id").agg(
         F.collect_list(F.struct("anchor", "start", "size", "copies", "crowded")).alias("ask")
     )
-    compared = bodies.join(to_compare, "doc_id", "left")
+    asked = bodies.join(to_compare, "doc_id", "left")
     compared = map_rows(
-        compared.select("doc_id", "body", "ask"),
+        asked.select("doc_id", "body", "ask"),
         lambda rows: _cut_blocks(rows, w),
-        "anchor long, doc_id long, start int, size int, copies long, body binary, phrase long",
+        "anchor long, doc_id long, start int, size int, copies long, body binary",
     )
-    compared = stored(compared, "compared-blocks")
-    whole = compared.filter("phrase is null").drop("phrase")
     kept = map_rows(
-        whole.repartition("anchor").sortWithinPartitions("anchor"),
+        compared.repartition("anchor").sortWithinPartitions("anchor"),
         lambda rows: _resolve(rows, resolve),
         "doc_id long, start int, size int",
     )
-    single = compared.filter("phrase is not null").groupBy("anchor", "phrase")
-    single = single.agg(F.min(place).alias("first"), F.sum("copies").alias("copies"))
+    # The same join again, so that Spark reuses its shuffles. Only texts with a
+    # crowded anchor are handed on.
+    crowded = F.exists("ask", lambda b: b["crowded"])
+    single = map_rows(
+        asked.select("doc_id", *[F.when(crowded, F.col(c)).alias(c) for c in ("body", "ask")]),
+        lambda rows: _cut_windows(rows, w),
+        "anchor long, doc_id long, start int, size int, copies long, phrase long",
+    )
+    single = single.groupBy("anchor", "phrase").agg(F.min(place).alias("first"), F.sum("copies").alias("copies"))
     kept = kept.unionByName(single.filter(F.lit(keep_first) | (F.col("copies") == 1)).select("first.*"))
     if keep_first:
         kept = kept.unionByName(distinct.filter("not mixed").select("doc_id", "start", "size"))
@@ -185,9 +190,8 @@ def removed_windows(docs: DataFrame, w: Windows, resolve: Resolver, keep_first:
 
 
 def _cut_blocks(rows: Iterator[tuple], w: Windows) -> Iterator[dict]:
-    """The text of each block that has to be compared, or for crowded anchors
-    the hash of each of its windows."""
-    names = ("anchor", "doc_id", "start", "size", "copies", "body", "phrase")
+    """The text of each block that has to be compared in one task."""
+    names = ("anchor", "doc_id", "start", "size", "copies", "body")
     held: list[tuple] = []
     for doc_id, body, ask in rows:
         if not ask:
@@ -200,14 +204,27 @@ def _cut_blocks(rows: Iterator[tuple], w: Windows) -> Iterator[dict]:
                 continue
             first, last = b["start"], b["start"] + b["size"] + w.length - 1
             part = body[first:last] if starts is None else body[starts[first] : ends[last - 1]]
-            held.append((b["anchor"], doc_id, b["start"], b["size"], b["copies"], part, None))
+            held.append((b["anchor"], doc_id, b["start"], b["size"], b["copies"], part))
+        if len(held) >= 20_000:
+            yield dict(zip(names, zip(*held)))
+            held = []
+    if held:
+        yield dict(zip(names, zip(*held)))
+
+
+def _cut_windows(rows: Iterator[tuple], w: Windows) -> Iterator[dict]:
+    """The hash of each window in the blocks of crowded anchors."""
+    names = ("anchor", "doc_id", "start", "size", "copies", "phrase")
+    held: list[tuple] = []
+    for doc_id, body, ask in rows:
+        if not ask:
+            continue
+        phrases = fp.gram_hashes(fp.prefix_sums(w.codes(body)), w.length).view(np.int64)
         # A block that may repeat itself is listed twice; its windows count once.
-        crowded = {(b["anchor"], b["start"]): b for b in ask if b["crowded"]}
-        if crowded:
-            phrases = fp.gram_hashes(fp.prefix_sums(w.codes(body)), w.length).view(np.int64)
-            for (anchor, start), b in crowded.items():
-                for at in range(start, start + b["size"]):
-                    held.append((anchor, doc_id, at, 1, b["copies"], None, int(phrases[at])))
+        blocks = {(b["anchor"], b["start"]): b for b in ask if b["crowded"]}
+        for (anchor, start), b in blocks.items():
+            for at in range(start, start + b["size"]):
+                held.append((anchor, doc_id, at, 1, b["copies"], int(phrases[at])))
         if len(held) >= 20_000:
             yield dict(zip(names, zip(*held)))
             held = []
