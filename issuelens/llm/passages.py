@@ -251,7 +251,7 @@ def _resolve(rows: Iterator[tuple], resolve: Resolver, batch_bytes: int = 1_500_
         yield out(held)
 
 
-def _spread(n: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def spread(n: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Which of ``n`` positions lie in at least one range."""
     depth = np.bincount(starts, minlength=n + 1) - np.bincount(ends, minlength=n + 1)
     return np.cumsum(depth[:n]) > 0
@@ -262,10 +262,10 @@ def covered(n: int, windows: list[int], w: Windows) -> np.ndarray:
     packed = np.array(windows)
     starts, sizes = np.divmod(np.abs(packed), 65536)
     drop, count = packed > 0, max(n - w.length + 1, 0)
-    hit = _spread(count, starts[drop], (starts + sizes)[drop])
-    hit &= ~_spread(count, starts[~drop], (starts + sizes)[~drop])
+    hit = spread(count, starts[drop], (starts + sizes)[drop])
+    hit &= ~spread(count, starts[~drop], (starts + sizes)[~drop])
     at = np.flatnonzero(hit)
-    return _spread(n, at, at + w.length)
+    return spread(n, at, at + w.length)
 
 
 def runs(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -5,9 +5,10 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from issuelens.llm.substring_dedup import remove_repeated_passages
+from issuelens.llm.substring_dedup import Reference, long_factors, remove_repeated_passages
 from issuelens.llm.suffix_dedup import remove_repeated_strings, sorted_suffixes
 
 SCHEMA = "doc_id long, text string, body int, start string"
@@ -83,6 +84,34 @@ def test_a_phrase_that_all_documents_hold_is_no_repeated_passage(spark):
     assert {r.n_removed for r in found.filter("n_removed > 0").collect()} == {70}
 
 
+def test_factors_are_the_longest_strings_that_stand_elsewhere():
+    rng = random.Random(5)
+    blocks = [[rng.randrange(3) for _ in range(rng.randrange(1, 30))] for _ in range(12)] + [[7], [8, 9]]
+    reference = Reference([np.array(b, dtype=np.uint64) for b in blocks])
+
+    def longest(i, at):
+        best = 0
+        for j, other in enumerate(blocks):
+            for start in range(len(other)):
+                n = 0
+                while (j, start) != (i, at) and blocks[i][at + n : at + n + 1] == other[start + n : start + n + 1] != []:
+                    n += 1
+                best = max(best, n)
+        return best
+
+    expected = set()
+    for i, b in enumerate(blocks):
+        begin, at = int(reference.begins[i]), 0
+        assert reference.longest(begin + np.arange(len(b))).tolist() == [longest(i, k) for k in range(len(b))]
+        while at < len(b):
+            size = longest(i, at)
+            if size >= 4:
+                expected.add((begin + at, size))
+            at += max(size, 1)
+    starts, sizes = long_factors(reference, np.ones(len(blocks), dtype=bool), 4)
+    assert set(zip(starts.tolist(), sizes.tolist())) == expected
+
+
 def test_suffixes_are_sorted_with_their_common_prefixes():
     texts = [b"banana", b"anana", b"", b"bandana", b"a", b"aaaa", b"\0a\0"]
     place, common = sorted_suffixes(texts)
