@@ -288,6 +288,18 @@ def test_a_threat_after_an_insult_keeps_both():
     assert (found["threat at target"], found["insult at target"]) == (FULL, 3.0)
 
 
+def test_a_text_is_read_without_going_through_all_words_met_before():
+    class Held(dict):
+        def keys(self):
+            raise AssertionError("the time for a text must not grow with the words held")
+
+        __iter__ = items = values = keys
+
+    known = Held({f"w{i}": None for i in range(1000)})
+    found = dict(zip(PATTERNS, clause_patterns("w1, you grubzzle", {"grubz": FULL}, known)))
+    assert found["insult at target"] == FULL and len(known) == 1003
+
+
 def test_toxicity_of_odd_rows(spark):
     grammar = Grammar({"grubz": FULL}, tuple(PRIOR), -4.0)
     docs = frame(spark, [*ODD, (1, "You grubzzle"), (1, "You grubzzle"), (None, "I will hurt you")])
