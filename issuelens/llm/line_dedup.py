@@ -6,38 +6,44 @@ candidates it is a set of longer shingles, of twelve characters, which unlike
 lines seldom share.
 
 MinHash signatures of those sets are cut into bands, and lines with a band in
-common are candidates. In a first round each is compared with the least line of
-every band. Lines that are not linked by that are compared with their neighbours,
-three in each band, which stand in another order in every one. So a line meets many
-others of its kind, while the pairs grow only as the lines do. A pair counts if the exact
-Jaccard similarity of its sets of short shingles is high enough. Components of
-linked lines keep one line, the first by doc_id and line number. Equal lines are one
-node of that graph, however many there are.
+common are candidates. First each is compared with the least line of every band,
+which puts most copies into one component. Then all lines of a band that are
+still in different components are compared with each other, however many they
+are. Sketches of the sets rule out most pairs without error. A pair counts if the
+exact Jaccard similarity of its sets of short shingles is high enough. Components
+of linked lines keep one line, the first by doc_id and line number. Equal lines
+are one node of that graph, however many there are.
 
 Lines of fewer than ``min_chars`` characters are too short to compare, and only
 go where they repeat exactly. Blank lines always stay. Null and empty texts have
 no lines to lose. Rows that share a doc_id are one document. A row without an id
 keeps its text. No rows in, no rows out.
 
-Everything runs as DataFrame operations. Edits that bring the short shingles to
-a similarity of 0.8 leave the long ones at 0.58 or more. A band is a pair of the
-fifteen values of a signature, out of five groups of three; 99 % of such lines
-agree in one."""
+Edits that bring the short shingles to a similarity of 0.8 leave the long ones at
+0.58 or more. A band is a pair of the fifteen values of a signature, out of five
+groups of three; 99 % of such lines agree in one."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from issuelens.llm.shingles import SKETCH, in_parts, least_values, parity_sketches, similarities
 from issuelens.llm.tables import stored
 from issuelens.operators.components import connected_components
 
 SHORT, LONG = 5, 12
-#: Fixed odd constants, one for each value of a signature.
-SEEDS = [(0x9E3779B97F4A7C15 * (2 * i + 1)) % 2**64 - 2**63 for i in range(15)]
-BANDS = [pair for group in range(0, 15, 3) for pair in combinations(range(group, group + 3), 2)]
+VALUES = 15
+BANDS = [pair for group in range(0, VALUES, 3) for pair in combinations(range(group, group + 3), 2)]
+#: Lines of a band that one part of it holds.
+TILE = 1000
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
@@ -49,67 +55,105 @@ def lines_of(docs: DataFrame) -> DataFrame:
     )
 
 
-def candidate_pairs(lines: DataFrame) -> DataFrame:
-    """(key, hub, neighbours): lines with the least line of a band that they
-    share, and those before it in an order that differs between bands."""
-    # Four bytes a character, so that a shingle is cut out by its place alone.
-    chars = lines.select("key", F.encode(F.lower("line"), "UTF-32").alias("chars"))
-    last = F.greatest((F.length("chars") / 4).cast("int") - LONG, F.lit(0))
-    shingle = F.substring("chars", F.col("at") * 4 + 1, F.lit(4 * LONG))
-    # The element nearest to a seed, by exclusive or, is a random one of the
-    # set, so two sets agree on it with the probability of their similarity.
-    # Half of its bits tell it from others.
-    nearest = [F.shiftright(F.min(F.col("h").bitwiseXOR(F.lit(seed))), 32).cast("int").alias(f"m{i}") for i, seed in enumerate(SEEDS)]
-    signatures = stored(
-        chars.select("key", "chars", F.explode(F.sequence(F.lit(0), last)).alias("at"))
-        .select("key", F.xxhash64(shingle).alias("h"))
-        .groupBy("key")
-        .agg(*nearest),
-        "line-signatures",
-    )
-    keys = F.array(*[F.xxhash64(F.lit(b), f"m{i}", f"m{j}") for b, (i, j) in enumerate(BANDS)])
-    banded = signatures.select("key", F.explode(keys).alias("band"))
+def _mapped(df: DataFrame, columns: Callable[..., list], schema: str) -> DataFrame:
+    """``df`` with its long columns unchanged and, in place of its texts, what
+    ``columns`` makes of them."""
+    target = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = [c for c in batch.columns if pa.types.is_int64(c.type)]
+            lines = [c.to_pylist() for c in batch.columns if not pa.types.is_int64(c.type)]
+            for part in in_parts(lines[0]):
+                kept = [c.slice(part.start, part.stop - part.start) for c in keys]
+                made = [pa.array(c) for c in columns(*(x[part] for x in lines))]
+                yield pa.RecordBatch.from_arrays(kept + made, schema=target)
+
+    return df.mapInArrow(run, schema)
+
+
+def band_members(lines: DataFrame) -> DataFrame:
+    """(band, key): the lines of every band that different lines share."""
+    values = ", ".join(f"m{i} int" for i in range(VALUES))
+    signatures = _mapped(lines.select("key", F.lower("line")), lambda x: list(least_values(x, LONG, VALUES).T), f"key long, {values}")
+    bands = F.array(*[F.xxhash64(F.lit(b), *[f"m{i}" for i in band]) for b, band in enumerate(BANDS)])
+    # Dealt once by band, for the count and for the join with it.
+    banded = signatures.distinct().select("key", F.explode(bands).alias("band")).repartition("band")
     # Most bands belong to one line and end here.
-    shared = banded.groupBy("band").agg(F.min("key").alias("hub"), F.count("*").alias("n")).filter("n > 1")
-    shared = stored(shared.select("band", "hub"), "line-bands")
-    mixed = Window.partitionBy("band").orderBy(F.xxhash64("key", "band"))
-    neighbours = F.array_compact(F.array(*[F.lag("key", k).over(mixed) for k in (1, 2, 3)]))
-    return banded.join(shared, "band").select("key", "hub", neighbours.alias("neighbours"))
+    shared = banded.groupBy("band").agg(F.min("key").alias("low"), F.max("key").alias("high")).filter("low <> high")
+    return stored(banded.join(shared.select("band"), "band").select("band", "key"), "line-members")
 
 
-def similar_lines(lines: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) of keys whose shingle sets are similar enough."""
-    pairs = stored(pairs.filter("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
-    asked = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
-    texts = stored(
-        lines.select("key", "line").join(asked, "key", "left_semi").groupBy("key").agg(F.first("line").alias("line")),
-        "line-texts",
-    )
+def texts_and_sketches(lines: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(key, line) and (key, n, s0, s1, ...): the lines to compare, each once,
+    and the size of its set of short shingles with the sketch of that set."""
+    # Stored, so that its size is known before the texts are moved.
+    asked = stored(members.select("key").distinct(), "line-asked")
+    texts = lines.join(asked, "key", "left_semi").groupBy("key").agg(F.lower(F.first("line")).alias("line"))
+    texts = stored(texts, "line-texts")
 
-    def shingles(line: str) -> Column:
-        # Looks ahead for a shingle, then moves on by one character.
-        return F.array_distinct(F.regexp_extract_all(F.lower(line), F.lit(f"(?s)(?=(.{{{SHORT}}}|^.+))."), 1))
+    def sketch(x: list[str]) -> list:
+        n, bits = parity_sketches(x, SHORT)
+        return [n, *bits.T]
 
-    sized = pairs.join(texts.select(F.col("key").alias("a"), F.col("line").alias("line_a")), "a").join(
-        texts.select(F.col("key").alias("b"), F.col("line").alias("line_b")), "b"
+    words = ", ".join(f"s{i} long" for i in range(SKETCH))
+    return texts, stored(_mapped(texts, sketch, f"key long, n long, {words}"), "line-sketches")
+
+
+def may_be_similar(similarity: float) -> Column:
+    """Whether the sketches of a row's lines ``a`` and ``b`` leave it open that
+    they are similar: sets so alike differ in few elements for their sizes."""
+    differ = reduce(Column.__add__, [F.bit_count(F.col(f"a.s{i}").bitwiseXOR(F.col(f"b.s{i}"))) for i in range(SKETCH)])
+    return differ * (1 + similarity) <= (1 - similarity) * (F.col("a.n") + F.col("b.n")) + 1e-6
+
+
+def similar_lines(texts: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b) of keys whose shingle sets are similar enough."""
+    a, b = (texts.select(F.col("key").alias(c), F.col("line").alias(f"line_{c}")) for c in "ab")
+    both = pairs.join(a, "a").join(b, "b").select("a", "b", "line_a", "line_b")
+    measured = _mapped(both, lambda x, y: [similarities(x, y, SHORT)], "a long, b long, similarity double")
+    return stored(measured.filter(F.col("similarity") >= similarity - 1e-12).select("a", "b"), "line-links")
+
+
+def pairs_apart(members: DataFrame, found: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
+    """(a, b): all lines with a band in common that are in different components
+    of ``found`` so far and may be similar.
+
+    A band of very many lines is dealt to tiles, each of which compares two
+    parts of it, so no task holds more than a part."""
+    placed = members.join(found.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
+    sizes = placed.groupBy("band").agg(
+        F.ceil(F.count("*") / TILE).cast("int").alias("parts"),
+        F.count("*").alias("lines"),
+        F.min("component").alias("low"),
+        F.max("component").alias("high"),
     )
-    sets = sized.select("a", "b", shingles("line_a").alias("sa"), shingles("line_b").alias("sb"))
-    common = F.size(F.array_intersect("sa", "sb"))
-    similar = common >= similarity * (F.size("sa") + F.size("sb") - common)
-    # Stored before the filter, which would build the sets anew for each use.
-    return stored(sets.select("a", "b", similar.alias("similar")), "line-links").filter("similar").select("a", "b")
+    # Bands of two lines have been compared.
+    left = placed.join(sizes.filter("lines > 2 AND low <> high").select("band", "parts"), "band")
+    left = stored(left.join(sketches, "key").withColumn("part", F.pmod(F.xxhash64("key"), "parts").cast("int")), "line-open")
+    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    a = left.select("*", F.col("part").alias("i"), other.alias("j")).alias("a")
+    b = left.select("*", F.col("part").alias("j"), other.alias("i")).alias("b")
+    same_tile = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in ("band", "i", "j")]
+    apart = (F.col("a.key") < F.col("b.key")) & (F.col("a.component") != F.col("b.component"))
+    met = a.join(b, reduce(Column.__and__, same_tile) & apart & may_be_similar(similarity))
+    return met.select(F.col("a.key").alias("a"), F.col("b.key").alias("b")).distinct()
 
 
 def linked_lines(lines: DataFrame, similarity: float) -> DataFrame:
     """(key, component) of the lines that are similar to another one."""
-    candidates = stored(candidate_pairs(lines), "line-candidates")
-    links = similar_lines(lines, candidates.select(F.col("key").alias("a"), F.col("hub").alias("b")), similarity)
+    members = band_members(lines)
+    texts, sketches = texts_and_sketches(lines, members)
+    hubs = members.groupBy("band").agg(F.min("key").alias("hub"))
+    pairs = members.join(hubs, "band").filter("key <> hub").select("key", "hub").distinct()
+    met = pairs.join(sketches.alias("a"), F.col("a.key") == pairs["key"]).join(
+        sketches.alias("b"), F.col("b.key") == F.col("hub")
+    )
+    met = met.filter(may_be_similar(similarity)).select(F.col("a.key").alias("a"), F.col("b.key").alias("b"))
+    links = similar_lines(texts, met, similarity)
     found = connected_components(links, "a", "b")
-    a, b = (found.select(F.col("node").alias(c), F.col("component").alias(f"of_{c}")) for c in "ab")
-    beside = candidates.select(F.col("key").alias("a"), F.explode("neighbours").alias("b")).distinct()
-    apart = F.coalesce("of_a", "a") != F.coalesce("of_b", "b")
-    open_pairs = beside.join(a, "a", "left").join(b, "b", "left").filter(apart).select("a", "b")
-    links = links.union(similar_lines(lines, open_pairs, similarity))
+    apart = stored(pairs_apart(members, found, sketches, similarity), "line-pairs")
+    links = links.union(similar_lines(texts, apart, similarity))
     return connected_components(links, "a", "b").withColumnRenamed("node", "key")
 
 

@@ -19,6 +19,7 @@ from issuelens.llm.jaccard_join import band_keys, gram_set, join_similar, tree_l
 from issuelens.llm.line_dedup import linked_lines, remove_lines, repeated_lines
 from issuelens.llm.queries import URL_RULES, toxic_documents, vocabulary
 from issuelens.llm.sharding import even_tree, place_documents
+from issuelens.llm.shingles import parity_sketches, similarities
 from issuelens.llm.toxicity import FULL, PATTERNS, PRIOR, Grammar, clause_patterns, learn_grammar, learn_stems, score_toxicity
 from issuelens.llm.url_filter import judge_urls, propagate
 
@@ -126,6 +127,45 @@ def test_lines_of_one_template_end_up_together(spark, low, high):
     assert len(near) > 300 and together >= 0.99 * len(near)
 
 
+def test_no_similar_lines_of_a_large_band_stay_apart(spark):
+    """Against all pairs: hundreds of made-up lines that begin alike, most of
+    which are unlike each other, so that no few of them stand for the rest."""
+    rng = random.Random(4)
+
+    def words(n):
+        return " ".join("".join(rng.choice("etaoinshrdlu") for _ in range(6)) for _ in range(n))
+
+    start = words(12)
+    ends = [words(6) for _ in range(300)]
+    lines = [f"{start} {end}{more}" for end in ends for more in ("", f" {words(1)}")]
+    grams = [{line[k : k + 5] for k in range(len(line) - 4)} for line in lines]
+    near = [(i, j) for i in range(len(lines)) for j in range(i) if len(grams[i] & grams[j]) >= 0.8 * len(grams[i] | grams[j])]
+    keys = frame(spark, list(enumerate(lines))).selectExpr("doc_id", "xxhash64(text) AS key", "text AS line").persist()
+    found = {r.key: r.component for r in linked_lines(keys, 0.8).collect()}
+    label = [found.get(r.key, r.key) for r in keys.orderBy("doc_id").collect()]
+    assert len(near) >= 300 and [pair for pair in near if label[pair[0]] != label[pair[1]]] == []
+    assert len(set(label)) >= 250
+
+
+def test_parts_of_a_band_meet_each_other(spark, monkeypatch):
+    monkeypatch.setattr("issuelens.llm.line_dedup.TILE", 7)
+    test_no_similar_lines_of_a_large_band_stay_apart(spark)
+
+
+def test_shingle_sets_and_their_sketches():
+    rng = random.Random(6)
+    left = ["".join(rng.choice("abcé😀") for _ in range(rng.randrange(0, 90))) for _ in range(200)]
+    right = [x[:40] + "b" + x[41:] for x in left]
+    sets = [[{x[k : k + 5] for k in range(max(len(x) - 4, 1))} for x in side] for side in (left, right)]
+    assert similarities(left, right, 5).tolist() == [len(a & b) / len(a | b) for a, b in zip(*sets)]
+    (n, a), (m, b) = parity_sketches(left, 5), parity_sketches(right, 5)
+    assert n.tolist() == [len(x) for x in sets[0]] and m.tolist() == [len(x) for x in sets[1]]
+    differ = [sum(bin((int(v) ^ int(w)) % 2**64).count("1") for v, w in zip(*p)) for p in zip(a, b)]
+    assert all(d <= len(x ^ y) for d, x, y in zip(differ, *sets)) and max(differ) > 5
+    alone = [parity_sketches([x], 5)[1][0].tolist() for x in left]
+    assert alone == a.tolist(), "a sketch does not depend on the other texts of its batch"
+
+
 def test_lines_without_spaces_are_compared_whole(spark):
     # Made-up addresses and sentences that only begin alike.
     rng = random.Random(8)
