@@ -2,8 +2,7 @@
 
 A line is compared as its set of character shingles: the five characters from
 every position on, so that lines without spaces are read whole too. To find
-candidates it is a set of longer shingles, of twelve characters, which unlike
-lines seldom share.
+candidates it is a set of slightly longer shingles, of seven characters.
 
 MinHash signatures of those sets are cut into bands, and lines with a band in
 common are candidates. First each is compared with the least line of every band,
@@ -20,14 +19,14 @@ no lines to lose. Rows that share a doc_id are one document. A row without an id
 keeps its text. No rows in, no rows out.
 
 Edits that bring the short shingles to a similarity of 0.8 leave the long ones at
-0.58 or more. A band is a pair of the fifteen values of a signature, out of five
-groups of three; 99 % of such lines agree in one."""
+0.73 or more. A band is four values of a signature, which seldom all agree for
+lines that have only a phrase in common; 99 % of similar lines agree in one of
+the fourteen."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import reduce
-from itertools import combinations
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -39,9 +38,8 @@ from issuelens.llm.shingles import SKETCH, in_parts, least_values, parity_sketch
 from issuelens.llm.tables import stored
 from issuelens.operators.components import connected_components
 
-SHORT, LONG = 5, 12
-VALUES = 15
-BANDS = [pair for group in range(0, VALUES, 3) for pair in combinations(range(group, group + 3), 2)]
+SHORT, LONG = 5, 7
+BANDS, ROWS = 14, 4
 #: Lines of a band that one part of it holds.
 TILE = 1000
 
@@ -74,11 +72,12 @@ def _mapped(df: DataFrame, columns: Callable[..., list], schema: str) -> DataFra
 
 def band_members(lines: DataFrame) -> DataFrame:
     """(band, key): the lines of every band that different lines share."""
-    values = ", ".join(f"m{i} int" for i in range(VALUES))
-    signatures = _mapped(lines.select("key", F.lower("line")), lambda x: list(least_values(x, LONG, VALUES).T), f"key long, {values}")
-    bands = F.array(*[F.xxhash64(F.lit(b), *[f"m{i}" for i in band]) for b, band in enumerate(BANDS)])
+    values = ", ".join(f"m{i} int" for i in range(BANDS * ROWS))
+    signatures = _mapped(lines.select("key", F.lower("line")), lambda x: list(least_values(x, LONG, BANDS * ROWS).T), f"key long, {values}")
+    bands = [F.xxhash64(F.lit(b), *[f"m{b * ROWS + i}" for i in range(ROWS)]).alias(f"b{b}") for b in range(BANDS)]
+    each = F.explode(F.array(*[f"b{b}" for b in range(BANDS)])).alias("band")
     # Dealt once by band, for the count and for the join with it.
-    banded = signatures.distinct().select("key", F.explode(bands).alias("band")).repartition("band")
+    banded = signatures.select("key", *bands).distinct().select("key", each).repartition("band")
     # Most bands belong to one line and end here.
     shared = banded.groupBy("band").agg(F.min("key").alias("low"), F.max("key").alias("high")).filter("low <> high")
     return stored(banded.join(shared.select("band"), "band").select("band", "key"), "line-members")

@@ -14,7 +14,7 @@ import numpy as np
 SKETCH = 8
 
 
-#: Fixed odd constants: two for hashes, the others for one MinHash value each.
+#: Fixed odd constants for hashes and, from the third on, for one MinHash value each.
 ODD = np.random.Generator(np.random.PCG64(1)).integers(2**62, 2**63, 66, dtype=np.uint64) | np.uint64(1)
 
 
@@ -25,9 +25,12 @@ def shingle_hashes(lines: list[str], size: int) -> tuple[np.ndarray, np.ndarray,
     chars = np.frombuffer((gap.join(lines) + gap).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
     lengths = np.fromiter(map(len, lines), np.int64, len(lines))
     starts = np.cumsum(lengths + size) - lengths - size
-    hashes = chars[: len(chars) - size + 1]
-    for k in range(1, size):
-        hashes = hashes * ODD[0] + chars[k : len(chars) - size + 1 + k]
+    hashes, width = chars, 1
+    while width < size:
+        # Two overlapping shingles make a longer one, up to twice as long.
+        step = min(width, size - width)
+        hashes = hashes[:-step] * ODD[width + 1] + hashes[step:]
+        width += step
     hashes = (hashes ^ (hashes >> np.uint64(32))) * ODD[1]
     return hashes ^ (hashes >> np.uint64(29)), starts, starts + np.maximum(lengths - size + 1, 1)
 

@@ -16,7 +16,7 @@ from issuelens.llm.byte_bpe import PIECES, PieceCoder, encode_texts, read_ranks
 from issuelens.llm.decontaminate import find_benchmark_items
 from issuelens.llm.fertility import judge_fertility, text_counts
 from issuelens.llm.jaccard_join import band_keys, gram_set, join_similar, tree_links
-from issuelens.llm.line_dedup import linked_lines, remove_lines, repeated_lines
+from issuelens.llm.line_dedup import band_members, linked_lines, remove_lines, repeated_lines
 from issuelens.llm.queries import URL_RULES, toxic_documents, vocabulary
 from issuelens.llm.sharding import even_tree, place_documents
 from issuelens.llm.shingles import parity_sketches, similarities
@@ -147,6 +147,18 @@ def test_no_similar_lines_of_a_large_band_stay_apart(spark):
     assert len(set(label)) >= 250
 
 
+def test_lines_with_a_phrase_in_common_seldom_share_a_band(spark):
+    """Else the pairs to compare grow with the square of the lines."""
+    # Made-up lines that begin alike and go on differently.
+    rng = random.Random(11)
+    words = lambda n: " ".join("".join(rng.choice("etaoinshrdlu") for _ in range(6)) for _ in range(n))
+    start = words(8)
+    lines = frame(spark, [(i, f"{start} {words(8)}") for i in range(400)])
+    members = band_members(lines.selectExpr("xxhash64(text) AS key", "text AS line"))
+    pairs = sum(n * (n - 1) // 2 for _, n in members.groupBy("band").count().collect())
+    assert pairs < 0.5 * (400 * 399 // 2)
+
+
 def test_parts_of_a_band_meet_each_other(spark, monkeypatch):
     monkeypatch.setattr("issuelens.llm.line_dedup.TILE", 7)
     test_no_similar_lines_of_a_large_band_stay_apart(spark)
