@@ -27,7 +27,7 @@ def _word_sets(issues: DataFrame) -> DataFrame:
     words = sets.select(*ISSUE, F.explode("words").alias("word"))
     counts = words.groupBy("repoid", "word").agg(F.count(F.lit(1)).alias("uses"))
     return (
-        words.join(counts, ["repoid", "word"])
+        words.join(counts.hint("merge"), ["repoid", "word"])
         .groupBy(*ISSUE)
         .agg(F.sort_array(F.collect_list(F.struct("uses", "word"))).alias("ranked"))
         .select(*ISSUE, F.col("ranked.word").alias("words"), F.size("ranked").alias("n"))
@@ -46,7 +46,7 @@ def _best_partners(asking: DataFrame, sets: DataFrame, percent: int) -> DataFram
     )
     common = F.size(F.array_intersect("words", "others"))
     return (
-        left.join(right, ["repoid", "word"])
+        left.join(right.hint("merge"), ["repoid", "word"])
         .where("earlier < number")
         .where((100 * F.col("m") >= percent * F.col("n")) & (100 * F.col("n") >= percent * F.col("m")))
         .withColumn("common", common)
@@ -68,12 +68,12 @@ def similar_issues(issues: DataFrame) -> DataFrame:
     asking, rounds = sets, []
     for percent in THRESHOLDS:
         rounds.append(cut_lineage(_best_partners(asking, sets, percent)))
-        asking = asking.join(rounds[-1], ISSUE, "left_anti")
+        asking = asking.join(rounds[-1].hint("merge"), ISSUE, "left_anti")
     first = issues.groupBy("repoid", "words").agg(F.min("number").alias("similar_to"))
     again = (
-        issues.join(first, ["repoid", "words"])
+        issues.join(first.hint("merge"), ["repoid", "words"])
         .where("similar_to < number")
         .select(*ISSUE, "similar_to", F.lit(1.0).alias("similarity"))
     )
     partners = reduce(DataFrame.unionByName, rounds, again)
-    return issues.select(*ISSUE, "title").join(partners, ISSUE)
+    return issues.select(*ISSUE, "title").join(partners.hint("merge"), ISSUE)

@@ -6,6 +6,7 @@ from __future__ import annotations
 import random
 import re
 
+from issuelens.operators import similar
 from issuelens.operators.resolve import asked_names, resolve_request_repos, rows_asked_about
 from issuelens.operators.similar import similar_issues
 
@@ -41,6 +42,22 @@ def test_similar_issues_match_all_pairs(spark):
     assert similar_issues(frame.limit(0)).count() == 0
 
 
+def test_no_table_of_issues_passes_through_the_driver(spark, monkeypatch):
+    """Small tables would be broadcast if the joins did not say otherwise."""
+    plans, cut_lineage = [], similar.cut_lineage
+
+    def planned(df):
+        df.collect()
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return df
+
+    monkeypatch.setattr(similar, "cut_lineage", lambda df: cut_lineage(planned(df)))
+    rows = [(1, 1, "crash on start"), (1, 2, "crash on login"), (1, 3, "Crash on start!")]
+    planned(similar_issues(spark.createDataFrame(rows, "repoid long, number long, title string")))
+    assert sum("SortMergeJoin" in p for p in plans) > 6
+    assert not any("Broadcast" in p for p in plans)
+
+
 def test_loose_and_old_names_lead_to_the_present_repository(spark):
     log = spark.createDataFrame(
         [
