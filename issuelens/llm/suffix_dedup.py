@@ -2,12 +2,12 @@
 collection.
 
 Blocks of text that may hold a repeated string (see ``passages``) form the
-collections. The Burrows-Wheeler transform of a collection is built column by
-column: each round puts one more symbol in front of every text and merges the
-new suffixes, so after as many rounds as the longest text has symbols all
-suffixes are sorted. Common prefixes of neighbours are updated alongside. A
-text is a block of bounded length, so the rounds are bounded too, however long
-the documents are; the arrays of a round are written and read in sequence.
+collections. The suffixes of a collection are sorted column by column, as its
+Burrows-Wheeler transform is built: each round puts one more symbol in front of
+every suffix, sorts them by it and merges new ones, so after as many rounds as
+the longest text has symbols all are sorted. Suffixes too short to hold a
+repeated string take no part. Neighbours are then compared. A text is a block of
+bounded length, so the rounds are bounded too, however long the documents are.
 Strings around a phrase that more than ``most_blocks`` places hold are too many
 for one collection and are found by their hashes.
 
@@ -37,64 +37,46 @@ from issuelens.llm.passages import (
 from issuelens.llm.tables import map_rows
 
 
-def sorted_suffixes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """All suffixes of the texts in order, as positions in the texts joined
-    with one end mark before each, and the length of the prefix each shares
-    with the one before it. An empty suffix comes first; equal suffixes of
+def shared_prefixes(joined: np.ndarray, place: np.ndarray, room: np.ndarray) -> np.ndarray:
+    """How many bytes each suffix shares with the one before it. ``room`` has
+    their lengths."""
+    words = np.ndarray(len(joined), "<u8", joined.tobytes() + bytes(8), strides=(1,))
+    common = np.zeros(len(place), dtype=np.int64)
+    most = np.minimum(room[1:], room[:-1])
+    at, left = 0, np.flatnonzero(most) + 1
+    while len(left):
+        differ = words[place[left] + at] ^ words[place[left - 1] + at]
+        # The zero bits below the lowest set one.
+        same = np.bitwise_count((differ & -differ) - np.uint64(1)) // 8
+        common[left] += same
+        at += 8
+        left = left[(same == 8) & (most[left - 1] > at)]
+    common[1:] = np.minimum(common[1:], most)
+    return common
+
+
+def sorted_suffixes(texts: list[bytes], shortest: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """The suffixes of the texts of at least ``shortest`` bytes in order, as
+    positions in the texts joined with one end mark before each, and the length
+    of the prefix each shares with the one before it. Equal suffixes of
     different texts keep the order of the texts and share their whole length."""
     sizes = np.array([len(t) for t in texts])
     joined = np.frombuffer(b"\0" + b"\0".join(texts) + b"\0", dtype=np.uint8)
-    ends = np.cumsum(sizes + 1)
-    # Symbols are ranked from 1, as 0 stands before each text. UTF-8 never uses
-    # all byte values, so the ranks fit into a byte.
-    inside = np.ones(len(joined), dtype=bool)
-    inside[0] = inside[ends] = False
-    seen, ranks = np.unique(joined[inside], return_inverse=True)
-    symbols = np.zeros(len(joined), dtype=np.uint8 if len(seen) < 256 else np.uint16)
-    symbols[inside] = ranks + 1
-
-    m = len(texts)
-    place = ends.astype(np.int32)
-    before = symbols[place - 1]
-    common = np.zeros(m, dtype=np.uint16)
-    fresh = np.ones(m, dtype=bool)
-    while fresh.any():
-        order = np.argsort(before, kind="stable")
-        order = order[np.count_nonzero(before == 0) :]
-        is_new = fresh[order]
-        if not is_new.any():
-            break
-        new_common = np.zeros(m + len(order), dtype=np.uint16)
-        new_common[m:][~is_new] = common[m:]
-        # A new suffix, and the one after it, share one symbol more than the
-        # suffixes they extend, if the same symbol extends both.
-        touched = is_new.copy()
-        touched[1:] |= is_new[:-1]
-        touched = np.flatnonzero(touched)
-        if touched[0] == 0:
-            touched = touched[1:]
-        above, here = order[touched - 1], order[touched]
-        same = before[above] == before[here]
-        new_common[m + touched[~same]] = 0
-        touched, above, here = touched[same], above[same], here[same]
-        if len(touched):
-            down = np.argsort(-here)
-            bounds = np.empty(2 * len(down), dtype=np.int64)
-            bounds[::2], bounds[1::2] = above[down] + 1, here[down] + 1
-            least = np.minimum.reduceat(np.append(common, 0), bounds)[::2]
-            new_common[m + touched[down]] = least + 1
-        place = np.concatenate((ends.astype(np.int32), place[order] - 1))
-        before = symbols[place - 1]
-        common = new_common
-        fresh = np.concatenate((np.zeros(m, dtype=bool), is_new))
-    return place, common
+    ends = np.cumsum(sizes + 1).astype(np.int32)
+    place = ends[:0]
+    # A suffix begins empty when as many rounds are left as it will have bytes.
+    for left in range(sizes.max(), -1, -1):
+        place = place[np.argsort(joined[place - 1], kind="stable")] - 1
+        if left >= shortest:
+            place = np.concatenate((ends[sizes >= left], place))
+    return place, shared_prefixes(joined, place, ends[np.searchsorted(ends, place)] - place)
 
 
 def first_windows(group: list[Block], w: Windows) -> Iterator[tuple[int | None, int, int]]:
     """Windows of the blocks that occur at no earlier place."""
     group = first_places(group)
     group.sort(key=lambda b: (b.doc_id is not None, b.doc_id or 0, b.start))
-    place, common = sorted_suffixes([b.body for b in group])
+    place, common = sorted_suffixes([b.body for b in group], w.length)
     sizes = np.array([len(b.body) for b in group])
     begins = np.cumsum(sizes + 1) - sizes
     # Suffixes that share a window stand together; the earliest place of each
@@ -103,8 +85,6 @@ def first_windows(group: list[Block], w: Windows) -> Iterator[tuple[int | None,
     classes = np.cumsum(common < w.length)
     owner = np.searchsorted(begins, place, side="right") - 1
     offset = place - begins[owner]
-    whole = offset < np.array([b.size for b in group])[owner]
-    classes, owner, offset, place = classes[whole], owner[whole], offset[whole], place[whole]
     ids = [b.doc_id for b in group]
     doc_rank = np.cumsum([0] + [int(a != b) for a, b in zip(ids, ids[1:])])
     rank = doc_rank[owner].astype(np.int64) << 40 | (np.array([b.start for b in group])[owner] + offset)

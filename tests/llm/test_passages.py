@@ -126,6 +126,15 @@ def test_suffixes_are_sorted_with_their_common_prefixes():
         assert common[k] == shared
 
 
+def test_suffixes_too_short_to_hold_a_string_take_no_part():
+    texts = [b"banana", b"an", b"", b"bananas", b"nana"]
+    joined = b"\0" + b"\0".join(texts) + b"\0"
+    place, common = sorted_suffixes(texts, 4)
+    found = [joined[p : joined.index(b"\0", p)] for p in place]
+    assert found == [b"anana", b"ananas", b"anas", b"banana", b"bananas", b"nana", b"nana", b"nanas"]
+    assert common.tolist() == [0, 5, 3, 0, 6, 0, 4, 4]
+
+
 def test_equal_rows_missing_ids_and_an_empty_table(spark):
     text = " ".join(f"w{i}" for i in range(50))
     docs = spark.createDataFrame([(1, text, 1, "x"), (1, text, 1, "x"), (None, text, 1, "x")], SCHEMA)
